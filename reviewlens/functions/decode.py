@@ -93,16 +93,20 @@ def field_text(line: Column, parsed: Column, field: str) -> Column:
     return literal_number(line, field, unwrap(parsed.getField(field)))
 
 
-def decoded_record(line: Column | str = "line", parsed: Column | None = None) -> list[Column]:
-    """The columns the jobs read: comment_id, reference_name and time_stamp."""
+def record_fields(line: Column | str = "line", parsed: Column | None = None) -> dict[str, Column]:
+    """The fields the jobs read, by name: comment_id, reference_name and time_stamp."""
     line = F.col(line) if isinstance(line, str) else line
     parsed = parse_line(line) if parsed is None else parsed
-    ts_text = unwrap(parsed.getField("time_stamp"))
-    return [
-        field_text(line, parsed, "comment_id").alias("comment_id"),
-        literal_number(line, "reference_name", parsed.getField("reference_name")).alias("reference_name"),
-        integer_of(ts_text).alias("time_stamp"),
-    ]
+    return {
+        "comment_id": field_text(line, parsed, "comment_id"),
+        "reference_name": literal_number(line, "reference_name", parsed.getField("reference_name")),
+        "time_stamp": integer_of(unwrap(parsed.getField("time_stamp"))),
+    }
+
+
+def decoded_record(line: Column | str = "line", parsed: Column | None = None) -> list[Column]:
+    """``record_fields`` as aliased columns, ready for ``select``."""
+    return [c.alias(name) for name, c in record_fields(line, parsed).items()]
 
 
 def decoded_document(line: Column | str = "line", parsed: Column | None = None) -> list[Column]:

@@ -65,18 +65,26 @@ def newest_first(df: DataFrame, batch: str, ts: str = "time_stamp", rnk: str = "
 
     Rows with equal ``(batch, ts)`` are indistinguishable in the output, so
     the ranks are derived from counts instead of sorting each batch in one
-    task: count rows per (batch, ts), turn the counts into rank offsets with
-    a window over the distinct times of a batch, then emit each group's rank
-    range in chunks of at most ``chunk`` rows spread over all tasks. A time
-    that holds a third of all rows still becomes many small tasks.
+    task: see ``newest_first_from_counts``.
+    """
+    return newest_first_from_counts(count_by(df.select(batch, ts), [batch, ts], "_c"), batch, ts, "_c", rnk, chunk)
+
+
+def newest_first_from_counts(counts: DataFrame, batch: str, ts: str, cnt: str, rnk: str = "rnk",
+                             chunk: int = 100_000) -> DataFrame:
+    """Expand ``(batch, ts, cnt)`` counts into ranked rows, ``ts`` descending, nulls last.
+
+    A window over the distinct times of each batch turns counts into rank
+    offsets; each group's rank range is then emitted in chunks of at most
+    ``chunk`` rows, spread over all tasks, so a time holding a third of all
+    rows still becomes many small tasks.
     """
-    counts = count_by(df.select(batch, ts), [batch, ts], "_c")
     before = (Window.partitionBy(batch).orderBy(F.col(ts).desc_nulls_last())
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    offsets = counts.withColumn("_before", F.coalesce(F.sum(cnt).over(before), F.lit(0)))
     starts = offsets.select(
-        batch, ts, "_c", "_before",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_c") - 1, F.lit(chunk).cast("long"))).alias("_start"))
+        batch, ts, F.col(cnt).alias("_c"), "_before",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col(cnt) - 1, F.lit(chunk).cast("long"))).alias("_start"))
     spread = starts.repartition(F.col(batch), F.col(ts), F.col("_start"))
     ranked = spread.select(
         batch, ts,
@@ -85,25 +93,52 @@ def newest_first(df: DataFrame, batch: str, ts: str = "time_stamp", rnk: str = "
     return ranked.withColumn(rnk, F.col(rnk).cast("long"))
 
 
+def _fixed_range_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Range-partition and sort ``df`` by ``order``, tag partitions, and pin them with a checkpoint.
+
+    The checkpoint (reliable, in the session's checkpoint folder) fixes which
+    rows sit in which partition, so that per-partition summaries computed in
+    one job stay valid in the next, even if an executor is lost in between.
+    """
+    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()))
+    return tagged.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rnk: str = "rnk") -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them through one task.
 
-    The rows are range-partitioned and sorted within partitions, then
-    checkpointed so that the partition contents stay fixed. Per-partition row
-    counts (one small row per partition) give each partition its offset, and
-    each partition numbers its own rows from that offset.
+    Per-partition row counts (one small row per partition) give each range
+    partition its offset, and each partition numbers its own rows from it.
     """
-    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("_pid", F.spark_partition_id()))
-    sorted_rows = sorted_rows.checkpoint(eager=True)
-    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    fixed = _fixed_range_partitions(df, order)
+    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     # One row per partition: a bounded side for a broadcast join.
-    with_offset = sorted_rows.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    with_offset = fixed.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
     window = Window.partitionBy("_pid").orderBy(*order)
     return (with_offset
             .withColumn(rnk, (F.col("_offset") + F.row_number().over(window)).cast("long"))
             .drop("_pid", "_offset"))
+
+
+def global_running_max(df: DataFrame, order_col: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows strictly before each row in ``order_col`` order.
+
+    Rows with equal ``order_col`` are not before one another. Same scheme as
+    ``global_rank``: each range partition combines the maximum of all earlier
+    partitions (one row per partition) with its own running maximum.
+    """
+    fixed = _fixed_range_partitions(df, [F.col(order_col)])
+    part_max = fixed.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    carried = part_max.withColumn(
+        "_carry", F.max("_pmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+    with_carry = fixed.join(F.broadcast(carried.select("_pid", "_carry")), "_pid")
+    earlier = Window.partitionBy("_pid").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    local = F.max(value).over(earlier)
+    return (with_carry
+            .withColumn(out, F.greatest(local, F.col("_carry")))
+            .drop("_pid", "_carry"))

@@ -5,4 +5,12 @@ column functions and operators: decode, infer the brand, count per batch,
 rank, and publish. See the README for the list of jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship this package's Python helpers (Arrow UDFs, mapInPandas functions) by
+# value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,46 @@
+"""Heavy hitters with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters over its rows (fed in Arrow batches,
+so memory stays bounded by ``k`` plus one batch). The per-task summaries are
+summed by key in one small shuffle, and the merged summary is reduced back
+to ``k`` counters by subtracting its (k+1)-th largest count. Every estimate
+is a lower bound of the true count, short by at most N / (k + 1), where N is
+the number of rows summarised (Agarwal et al., "Mergeable Summaries", 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
+    """``(key, est)`` summary of at most ``k`` keys; ``est`` undercounts by at most N/(k+1)."""
+    key_type = df.schema[key].dataType
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("est", T.LongType())])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            seen = batch[key].dropna().value_counts()
+            counters = _reduce(counters.add(seen, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({key: counters.index.to_list(), "est": counters.to_numpy(dtype="int64")})
+
+    partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, schema)
+    merged = partial.groupBy(key).agg(F.sum("est").cast("long").alias("est"))
+    # The (k+1)-th largest merged count: a single number from a distributed top-k.
+    cut_rows = merged.orderBy(F.col("est").desc()).limit(k + 1).collect()
+    cut = cut_rows[-1]["est"] if len(cut_rows) > k else 0
+    return merged.select(key, (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)

@@ -52,8 +52,13 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
+# Arrival times in landing files keep microseconds.
+LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A landing folder of JSON-lines files, each row one received line with its metadata."""
     return (spark.readStream.schema(FEED_SCHEMA)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
             .json(folder))

@@ -142,12 +142,16 @@ def feed_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 
 
 def run_job(spark: SparkSession, job: str, source: DataFrame, tables: list[MaintainedTable],
-            hooks: list = (), work_dir: str | None = None) -> FeedStream:
-    """Run ``tables`` over ``source`` until all available input is processed."""
+            hooks: list = (), work_dir: str | None = None, stop_after: int | None = None) -> FeedStream:
+    """Run ``tables`` over ``source`` until all available input is processed.
+
+    With ``work_dir`` from an earlier run, the job resumes from its
+    checkpoint; ``stop_after`` stops it after that many micro-batches.
+    """
     work_dir = work_dir or new_work_dir(spark, job)
     stream = FeedStream(spark, f"{work_dir}/out", tables)
     stream.after_batch = [lambda s, e, t, h=h: h(stream, s, e, t) for h in hooks]
-    stream.run(source, f"{work_dir}/checkpoint")
+    stream.run(source, f"{work_dir}/checkpoint", stop_after=stop_after)
     return stream
 
 
@@ -165,7 +169,7 @@ def read_counts(stream: FeedStream, table: str, key: str) -> DataFrame:
 def brand_ranking_stream(spark: SparkSession, source: DataFrame, work_dir: str | None = None,
                          dictionary=DEFAULT_DICTIONARY, width: int = 1, head: int | None = 9,
                          viewer: Callable[[int, str], None] | None = None,
-                         console: Console = _print) -> FeedStream:
+                         console: Console = _print, stop_after: int | None = None) -> FeedStream:
     """The flagship job: per arrival batch, rank brands of good lines; publish, print, send frames."""
     tables = [ranking_table("brands", "brand", brand_key(dictionary), width, snapshot=viewer is not None)]
     hooks = []
@@ -173,7 +177,7 @@ def brand_ranking_stream(spark: SparkSession, source: DataFrame, work_dir: str |
         hooks.append(console_head("brands", "ranking", "brand", head, console=console))
     if viewer is not None:
         hooks.append(deliver_frames("brands", viewer))
-    return run_job(spark, "stream_brand_ranking", source, tables, hooks, work_dir)
+    return run_job(spark, "stream_brand_ranking", source, tables, hooks, work_dir, stop_after)
 
 
 def stream_brand_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ rewrites only the hours it touched.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -67,6 +68,7 @@ class FeedStream:
         self.tables = list(tables)
         self.after_batch = list(after_batch)
         self.quarantine = quarantine
+        self.completed = 0
 
     def path(self, table: str, part: str) -> str:
         return f"{self.out_dir}/{table}/{part}"
@@ -107,6 +109,7 @@ class FeedStream:
                 hook(self.spark, epoch_id, touched)
         finally:
             decoded.unpersist()
+        self.completed += 1
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = (source.writeStream.foreachBatch(self.on_batch)
@@ -114,10 +117,24 @@ class FeedStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
         return writer.start()
 
-    def run(self, source: DataFrame, checkpoint: str) -> None:
-        """Process everything available, then stop."""
+    def run(self, source: DataFrame, checkpoint: str, stop_after: int | None = None,
+            poll_seconds: float = 0.05) -> None:
+        """Process everything available, then stop; or stop once ``stop_after`` batches completed.
+
+        A stopped run resumes from ``checkpoint`` when run again; a batch
+        interrupted by the stop is run again then and replaces its own rows.
+        """
         query = self.start(source, checkpoint)
-        query.awaitTermination()
+        if stop_after is None:
+            query.awaitTermination()
+            return
+        start = self.completed
+        while query.isActive and self.completed - start < stop_after:
+            time.sleep(poll_seconds)
+        query.stop()
+        exc = query.exception()
+        if exc is not None:
+            raise exc
 
 
 def bucket_filter(buckets: list):

@@ -36,7 +36,9 @@ def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
         for batch in batches:
             seen = batch[key].dropna().value_counts()
             counters = _reduce(counters.add(seen, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({key: counters.index.to_list(), "est": counters.to_numpy(dtype="int64")})
+        if len(counters):
+            yield pd.DataFrame({key: pd.Series(counters.index.to_list(), dtype=object),
+                                "est": counters.to_numpy(dtype="int64")})
 
     partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, schema)
     merged = partial.groupBy(key).agg(F.sum("est").cast("long").alias("est"))

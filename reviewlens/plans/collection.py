@@ -129,7 +129,10 @@ def daily_product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_daily_ranking(ranked: DataFrame, path: str) -> None:
     """Write a ranking partitioned by ``batch_id``, replacing only the days it holds."""
-    (ranked.repartition("batch_id").write.mode("overwrite")
+    # An explicit partition count keeps adaptive execution from folding all
+    # days into one writing task; each day still lands in exactly one file.
+    writers = ranked.sparkSession.sparkContext.defaultParallelism
+    (ranked.repartition(writers, "batch_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 

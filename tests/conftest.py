@@ -5,27 +5,12 @@ The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from reviewlens.session import CHECKPOINT_CONF, build_session
 
-TABLES = ("comment_docs", "comment_feed", "title_labels", "brand_aliases")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="reviewlens-tests", shuffle_partitions=8)
@@ -38,45 +23,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="reviewlens-case-")
-
-
-def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if hasattr(v, "asDict"):
-        return norm(v.asDict())
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
-    return v
-
-
-def as_multiset(rows) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
-
-
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    cur = con.execute(sql)
-    return [d[0] for d in cur.description], cur.fetchall()
-
-
-def assert_same(df, expected_rows, columns=None):
-    got = as_multiset(df.collect())
-    exp = as_multiset(expected_rows)
-    if columns is not None:
-        assert list(df.columns) == list(columns)
-    assert len(got) == len(exp)
-    assert got == exp

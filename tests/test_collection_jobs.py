@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from conftest import as_multiset, duckdb_rows, tables_dir
+from helpers import as_multiset, duckdb_rows, tables_dir
 from reviewlens.plans import collection
 from reviewlens.plans.collection_sql import REFERENCE_SQL
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from feed_reference import record
 from reviewlens.functions.decode import comment_id_key
 from reviewlens.plans.feed import decode_feed, feed_decode, good_records, validation_report_of, write_decoded

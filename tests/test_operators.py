@@ -99,7 +99,7 @@ def test_snapshot_frames_order_and_empty_batches(spark):
 def test_ranking_plan_has_no_python_and_prunes_columns(spark, tmp_path):
     from reviewlens.plans.collection import daily_brand_ranking_of
     from reviewlens.sources.collection import read_collection
-    from conftest import tables_dir
+    from helpers import tables_dir
     docs = read_collection(spark, f"{tables_dir('sf0.001')}/comment_docs.parquet")
     plan = top_n(daily_brand_ranking_of(docs), 9)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

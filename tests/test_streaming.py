@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from helpers import as_multiset
 from reviewlens.functions.brands import brand_of
 from reviewlens.operators.ranking import ranking
 from reviewlens.plans.feed import good_records

@@ -100,6 +100,9 @@ def _fixed_range_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame
     rows sit in which partition, so that per-partition summaries computed in
     one job stay valid in the next, even if an executor is lost in between.
     """
+    from reviewlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))
     return tagged.checkpoint(eager=True)

@@ -287,15 +287,22 @@ def top_products_per_brand(spark: SparkSession, tables_dir: str, n: int = 3) ->
 
 # ---------------------------------------------------------------- incremental daily ranking
 
+# Partial counts of loaded documents are bucketed by 30-day spans of
+# comment time: a load's counts land in a few folders, not one per day.
+PARTIAL_SPAN = 30 * 86400
+
+
 def upsert_daily_brand_ranking(spark: SparkSession, load: DataFrame, state_dir: str) -> None:
     """Fold one load of documents into the daily brand ranking under ``state_dir``.
 
     The load's per-day brand counts are stored under a key of the load (its
     smallest ``_id``; loads are disjoint), so a repeated load replaces its own
     counts. Then only the days the load touched are recomputed from all
-    stored counts and replace those days in ``state_dir/ranking``.
+    stored counts and replace those days in ``state_dir/ranking``, a table
+    partitioned by ``batch_id``.
     """
-    from reviewlens.operators.partials import BUCKET, republish, touched_values, write_partials
+    from reviewlens.functions.batching import window_start
+    from reviewlens.operators.partials import BUCKET, in_values, touched_values, write_partials
 
     partial = count_by(with_brand(with_day(load)), ["batch_id", "brand"]).persist()
     try:
@@ -303,17 +310,16 @@ def upsert_daily_brand_ranking(spark: SparkSession, load: DataFrame, state_dir:
         if key_row is None or key_row[0] is None:
             return
         days = touched_values(partial, "batch_id")
-        write_partials(partial, f"{state_dir}/partials", F.col("batch_id"), key_row[0])
-
-        def finish(parts: DataFrame) -> DataFrame:
-            totals = parts.groupBy(BUCKET, "batch_id", "brand").agg(F.sum("cnt").cast("long").alias("cnt"))
-            return rank_within(totals, "batch_id", "brand")
-
-        republish(spark, f"{state_dir}/partials", f"{state_dir}/ranking", days, finish)
+        span = window_start(F.col("batch_id"), PARTIAL_SPAN)
+        write_partials(partial, f"{state_dir}/partials", span, key_row[0])
+        spans = sorted({None if d is None else d - d % PARTIAL_SPAN for d in days}, key=lambda v: (v is None, v))
+        parts = (spark.read.parquet(f"{state_dir}/partials")
+                 .where(in_values(BUCKET, spans)).where(in_values("batch_id", days)))
+        totals = parts.groupBy("batch_id", "brand").agg(F.sum("cnt").cast("long").alias("cnt"))
+        publish_daily_ranking(rank_within(totals, "batch_id", "brand"), f"{state_dir}/ranking")
     finally:
         partial.unpersist()
 
 
 def read_upserted_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/ranking").select(
-        F.col("batch_id").cast("long"), "brand", F.col("cnt").cast("long"), F.col("rnk").cast("long"))
+    return read_daily_ranking(spark, f"{state_dir}/ranking")

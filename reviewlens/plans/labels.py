@@ -65,7 +65,7 @@ def title_features(titles: DataFrame, title_col: str = "reference_name") -> Data
         F.array(F.concat(F.lit("dict:"), brand_of(F.col(title_col)))).alias("_dict"))
 
 
-def brand_model_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
+def brand_model_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeline:
     """Hashed word, character bigram and trigram features; multinomial logistic regression."""
     bigrams = NGram(n=2, inputCol="_chars", outputCol="_bi")
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_tri")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.sources.collection import table_path
@@ -62,3 +63,22 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
             .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
             .json(folder))
+
+
+def read_line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text",
+                     options: dict | None = None) -> DataFrame:
+    """Raw newline-delimited lines as a stream, shaped like the feed.
+
+    ``fmt="text"`` watches a folder (parallel and replayable); ``fmt="socket"``
+    with ``host`` and ``port`` options reads one connection, as the classic
+    feeder does (not replayable). Lines carry no receive metadata, so
+    ``received_at`` is the time the micro-batch read them, ``feed_file`` the
+    source file (empty for a socket), and ``recv_seq`` is null.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    lines = reader.load(path) if path is not None else reader.load()
+    return lines.select(
+        F.lit(None).cast("long").alias("recv_seq"),
+        F.current_timestamp().alias("received_at"),
+        F.input_file_name().alias("feed_file"),
+        F.col("value").alias("line"))

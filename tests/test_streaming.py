@@ -181,3 +181,19 @@ def test_leader_changes(spark):
         "batch_id long, brand string, cnt long, rnk long")
     got = sorted(tuple(r) for r in fr.leader_changes_of(ranked).collect())
     assert got == [(10, "a", None), (12, "b", "a"), (3600 * 3, None, "b"), (3600 * 3 + 6, "a", None)]
+
+
+def test_text_line_stream_ranks_each_micro_batch(spark, scratch):
+    from reviewlens.sources.feed import read_line_stream
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    for i, lines in enumerate([FILE0, [], FILE2]):
+        path = f"{folder}/part-{i}.txt"
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("".join(line + "\n" for line in lines))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    source = read_line_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
+    job = brand_file_ranking(spark, f"{scratch}/out")
+    job.run(source, f"{scratch}/ck")
+    got = sorted((r["batch_id"], r["rnk"], r["brand"], r["cnt"]) for r in job.result().collect())
+    assert got == [(0, 1, "联想", 3), (0, 2, "其他", 1), (0, 3, "戴尔", 1), (2, 1, "惠普", 2), (2, 2, "联想", 1)]

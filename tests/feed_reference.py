@@ -57,3 +57,29 @@ def record(line: str):
     if obj is None:
         return None
     return text(obj.get("comment_id")), text(obj.get("reference_name")), integer(obj.get("time_stamp"))
+
+
+def document(line: str):
+    """All ten document fields of a good line, else None."""
+    obj = load(line)
+    if obj is None:
+        return None
+
+    def plain(v):
+        return v if isinstance(v, str) and not isinstance(v, Literal) else None
+
+    images = obj.get("images")
+    attrs = obj.get("product_attrs")
+    score = integer(obj.get("score"))
+    return (
+        text(obj.get("_id")),
+        text(obj.get("comment_id")),
+        integer(obj.get("reference_id")),
+        text(obj.get("reference_name")),
+        integer(obj.get("time_stamp")),
+        plain(obj.get("content")),
+        score if score is not None and -2**31 <= score < 2**31 else None,
+        plain(obj.get("nickname")),
+        [str(x) for x in images] if isinstance(images, list) else None,
+        (plain(attrs.get("color")), plain(attrs.get("spec"))) if isinstance(attrs, dict) else None,
+    )

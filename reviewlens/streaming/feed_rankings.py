@@ -28,8 +28,6 @@ from reviewlens.sources.collection import brand_aliases
 from reviewlens.sources.feed import feed_path, read_feed_stream
 from reviewlens.streaming.jobs import BUCKET_SECONDS, FeedStream, MaintainedTable
 
-RANKING_COLUMNS = ("batch_id", "cnt", "rnk")
-
 Console = Callable[[str], None]
 
 

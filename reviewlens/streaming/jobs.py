@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.batching import window_start
-from reviewlens.operators.partials import BUCKET, UNIT, in_values, republish, touched_values, write_partials
+from reviewlens.operators.partials import BUCKET, UNIT, republish, touched_values, write_partials
 from reviewlens.plans.feed import BAD_COLUMNS, decode_feed
 
 BUCKET_SECONDS = 3600
@@ -135,7 +135,3 @@ class FeedStream:
         exc = query.exception()
         if exc is not None:
             raise exc
-
-
-def bucket_filter(buckets: list):
-    return in_values(BUCKET, buckets)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.functions.brands import (DEFAULT_DICTIONARY, brand_of, brand_of_titles, clean_dictionary_rows,
                                          matching_labels)

@@ -6,7 +6,6 @@ import datetime as dt
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import tables_dir
 from feed_reference import record

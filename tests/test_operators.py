@@ -8,7 +8,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reviewlens.operators.ranking import (global_rank, global_running_max, newest_first, rank_order,
                                           ranking, top_n)

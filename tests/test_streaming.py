@@ -7,7 +7,6 @@ import json
 import os
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from helpers import as_multiset
 from reviewlens.functions.brands import brand_of

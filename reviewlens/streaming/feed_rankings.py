@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reviewlens.functions.batching import arrival_second, window_start
@@ -35,6 +36,14 @@ def _print(text: str) -> None:
     sys.stdout.write(text + "\n")
 
 
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 # ---------------------------------------------------------------- maintained tables
 
 def _good(decoded: DataFrame, width: int) -> DataFrame:
@@ -236,13 +245,25 @@ def stream_brand_ranking_sliding(spark: SparkSession, tables_dir: str, length: i
 
 
 def _rebuild_running_totals(labels: list[str | None]):
-    """Cumulative per-brand counts at every arrival second, from the earliest touched hour on."""
+    """Cumulative per-brand counts at every arrival second, from the earliest touched hour on.
+
+    The totals carried into that hour come from the last published hour
+    before it (cumulative counts never fall, so a brand's largest count in
+    that hour is its total at the hour's end): one partition is read, not
+    the whole history.
+    """
     def rebuild(spark: SparkSession, partials_path: str, result_path: str, buckets: list) -> None:
         start = min(b for b in buckets if b is not None)
-        parts = spark.read.parquet(partials_path)
-        earlier = (parts.where(F.col(BUCKET) < start).where(F.col("good"))
-                   .groupBy("brand").agg(F.sum("cnt").cast("long").alias("_carry")))
-        tail = parts.where(F.col(BUCKET) >= start)
+        carry = None
+        published = _read_if_written(spark, result_path)
+        if published is not None:
+            prev = published.where(F.col(BUCKET) < start).agg(F.max(BUCKET)).first()[0]
+            if prev is not None:
+                # One row per label; taken in hand before the table is rewritten.
+                carry = [tuple(r) for r in published.where(F.col(BUCKET) == prev).groupBy("brand")
+                         .agg(F.max("cnt").cast("long").alias("_carry")).collect()]
+        carry = spark.createDataFrame(carry or [], "brand string, _carry long")
+        tail = spark.read.parquet(partials_path).where(F.col(BUCKET) >= start)
         per_second = (tail.where(F.col("good")).groupBy("batch_id", "brand")
                       .agg(F.sum("cnt").cast("long").alias("_n")))
         seconds = tail.select("batch_id").distinct()
@@ -251,9 +272,9 @@ def _rebuild_running_totals(labels: list[str | None]):
         ps = per_second.withColumnRenamed("batch_id", "_s").withColumnRenamed("brand", "_b")
         same = (grid["batch_id"] == ps["_s"]) & grid["brand"].eqNullSafe(ps["_b"])
         # At most one row per label: a fixed, tiny side.
-        carry = F.broadcast(earlier.withColumnRenamed("brand", "_cb"))
+        carried = F.broadcast(carry.withColumnRenamed("brand", "_cb"))
         joined = (grid.join(ps, same, "left")
-                  .join(carry, grid["brand"].eqNullSafe(F.col("_cb")), "left")
+                  .join(carried, grid["brand"].eqNullSafe(F.col("_cb")), "left")
                   .select(grid["batch_id"], grid["brand"], F.coalesce("_n", F.lit(0)).alias("_n"),
                           F.coalesce("_carry", F.lit(0)).alias("_carry")))
         upto = Window.partitionBy("brand").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -374,47 +395,11 @@ def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("batch_id").cast("long"), "lines", "good_lines", "bad_lines")
 
 
-TITLE_BUCKETS = 64
-
-
 def stream_first_seen_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first arrival of every distinct title, and its total good lines.
-
-    Partial rows per micro-batch hold each title's earliest line and count;
-    titles are bucketed by hash, so each micro-batch rewrites only the
-    buckets of the titles it saw. A side table records each title once, in
-    the micro-batch where it first arrives.
-    """
-    def partial(decoded: DataFrame) -> DataFrame:
-        good = _good(decoded, 1).where(F.col("reference_name").isNotNull())
-        return good.groupBy("reference_name").agg(
-            F.min(F.struct("recv_seq", "batch_id")).alias("_first"), F.count(F.lit(1)).alias("cnt"))
+    """The first arrival of every distinct title, and its total good lines."""
+    from reviewlens.streaming.titles import FirstSeenTitles
 
-    def bucket() -> Column:
-        return F.pmod(F.xxhash64("reference_name"), F.lit(TITLE_BUCKETS))
-
-    def finish(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(BUCKET, "reference_name").agg(
-            F.min("_first").alias("_first"), F.sum("cnt").cast("long").alias("lines")).select(
-            BUCKET, "reference_name", F.col("_first.recv_seq").alias("first_seq"),
-            F.col("_first.batch_id").alias("first_batch"), "lines")
-
-    def record_new(stream: FeedStream, spark: SparkSession, epoch_id: int, touched: dict[str, list]) -> None:
-        buckets = touched.get("titles") or []
-        if not buckets:
-            return
-        parts = spark.read.parquet(stream.path("titles", "partials")).where(in_values(BUCKET, buckets))
-        unit = f"u{epoch_id:012d}"
-        mine = parts.where(F.col(UNIT) == unit)
-        seen = parts.where(F.col(UNIT) < unit).select("reference_name")
-        new = mine.join(seen, "reference_name", "left_anti").select(
-            "reference_name", F.col("_first.recv_seq").alias("first_seq"),
-            F.col("_first.batch_id").alias("first_batch"), F.lit(unit).alias(UNIT))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UNIT)
-         .parquet(stream.path("titles", "new_titles")))
-
-    table = MaintainedTable("titles", partial, {"first_seen": finish}, bucket=bucket)
-    stream = run_job(spark, "stream_first_seen_titles", feed_source(spark, tables_dir), [table], [record_new])
-    return stream.result("titles", "first_seen").select(
-        "reference_name", F.col("first_seq").cast("long"), F.col("first_batch").cast("long"),
-        F.col("lines").cast("long"))
+    work = new_work_dir(spark, "stream_first_seen_titles")
+    job = FirstSeenTitles(spark, f"{work}/out")
+    job.run(feed_source(spark, tables_dir), f"{work}/checkpoint")
+    return job.result()

@@ -196,3 +196,50 @@ def test_text_line_stream_ranks_each_micro_batch(spark, scratch):
     job.run(source, f"{scratch}/ck")
     got = sorted((r["batch_id"], r["rnk"], r["brand"], r["cnt"]) for r in job.result().collect())
     assert got == [(0, 1, "联想", 3), (0, 2, "其他", 1), (0, 3, "戴尔", 1), (2, 1, "惠普", 2), (2, 2, "联想", 1)]
+
+
+def test_running_totals_carry_across_hours(spark, scratch):
+    # Invented lines over three hours, landed as three files (three micro-batches).
+    hours = [[(0, ['{"reference_name":"Dell a"}', '{"reference_name":"hp"}']), (5, ['{"reference_name":"hp"}'])],
+             [(3600 + 1, ['{"reference_name":"Dell b"}', "bad"]), (3600 + 9, [""])],
+             [(3 * 3600, ['{"reference_name":"MacBook"}', '{"reference_name":null}'])]]
+    folder, rows, seq = f"{scratch}/feed", [], 0
+    os.makedirs(f"{folder}/all")
+    for i, spec in enumerate(hours):
+        part = []
+        for second, lines in spec:
+            for j, line in enumerate(lines):
+                part.append((seq, T0 + dt.timedelta(seconds=second, microseconds=j), "f", line))
+                seq += 1
+        rows += part
+        spark.createDataFrame(part, FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/p{i}")
+        [name] = [n for n in os.listdir(f"{folder}/p{i}") if n.endswith(".parquet")]
+        os.rename(f"{folder}/p{i}/{name}", f"{folder}/all/p{i}.parquet")
+        os.utime(f"{folder}/all/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    table = fr.ranking_table("totals", "brand", fr.brand_key(), 1)
+    table.results = {}
+    table.rebuild = {"ranking": fr._rebuild_running_totals([*fr.labels_in(), None])}
+    stream = fr.run_job(spark, "t", read_feed_stream(spark, f"{folder}/all", 1), [table], work_dir=f"{scratch}/w")
+    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in fr.read_ranking(stream, "totals", "brand").collect()}
+    assert got == _brute_running_totals(rows)
+
+
+def test_first_seen_titles_across_micro_batches(spark, scratch):
+    from feed_reference import record
+    from reviewlens.streaming.titles import FirstSeenTitles
+    folder, rows = _split_feed(spark, scratch)
+    job = FirstSeenTitles(spark, f"{scratch}/out")
+    job.run(read_feed_stream(spark, folder, 1), f"{scratch}/ck", stop_after=1)
+    FirstSeenTitles(spark, f"{scratch}/out").run(read_feed_stream(spark, folder, 1), f"{scratch}/ck")
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    first, count = {}, Counter()
+    for seq, t, _, line in sorted(rows):
+        rec = record(line)
+        if rec is None or rec[1] is None:
+            continue
+        first.setdefault(rec[1], (seq, base + int((t - T0).total_seconds())))
+        count[rec[1]] += 1
+    got = {r["reference_name"]: (r["first_seq"], r["first_batch"], r["lines"]) for r in job.result().collect()}
+    assert got == {t: (q, s, count[t]) for t, (q, s) in first.items()}
+    events = [r["reference_name"] for r in job.new_titles().collect()]
+    assert sorted(events) == sorted(first)

@@ -99,7 +99,8 @@ def clean_dictionary_rows(aliases: DataFrame) -> DataFrame:
     cleaned = (aliases
                .select(F.col("label_rank").cast("int").alias("label_rank"),
                        F.col("label"),
-                       F.lower(F.regexp_replace(F.col("alias"), r"^\s+|\s+$", "")).alias("alias"))
+                       F.lower(F.regexp_replace(F.col("alias"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
+                       .alias("alias"))
                .where(F.col("alias").isNotNull() & (F.length("alias") > 0)))
     best = cleaned.groupBy("alias").agg(
         F.min(F.struct("label_rank", "label")).alias("best"))

@@ -58,8 +58,9 @@ def is_bad(parsed: Column) -> Column:
 
 
 def is_blank(line: Column | str) -> Column:
+    """Empty, or nothing but (Unicode) white space."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.trim(line, F.lit(" \t\r\n\f\u000b")) == F.lit("")
+    return line.rlike(r"^\p{IsWhite_Space}*$")
 
 
 def unwrap(text: Column) -> Column:

@@ -31,7 +31,16 @@ def nfkc(text: Column | str) -> Column:
     return _nfkc(text)
 
 
+# Unicode white space (Java regex property), not only ASCII blanks.
+WHITE_SPACE = r"\p{IsWhite_Space}"
+
+
+def strip_white_space(text: Column) -> Column:
+    """Remove white space at both ends."""
+    return F.regexp_replace(text, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
 def title_key(title: Column | str) -> Column:
     """Fold spelling differences: NFKC, lower case, trim, collapse inner white space."""
     folded = F.lower(nfkc(title))
-    return F.trim(F.regexp_replace(folded, r"\s+", " "))
+    return strip_white_space(F.regexp_replace(folded, rf"{WHITE_SPACE}+", " "))

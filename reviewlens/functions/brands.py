@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The built-in dictionary, in priority order: (label, aliases). The label is
-# also the first alias of its group. Values and order must stay exactly as
-# they are for results to agree with the classic job.
+# also the first alias of its group. Labels, aliases and their order are
+# part of every brand result, so they stay exactly as listed.
 DEFAULT_DICTIONARY: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("联想", ("联想", "lenovo")),
     ("戴尔", ("戴尔", "dell")),

@@ -70,8 +70,8 @@ def read_line_stream(spark: SparkSession, path: str | None = None, fmt: str = "t
     """Raw newline-delimited lines as a stream, shaped like the feed.
 
     ``fmt="text"`` watches a folder (parallel and replayable); ``fmt="socket"``
-    with ``host`` and ``port`` options reads one connection, as the classic
-    feeder does (not replayable). Lines carry no receive metadata, so
+    with ``host`` and ``port`` options reads one connection from a feeder
+    (not replayable). Lines carry no receive metadata, so
     ``received_at`` is the time the micro-batch read them, ``feed_file`` the
     source file (empty for a socket), and ``recv_seq`` is null.
     """

@@ -26,23 +26,40 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
-    """``(key, est)`` summary of at most ``k`` keys; ``est`` undercounts by at most N/(k+1)."""
+def misra_gries(df: DataFrame, key: str, k: int) -> tuple[DataFrame, int]:
+    """Summary of at most ``k`` keys, and the number of rows it summarised.
+
+    Returns ``(summary, n)``: ``summary`` has columns ``(key, est)``, each
+    ``est`` short of the key's true count by at most n/(k+1); ``n`` counts
+    every input row (null keys included), computed in the same pass. The
+    summary (at most ``k`` rows) is cached; unpersist it when done.
+    """
     key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("est", T.LongType())])
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("est", T.LongType()),
+                           T.StructField("_rows", T.LongType())])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             seen = batch[key].dropna().value_counts()
             counters = _reduce(counters.add(seen, fill_value=0).astype("int64"), k)
-        if len(counters):
-            yield pd.DataFrame({key: pd.Series(counters.index.to_list(), dtype=object),
-                                "est": counters.to_numpy(dtype="int64")})
+        if rows:
+            yield pd.DataFrame({key: pd.Series(counters.index.to_list() + [None], dtype=object),
+                                "est": pd.Series(counters.to_list() + [0], dtype="int64"),
+                                "_rows": pd.Series([0] * len(counters) + [rows], dtype="int64")})
 
-    partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, schema)
-    merged = partial.groupBy(key).agg(F.sum("est").cast("long").alias("est"))
+    partial = df.select(key).mapInPandas(summarise, schema)
+    merged = (partial.groupBy(key).agg(F.sum("est").cast("long").alias("est"),
+                                       F.sum("_rows").cast("long").alias("_rows"))
+              .persist())
+    n = merged.where(F.col(key).isNull()).agg(F.sum("_rows")).first()[0] or 0
+    counted = merged.where(F.col(key).isNotNull()).select(key, "est")
     # The (k+1)-th largest merged count: a single number from a distributed top-k.
-    cut_rows = merged.orderBy(F.col("est").desc()).limit(k + 1).collect()
+    cut_rows = counted.orderBy(F.col("est").desc()).limit(k + 1).collect()
     cut = cut_rows[-1]["est"] if len(cut_rows) > k else 0
-    return merged.select(key, (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    summary = counted.select(key, (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0).persist()
+    summary.count()
+    merged.unpersist()
+    return summary, n

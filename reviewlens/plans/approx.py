@@ -47,8 +47,7 @@ HEAVY_SHARE = 0.0075
 def approx_heavy_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles on at least about 1% of good feed lines, with estimated counts."""
     recs = good_records(comment_feed(spark, tables_dir))
-    n = recs.count()
-    summary = misra_gries(recs.select("reference_name"), "reference_name", HEAVY_COUNTERS)
+    summary, n = misra_gries(recs.select("reference_name"), "reference_name", HEAVY_COUNTERS)
     heavy = summary.where(F.col("est") >= F.lit(HEAVY_SHARE * n))
     return heavy.select("reference_name", F.col("est").alias("est_cnt"))
 

@@ -78,7 +78,9 @@ def test_misra_gries_bounds_with_a_hot_key(spark):
     rnd.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(6)
     k = 50
-    est = {r["k"]: r["est"] for r in misra_gries(df, "k", k).collect()}
+    summary, n_rows = misra_gries(df, "k", k)
+    assert n_rows == len(values)
+    est = {r["k"]: r["est"] for r in summary.collect()}
     exact = Counter(values)
     n = len(values)
     assert est["hot"] <= exact["hot"] and exact["hot"] - est["hot"] <= n / (k + 1)

@@ -30,17 +30,23 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     return parsed.select(*feed.columns, bad.alias("bad"), *fields)
 
 
-def _strict(df: DataFrame) -> DataFrame:
-    """Fail the job at a bad line; the filter keeps the check from being pruned away."""
-    failure = F.raise_error(F.concat(F.lit("bad feed line at recv_seq "), F.col("recv_seq").cast("string")))
-    return df.where(F.when(F.col("bad"), failure.cast("boolean")).otherwise(F.lit(True)))
+class BadLineError(ValueError):
+    """Strict decoding met a line that is not one JSON object."""
+
+
+def check_strict(decoded: DataFrame) -> None:
+    """Raise ``BadLineError`` naming the first bad line (smallest ``recv_seq``), if any."""
+    first = decoded.agg(F.min(F.when(F.col("bad"), F.col("recv_seq"))).alias("s"),
+                        F.max(F.col("bad").cast("int")).alias("any")).first()
+    if first["any"]:
+        raise BadLineError(f"bad feed line at recv_seq {first['s']}")
 
 
 def good_records(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Decoded records of the good lines, with ``feed_file`` and the arrival second."""
     decoded = decode_feed(feed)
     if strict:
-        decoded = _strict(decoded)
+        check_strict(decoded)
     return (decoded.where(~F.col("bad"))
             .withColumn("batch_id", arrival_second("received_at"))
             .drop("bad", "line"))
@@ -50,11 +56,12 @@ def write_decoded(feed: DataFrame, out_dir: str, strict: bool = False) -> tuple[
     """Decode once and write ``records`` and ``quarantine`` tables in a single pass.
 
     Both outputs come from one scan: rows are tagged good or bad and written
-    partitioned by that tag. Returns the two folders.
+    partitioned by that tag. Returns the two folders. In strict mode a first
+    pass checks for bad lines and raises before anything is written.
     """
     decoded = decode_feed(feed)
     if strict:
-        decoded = _strict(decoded)
+        check_strict(decoded)
     tagged = decoded.select(
         *META,
         F.when(F.col("bad"), F.col("line")).alias("line"),

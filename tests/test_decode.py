@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import duckdb
 import pytest
@@ -10,7 +11,8 @@ import pytest
 from helpers import tables_dir
 from feed_reference import record
 from reviewlens.functions.decode import comment_id_key
-from reviewlens.plans.feed import decode_feed, feed_decode, good_records, validation_report_of, write_decoded
+from reviewlens.plans.feed import (BadLineError, decode_feed, feed_decode, good_records, validation_report_of,
+                                   write_decoded)
 from reviewlens.sources.feed import FEED_SCHEMA
 
 # Invented lines covering each decoding rule; None marks a bad line.
@@ -92,9 +94,10 @@ def test_quarantine_and_records_partition_the_feed(spark, scratch):
 
 
 def test_strict_mode_fails_on_bad_line(spark, scratch):
-    feed = _feed(spark, ['{"comment_id":1}', 'not json'])
-    with pytest.raises(Exception, match="bad feed line"):
+    feed = _feed(spark, ['{"comment_id":1}', 'not json', '{"comment_id":2}', ''])
+    with pytest.raises(BadLineError, match="bad feed line at recv_seq 1$"):
         write_decoded(feed, f"{scratch}/strict", strict=True)
+    assert not os.path.exists(f"{scratch}/strict")
     clean = _feed(spark, ['{"comment_id":1}'])
     records, _ = write_decoded(clean, f"{scratch}/clean", strict=True)
     assert spark.read.parquet(records).count() == 1

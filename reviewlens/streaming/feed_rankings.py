@@ -12,8 +12,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.batching import arrival_second, window_start
@@ -108,14 +108,24 @@ def id_key(df: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- side outputs
 
+def _this_batch(stream: FeedStream, spark: SparkSession, table: str, result: str, epoch_id: int,
+                buckets: list) -> DataFrame:
+    """Result rows of the arrival batches this micro-batch touched (a semi-join, nothing collected)."""
+    rows = spark.read.parquet(stream.path(table, result)).where(in_values(BUCKET, buckets))
+    mine = (spark.read.parquet(stream.path(table, "partials"))
+            .where(in_values(BUCKET, buckets) & (F.col(UNIT) == F.lit(f"u{epoch_id:012d}")))
+            .select("batch_id").distinct())
+    return rows.join(mine, "batch_id", "left_semi")
+
+
 def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
                  console: Console = _print):
-    """After each micro-batch, print the first ``n`` rows of each touched batch under a header."""
+    """After each micro-batch, print the first ``n`` rows of each batch it touched under a header."""
     def hook(stream: FeedStream, spark: SparkSession, epoch_id: int, touched: dict[str, list]) -> None:
         buckets = touched.get(table) or []
         if not buckets:
             return
-        rows = spark.read.parquet(stream.path(table, result)).where(in_values(BUCKET, buckets))
+        rows = _this_batch(stream, spark, table, result, epoch_id, buckets)
         if order != "rnk":
             rows = first_keys(rows, "batch_id", key, n, "rnk")
         head = rows.where(F.col("rnk") <= n).orderBy("batch_id", "rnk").select(
@@ -130,18 +140,33 @@ def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
 
 
 def deliver_frames(table: str, viewer: Callable[[int, str], None]):
-    """After each micro-batch, send the touched batches' snapshot frames to ``viewer`` in batch order."""
+    """After each micro-batch, send the frames of the batches it touched to ``viewer``, in batch order."""
     def hook(stream: FeedStream, spark: SparkSession, epoch_id: int, touched: dict[str, list]) -> None:
         buckets = touched.get(table) or []
         if not buckets:
             return
-        frames = (spark.read.parquet(stream.path(table, "snapshot")).where(in_values(BUCKET, buckets))
-                  .orderBy("batch_id"))
+        frames = _this_batch(stream, spark, table, "snapshot", epoch_id, buckets).orderBy("batch_id")
         for r in frames.toLocalIterator():
             viewer(r["batch_id"], r["snapshot"])
     return hook
 
 
+class FrameLog:
+    """A viewer that keeps only the latest frame and a count (bounded memory).
+
+    Stands in for a live viewer connection; pass any ``(batch_id, text)``
+    callable instead, such as one that writes to a socket.
+    """
+
+    def __init__(self) -> None:
+        self.count = 0
+        self.last: tuple[int, str] | None = None
+
+    def __call__(self, batch_id: int, text: str) -> None:
+        self.count += 1
+        self.last = (batch_id, text)
+
+
 # ---------------------------------------------------------------- running a job
 
 def feed_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -189,9 +214,7 @@ def brand_ranking_stream(spark: SparkSession, source: DataFrame, work_dir: str |
 
 def stream_brand_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand ranking of every arrival second, with console head and viewer frames."""
-    frames: list[tuple[int, str]] = []
-    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir),
-                                  viewer=lambda b, text: frames.append((b, text)))
+    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir), viewer=FrameLog())
     return read_ranking(stream, "brands", "brand")
 
 
@@ -208,9 +231,7 @@ def stream_brand_top9(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The viewer frame of every arrival second with any line (a bare CRLF if none were good)."""
-    delivered: list[tuple[int, str]] = []
-    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir), head=None,
-                                  viewer=lambda b, text: delivered.append((b, text)))
+    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir), head=None, viewer=FrameLog())
     return stream.result("brands", "snapshot").select(F.col("batch_id").cast("long"), "snapshot")
 
 

@@ -53,6 +53,7 @@ JOBS = {
     "conflicting_comment_ids": feed.conflicting_comment_ids,
     "out_of_order_comments": feed.out_of_order_comments,
     "stream_comment_ids_across_batches": feed.stream_comment_ids_across_batches,
+    "stream_late_lines_per_second": feed.stream_late_lines_per_second,
     "stream_brand_ranking": feed_rankings.stream_brand_ranking,
     "stream_fanout_sinks": feed_rankings.stream_fanout_sinks,
     "stream_brand_top9": feed_rankings.stream_brand_top9,

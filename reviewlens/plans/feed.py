@@ -144,15 +144,28 @@ def conflicting_comment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("n_titles") >= 2)
 
 
-def out_of_order_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late lines: comment time below the largest time among lines received before them."""
-    recs = good_records(comment_feed(spark, tables_dir)).where(F.col("time_stamp").isNotNull())
-    scanned = global_running_max(recs.select("recv_seq", "time_stamp"), "recv_seq", "time_stamp", "prior_max")
+def late_lines_of(feed: DataFrame) -> DataFrame:
+    """Good lines whose comment time is below the largest among lines received before them."""
+    recs = good_records(feed).where(F.col("time_stamp").isNotNull())
+    scanned = global_running_max(recs.select("recv_seq", "batch_id", "time_stamp"), "recv_seq", "time_stamp",
+                                 "prior_max")
     late = scanned.where(F.col("time_stamp") < F.col("prior_max"))
-    return late.select("recv_seq", "time_stamp", "prior_max",
+    return late.select("recv_seq", "batch_id", "time_stamp", "prior_max",
                        (F.col("prior_max") - F.col("time_stamp")).alias("lag"))
 
 
+def out_of_order_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late lines: comment time below the largest time among lines received before them."""
+    return late_lines_of(comment_feed(spark, tables_dir)).select("recv_seq", "time_stamp", "prior_max", "lag")
+
+
+def stream_late_lines_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival second with late lines: how many arrived and the largest lag, to watch producer delay."""
+    late = late_lines_of(comment_feed(spark, tables_dir))
+    return late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_lines"),
+                                        F.max("lag").cast("long").alias("max_lag"))
+
+
 def comment_ids_across_seconds_of(recs: DataFrame) -> DataFrame:
     keyed = recs.select(comment_id_key("comment_id").alias("comment_id"), "batch_id")
     grouped = keyed.groupBy("comment_id").agg(

@@ -42,6 +42,22 @@ def test_out_of_order(spark, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_late_lines_per_second(spark, folder):
+    best, expected = None, {}
+    for seq, second, line, _ in _feed(folder):
+        rec = record(line)
+        if rec is None or rec[2] is None:
+            continue
+        if best is not None and rec[2] < best:
+            n, lag = expected.get(second, (0, 0))
+            expected[second] = (n + 1, max(lag, best - rec[2]))
+        best = rec[2] if best is None else max(best, rec[2])
+    got = {r["batch_id"]: (r["late_lines"], r["max_lag"])
+           for r in feed.stream_late_lines_per_second(spark, tables_dir(folder)).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_conflicting_ids_and_ids_across_seconds(spark, folder):
     titles, lines, seconds = defaultdict(set), Counter(), defaultdict(list)

@@ -31,6 +31,7 @@ JOBS = {
     "daily_brand_share": collection.daily_brand_share,
     "daily_brand_rank_changes": collection.daily_brand_rank_changes,
     "daily_brand_distinct_comments": collection.daily_brand_distinct_comments,
+    "daily_brand_score": collection.daily_brand_score,
     "daily_new_titles": collection.daily_new_titles,
     "normalized_product_ranking": collection.normalized_product_ranking,
     "title_variants": collection.title_variants,

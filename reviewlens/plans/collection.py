@@ -217,6 +217,14 @@ def daily_brand_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("prev_rnk") - F.col("rnk")).alias("change"))
 
 
+def daily_brand_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and brand: documents, documents with a star score, and their average score."""
+    docs = with_brand(with_day(comment_docs(spark, tables_dir)))
+    return docs.groupBy("batch_id", "brand").agg(
+        F.count(F.lit(1)).alias("docs"), F.count("score").alias("scored"),
+        F.avg("score").cast("double").alias("avg_score"))
+
+
 def daily_brand_distinct_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and brand: documents, and distinct comment ids among them."""
     docs = with_brand(with_day(comment_docs(spark, tables_dir)))

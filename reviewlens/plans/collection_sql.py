@@ -80,6 +80,10 @@ FROM r a LEFT JOIN r b ON b.batch_id = a.batch_id - 86400 AND b.brand IS NOT DIS
 DAILY_BRAND_DISTINCT_COMMENTS_SQL = f"""WITH {DOCS}
 SELECT batch_id, brand, count(*) AS docs, count(DISTINCT comment_id) AS comments FROM docs GROUP BY ALL"""
 
+DAILY_BRAND_SCORE_SQL = f"""WITH {DOCS}
+SELECT batch_id, brand, count(*) AS docs, count(score) AS scored, CAST(avg(score) AS DOUBLE) AS avg_score
+FROM docs GROUP BY ALL"""
+
 DAILY_NEW_TITLES_SQL = f"""WITH {DOCS},
 d AS (SELECT * FROM docs WHERE reference_name IS NOT NULL AND time_stamp IS NOT NULL),
 f AS (SELECT reference_name, min(batch_id) AS first_day FROM d GROUP BY ALL)
@@ -177,6 +181,7 @@ REFERENCE_SQL = {
     "daily_brand_share": DAILY_BRAND_SHARE_SQL,
     "daily_brand_rank_changes": DAILY_BRAND_RANK_CHANGES_SQL,
     "daily_brand_distinct_comments": DAILY_BRAND_DISTINCT_COMMENTS_SQL,
+    "daily_brand_score": DAILY_BRAND_SCORE_SQL,
     "daily_new_titles": DAILY_NEW_TITLES_SQL,
     "duplicate_comment_ids": DUPLICATE_COMMENT_IDS_SQL,
     "collection_brand_totals": COLLECTION_BRAND_TOTALS_SQL,

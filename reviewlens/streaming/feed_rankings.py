@@ -131,7 +131,7 @@ def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
         head = rows.where(F.col("rnk") <= n).orderBy("batch_id", "rnk").select(
             "batch_id", row_text(key, "cnt").alias("text"))
         current = None
-        for r in head.toLocalIterator():
+        for r in head.toLocalIterator(prefetchPartitions=True):
             if r["batch_id"] != current:
                 current = r["batch_id"]
                 console("-" * 43 + f"\nBatch: {current}\n" + "-" * 43)
@@ -146,7 +146,7 @@ def deliver_frames(table: str, viewer: Callable[[int, str], None]):
         if not buckets:
             return
         frames = _this_batch(stream, spark, table, "snapshot", epoch_id, buckets).orderBy("batch_id")
-        for r in frames.toLocalIterator():
+        for r in frames.toLocalIterator(prefetchPartitions=True):
             viewer(r["batch_id"], r["snapshot"])
     return hook
 

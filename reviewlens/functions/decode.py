@@ -63,11 +63,24 @@ def is_blank(line: Column | str) -> Column:
     return line.rlike(r"^\p{IsWhite_Space}*$")
 
 
+# The parser re-renders a nested object compactly, so a wrapper's text is
+# exactly {"$numberLong":"..."} or {"$oid":"..."} in the common case.
+_COMPACT_WRAPPER = r'^\{"\$(?:numberLong|oid)":"([^"\\]*)"\}$'
+
+
 def unwrap(text: Column) -> Column:
-    """``{"$numberLong": s}`` or ``{"$oid": s}`` gives s; other text is unchanged."""
+    """``{"$numberLong": s}`` or ``{"$oid": s}`` gives s; other text is unchanged.
+
+    The compact form is matched with a regular expression; any other object
+    goes through a JSON path lookup.
+    """
+    compact = F.regexp_extract(text, _COMPACT_WRAPPER, 1)
     wrapped = F.coalesce(F.get_json_object(text, "$['$numberLong']"),
                          F.get_json_object(text, "$['$oid']"))
-    return F.when(text.startswith("{") & wrapped.isNotNull(), wrapped).otherwise(text)
+    return (F.when(~text.startswith("{"), text)
+            .when(compact != F.lit(""), compact)
+            .when(wrapped.isNotNull(), wrapped)
+            .otherwise(text))
 
 
 def literal_number(line: Column, field: str, text: Column) -> Column:
@@ -79,7 +92,9 @@ def literal_number(line: Column, field: str, text: Column) -> Column:
     """
     pattern = r'(?:^|[{,])\s*"?' + field + r'"?\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
     literal = F.regexp_extract(line, pattern, 1)
-    fractional = text.rlike(_NUMBER) & ~text.rlike(_INTEGER)
+    # Cheap character tests first; only candidates reach the regular expressions.
+    has_fraction = text.contains(".") | text.contains("e") | text.contains("E")
+    fractional = has_fraction & text.rlike(_NUMBER)
     return F.when(fractional & (literal != F.lit("")), literal).otherwise(text)
 
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from helpers import tables_dir
+from helpers import as_multiset, duckdb_rows, tables_dir
 from feed_reference import record
 from reviewlens.plans import approx, feed, labels
 from test_brands import python_brand
@@ -168,3 +168,13 @@ def test_batch_size_quantiles(spark):
     for r in approx.approx_batch_size_quantiles(spark, d).collect():
         ranks = [i for i, v in enumerate(sizes, start=1) if v == r["lines"]]
         assert ranks and min(abs(k - r["q"] * n) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["dictionary_accuracy", "label_conflicts"])
+def test_label_jobs_match_reference_sql(spark, folder, name):
+    from reviewlens.plans.labels_sql import REFERENCE_SQL
+    df = getattr(labels, name)(spark, tables_dir(folder))
+    cols, rows = duckdb_rows(tables_dir(folder), REFERENCE_SQL[name])
+    assert list(df.columns) == cols
+    assert as_multiset(df.collect()) == as_multiset(rows)

@@ -29,7 +29,7 @@ DOCS = f"""docs AS (
   SELECT *, {DAY} AS batch_id, {BRAND_CASE} AS brand FROM comment_docs)"""
 
 
-def _rank(partition: str, key: str) -> str:
+def rank_sql(partition: str, key: str) -> str:
     over = f"PARTITION BY {partition} " if partition else ""
     return f"CAST(row_number() OVER ({over}ORDER BY cnt DESC, {key} ASC NULLS LAST) AS BIGINT)"
 
@@ -38,11 +38,11 @@ BRAND_CLASSIFY_SQL = f"SELECT _id, {BRAND_CASE} AS brand FROM comment_docs"
 
 DAILY_BRAND_RANKING_SQL = f"""WITH {DOCS},
 counts AS (SELECT batch_id, brand, count(*) AS cnt FROM docs GROUP BY ALL)
-SELECT batch_id, brand, cnt, {_rank('batch_id', 'brand')} AS rnk FROM counts"""
+SELECT batch_id, brand, cnt, {rank_sql('batch_id', 'brand')} AS rnk FROM counts"""
 
 DAILY_PRODUCT_RANKING_SQL = f"""WITH {DOCS},
 counts AS (SELECT batch_id, reference_name, count(*) AS cnt FROM docs GROUP BY ALL)
-SELECT batch_id, reference_name, cnt, {_rank('batch_id', 'reference_name')} AS rnk FROM counts"""
+SELECT batch_id, reference_name, cnt, {rank_sql('batch_id', 'reference_name')} AS rnk FROM counts"""
 
 DAILY_PRODUCT_TOP3_SQL = f"SELECT * FROM ({DAILY_PRODUCT_RANKING_SQL}) WHERE rnk <= 3"
 
@@ -97,15 +97,15 @@ FROM comment_docs WHERE comment_id IS NOT NULL GROUP BY comment_id HAVING count(
 
 COLLECTION_BRAND_TOTALS_SQL = f"""WITH {DOCS},
 counts AS (SELECT brand, count(*) AS cnt FROM docs GROUP BY ALL)
-SELECT brand, cnt, {_rank('', 'brand')} AS rnk FROM counts"""
+SELECT brand, cnt, {rank_sql('', 'brand')} AS rnk FROM counts"""
 
 COLLECTION_PRODUCT_TOP_SQL = f"""WITH counts AS (
   SELECT reference_name, count(*) AS cnt FROM comment_docs WHERE reference_name IS NOT NULL GROUP BY ALL)
-SELECT * FROM (SELECT reference_name, cnt, {_rank('', 'reference_name')} AS rnk FROM counts) WHERE rnk <= 100"""
+SELECT * FROM (SELECT reference_name, cnt, {rank_sql('', 'reference_name')} AS rnk FROM counts) WHERE rnk <= 100"""
 
 TOP_PRODUCTS_PER_BRAND_SQL = f"""WITH {DOCS},
 counts AS (SELECT brand, reference_name, count(*) AS cnt FROM docs WHERE reference_name IS NOT NULL GROUP BY ALL)
-SELECT * FROM (SELECT brand, reference_name, cnt, {_rank('brand', 'reference_name')} AS rnk FROM counts)
+SELECT * FROM (SELECT brand, reference_name, cnt, {rank_sql('brand', 'reference_name')} AS rnk FROM counts)
 WHERE rnk <= 3"""
 
 TITLE_BRAND_LOOKUP_SQL = f"""WITH {DOCS}
@@ -114,7 +114,7 @@ SELECT reference_name, brand, count(*) AS cnt FROM docs WHERE reference_name IS
 UNCLASSIFIED_TITLES_SQL = f"""WITH {DOCS},
 counts AS (SELECT reference_name, count(*) AS cnt FROM docs WHERE reference_name IS NOT NULL AND brand = '其他'
            GROUP BY ALL)
-SELECT reference_name, cnt, {_rank('', 'reference_name')} AS rnk FROM counts"""
+SELECT reference_name, cnt, {rank_sql('', 'reference_name')} AS rnk FROM counts"""
 
 # Labels a title's aliases hit, in dictionary order.
 _LABELS = """list_filter([
@@ -159,7 +159,7 @@ BRAND_CLASSIFY_CUSTOM_DICTIONARY_SQL = f"WITH {_CUSTOM} SELECT _id, brand FROM c
 
 DAILY_BRAND_RANKING_CUSTOM_DICTIONARY_SQL = f"""WITH {_CUSTOM},
 counts AS (SELECT batch_id, brand, count(*) AS cnt FROM custom GROUP BY ALL)
-SELECT batch_id, brand, cnt, {_rank('batch_id', 'brand')} AS rnk FROM counts"""
+SELECT batch_id, brand, cnt, {rank_sql('batch_id', 'brand')} AS rnk FROM counts"""
 
 COLLECTION_SCAN_SQL = "SELECT * FROM comment_docs"
 

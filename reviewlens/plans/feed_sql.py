@@ -171,8 +171,61 @@ FILE_STREAM_COMMENT_ID_COUNTS_SQL = _with(_FILES) + """SELECT files.pos AS batch
   coalesce(comment_id, 'null') AS comment_id, count(*) AS cnt
 FROM recs JOIN files USING (feed_file) GROUP BY ALL"""
 
+_INT_FIELD = """CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(CAST({v} AS VARCHAR) AS BIGINT)
+         WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match(json_extract_string({v}, '$'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string({v}, '$') AS BIGINT)
+         WHEN json_type({v}) = 'OBJECT'
+              AND regexp_full_match(coalesce(json_extract_string({v}, '$."$numberLong"'), ''), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string({v}, '$."$numberLong"') AS BIGINT)
+         END"""
+
+_STRING_FIELD = "CASE WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string({v}, '$') END"
+
+FEED_DECODE_FULL_SQL = _with("""d AS (
+  SELECT r.recv_seq, r.comment_id, r.reference_name, r.time_stamp,
+         json_extract(l.j, '$._id') AS id_v, json_extract(l.j, '$.reference_id') AS rid_v,
+         json_extract(l.j, '$.content') AS content_v, json_extract(l.j, '$.score') AS score_v,
+         json_extract(l.j, '$.nickname') AS nick_v, json_extract(l.j, '$.images') AS images_v,
+         json_extract(l.j, '$.product_attrs') AS attrs_v
+  FROM recs r JOIN v l USING (recv_seq))""") + f"""SELECT recv_seq,
+  CASE WHEN json_type(id_v) = 'VARCHAR' THEN json_extract_string(id_v, '$')
+       WHEN json_type(id_v) = 'OBJECT' THEN coalesce(json_extract_string(id_v, '$."$oid"'), CAST(id_v AS VARCHAR))
+       END AS _id,
+  comment_id,
+  {_INT_FIELD.format(v='rid_v')} AS reference_id,
+  reference_name, time_stamp,
+  {_STRING_FIELD.format(v='content_v')} AS content,
+  TRY_CAST({_INT_FIELD.format(v='score_v')} AS INTEGER) AS score,
+  {_STRING_FIELD.format(v='nick_v')} AS nickname,
+  CASE WHEN json_type(images_v) = 'ARRAY' THEN json_extract_string(images_v, '$[*]') END AS images,
+  CASE WHEN json_type(attrs_v) = 'OBJECT' THEN struct_pack(
+       color := {_STRING_FIELD.format(v="json_extract(attrs_v, '$.color')")},
+       spec := {_STRING_FIELD.format(v="json_extract(attrs_v, '$.spec')")}) END AS product_attrs
+FROM d"""
+
+# The caller's dictionary: trimmed, lower-cased aliases, each kept for its best label.
+_CUSTOM_ALIASES = r"""a0 AS (
+  SELECT DISTINCT lower(regexp_replace(alias, '^\s+|\s+$', '', 'g')) AS alias, label_rank, label
+  FROM brand_aliases WHERE alias IS NOT NULL),
+a AS (
+  SELECT alias, label_rank, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY alias ORDER BY label_rank, label) AS rn FROM a0 WHERE alias <> '')
+  WHERE rn = 1),
+hits AS (
+  SELECT recv_seq, label FROM (
+    SELECT r.recv_seq, a.label, row_number() OVER (PARTITION BY r.recv_seq ORDER BY a.label_rank, a.label) AS rn
+    FROM recs r JOIN a ON contains(lower(r.reference_name), a.alias))
+  WHERE rn = 1),
+custom AS (
+  SELECT r.second, CASE WHEN r.reference_name IS NULL THEN NULL ELSE coalesce(h.label, '其他') END AS brand
+  FROM recs r LEFT JOIN hits h USING (recv_seq))"""
+
+STREAM_BRAND_RANKING_CUSTOM_DICTIONARY_SQL = _with(_CUSTOM_ALIASES) + _ranking("custom", "second", "brand")
+
 REFERENCE_SQL = {
     "feed_decode": FEED_DECODE_SQL,
+    "feed_decode_full": FEED_DECODE_FULL_SQL,
+    "stream_brand_ranking_custom_dictionary": STREAM_BRAND_RANKING_CUSTOM_DICTIONARY_SQL,
     "feed_bad_lines": FEED_BAD_LINES_SQL,
     "feed_validation_report": FEED_VALIDATION_REPORT_SQL,
     "feed_resent_lines": FEED_RESENT_LINES_SQL,

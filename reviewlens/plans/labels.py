@@ -54,19 +54,31 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 NUM_FEATURES = 1 << 16
 
 
+# How many times the dictionary's guess counts as a token. With unstandardised
+# features this makes the guess the default the n-grams must argue against,
+# so the model learns the exceptions (accessories, makers outside the list)
+# rather than relearning each brand from scratch.
+DICTIONARY_WEIGHT = 5
+
+
 def title_features(titles: DataFrame, title_col: str = "reference_name") -> DataFrame:
     """Token arrays for a title: words, characters, and the dictionary's guess."""
     lowered = F.lower(F.col(title_col))
     chars = F.filter(F.split(lowered, ""), lambda c: c != F.lit(" "))
+    guess = F.concat(F.lit("dict:"), brand_of(F.col(title_col)))
     return titles.select(
         "*",
         F.split(F.trim(lowered), r"\s+").alias("_words"),
         chars.alias("_chars"),
-        F.array(F.concat(F.lit("dict:"), brand_of(F.col(title_col)))).alias("_dict"))
+        F.array_repeat(guess, DICTIONARY_WEIGHT).alias("_dict"))
+
 
+def brand_model_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+    """Hashed word, character bigram and trigram features; multinomial logistic regression.
 
-def brand_model_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeline:
-    """Hashed word, character bigram and trigram features; multinomial logistic regression."""
+    Features are not standardised, so token counts (and the weight of the
+    dictionary's guess) keep their scale.
+    """
     bigrams = NGram(n=2, inputCol="_chars", outputCol="_bi")
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_tri")
     tokens = SQLTransformer(statement=(
@@ -75,7 +87,7 @@ def brand_model_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeli
     tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=NUM_FEATURES)
     indexer = StringIndexer(inputCol="brand", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            maxIter=max_iter, family="multinomial")
+                            maxIter=max_iter, family="multinomial", standardization=False)
     return Pipeline(stages=[bigrams, trigrams, tokens, tf, indexer, lr])
 
 

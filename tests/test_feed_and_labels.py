@@ -178,3 +178,16 @@ def test_label_jobs_match_reference_sql(spark, folder, name):
     cols, rows = duckdb_rows(tables_dir(folder), REFERENCE_SQL[name])
     assert list(df.columns) == cols
     assert as_multiset(df.collect()) == as_multiset(rows)
+
+
+def test_learned_classifier_held_out_beats_dictionary(spark):
+    from pyspark.sql import functions as F
+    from reviewlens.sources.collection import title_labels
+    lab = title_labels(spark, tables_dir("sf0.1"))
+    fold = F.pmod(F.xxhash64("reference_name"), F.lit(10))
+    train, test = lab.where(fold >= 3), lab.where(fold < 3)
+    model = labels.train_brand_model(train)
+    report = labels.agreement_report(labels.predict_brands(model, test.select("reference_name").distinct()),
+                                     test).first()
+    assert report["titles"] >= 50
+    assert report["model_agreement"] > report["dictionary_agreement"]

@@ -7,6 +7,7 @@ import pytest
 from reviewlens.functions.brands import (DEFAULT_DICTIONARY, brand_of, brand_of_titles, clean_dictionary_rows,
                                          matching_labels)
 
+# Invented product titles, one per classification rule.
 CASES = [
     ("联想(Lenovo)小新 Air", "联想"),
     ("DELL XPS 13", "戴尔"),

@@ -94,6 +94,7 @@ def test_quarantine_and_records_partition_the_feed(spark, scratch):
 
 
 def test_strict_mode_fails_on_bad_line(spark, scratch):
+    # Invented lines; the second and fourth are deliberately bad.
     feed = _feed(spark, ['{"comment_id":1}', 'not json', '{"comment_id":2}', ''])
     with pytest.raises(BadLineError, match="bad feed line at recv_seq 1$"):
         write_decoded(feed, f"{scratch}/strict", strict=True)

@@ -69,6 +69,7 @@ def test_golden_file_stream_ids(spark, scratch):
 
 def test_ingest_restart_has_no_duplicates_or_gaps(spark, scratch):
     folder = f"{scratch}/landing"
+    # Invented lines: three good ones and one deliberately broken line per file.
     files = [(f"f{i}.jsonl", [f'{{"comment_id":{i * 10 + j}}}' for j in range(3)] + ["bad line"]) for i in range(5)]
     _write_landing(folder, files)
     first = FeedIngest(spark, f"{scratch}/out")
@@ -90,7 +91,7 @@ def _feed_rows(lines_by_second):
 
 
 def _split_feed(spark, scratch):
-    """Two landed Parquet files; second 1 has lines in both."""
+    """Two landed Parquet files; second 1 has lines in both (invented lines, one deliberately broken)."""
     part_a = _feed_rows([(0, ['{"reference_name":"Dell a"}'] * 2), (1, ['{"reference_name":"hp x"}'] * 2)])
     part_b = [(100 + s, t, f, l) for s, t, f, l in _feed_rows(
         [(1, ['{"reference_name":"hp x"}', '{"reference_name":"Dell a"}', "oops"]), (2, ["", "  "])])]

@@ -74,15 +74,13 @@ def ranking_table(name: str, key: str, key_of: Callable[[DataFrame], Column], wi
     def ranking(parts: DataFrame) -> DataFrame:
         return _ranked(parts.where(F.col("good")), key)
 
-    def frames(parts: DataFrame) -> DataFrame:
-        ranked = _ranked(parts.where(F.col("good")), key)
+    def frames(parts: DataFrame, published) -> DataFrame:
+        # The ranking of these hours was just published: frame it instead of ranking again.
+        ranked = published("ranking").select("batch_id", key, "cnt", "rnk")
         framed = snapshot_frames(ranked, "batch_id", key, batches=parts.select("batch_id"))
         return framed.withColumn(BUCKET, window_start(F.col("batch_id"), BUCKET_SECONDS))
 
-    results = {"ranking": ranking}
-    if snapshot:
-        results["snapshot"] = frames
-    return MaintainedTable(name, partial, results)
+    return MaintainedTable(name, partial, {"ranking": ranking}, derived={"snapshot": frames} if snapshot else {})
 
 
 def counts_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1) -> MaintainedTable:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.batching import window_start
-from reviewlens.operators.partials import BUCKET, UNIT, republish, touched_values, write_partials
+from reviewlens.operators.partials import BUCKET, UNIT, in_values, republish, touched_values, write_partials
 from reviewlens.plans.feed import BAD_COLUMNS, decode_feed
 
 BUCKET_SECONDS = 3600
@@ -43,7 +43,9 @@ class MaintainedTable:
     ``partial`` maps a decoded micro-batch (``decode_feed`` columns) to
     partial rows with a ``batch_id`` column; ``results`` maps each result
     name to a function from the partial rows of the touched hours to result
-    rows (keeping ``_bucket``). ``rebuild`` replaces the default
+    rows (keeping ``_bucket``). ``derived`` results are computed after
+    those, from the partial rows and a reader of an already published
+    result of the same hours. ``rebuild`` replaces the default
     recompute-touched-hours step when a result depends on earlier hours.
     """
 
@@ -51,6 +53,7 @@ class MaintainedTable:
     partial: Callable[[DataFrame], DataFrame]
     results: dict[str, Finish] = field(default_factory=dict)
     rebuild: dict[str, Rebuild] = field(default_factory=dict)
+    derived: dict[str, Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]] = field(default_factory=dict)
     bucket: Callable[[], Column] | None = None
 
     def bucket_of(self) -> Column:
@@ -103,6 +106,14 @@ class FeedStream:
                         republish(self.spark, partials, self.path(table.name, name), buckets, finish)
                     for name, rebuild in table.rebuild.items():
                         rebuild(self.spark, partials, self.path(table.name, name), buckets)
+
+                    def published(result: str, table=table, buckets=buckets) -> DataFrame:
+                        return (self.spark.read.parquet(self.path(table.name, result))
+                                .where(in_values(BUCKET, buckets)))
+
+                    for name, derive in table.derived.items():
+                        republish(self.spark, partials, self.path(table.name, name), buckets,
+                                  lambda parts, derive=derive: derive(parts, published))
                 finally:
                     part.unpersist()
             for hook in self.after_batch:

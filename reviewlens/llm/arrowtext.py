@@ -108,7 +108,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, low + (1 << 20), "right")))
         part = data[low:ends[to - 1]]
-        up, down = _powers(BASE, len(part)), _powers(BASE_INVERSE, len(part))
+        up, down = _powers(BASE, len(part)), _powers(BASE_INVERSE, len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
         a, b = starts[at:to] - low, ends[at:to] - low

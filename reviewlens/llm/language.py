@@ -23,6 +23,8 @@ SAMPLE_PER_LANGUAGE = 100
 #: Label of texts without letters.
 UNDETERMINED = "und"
 
+_DRAWS = 50
+
 LETTERS = WORD.copy()
 LETTERS[48:58] = False
 
@@ -34,10 +36,15 @@ _SPANS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end
 
 
 def sample(docs: DataFrame, label: str, per_label: int, doc_id: str = "doc_id", text: str = "text") -> list:
-    """Up to ``per_label`` rows (label, text) for each value of ``label``: the same ones in every run."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id)
-    chosen = (docs.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(doc_id, label)
-              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label))
+    """About ``per_label`` rows (label, text) for each value of ``label``, no more: the same ones in every run.
+
+    They are the first of ``_DRAWS`` groups of ids by their hashes, so that no
+    task sorts all rows of a label.
+    """
+    order = Window.partitionBy(label, "_draw").orderBy("_hash", doc_id)
+    chosen = (docs.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(doc_id, label, F.xxhash64(doc_id).alias("_hash"))
+              .withColumn("_draw", F.pmod("_hash", F.lit(_DRAWS)))
+              .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max(1, per_label // _DRAWS)))
     ids = [r[0] for r in chosen.select(doc_id).collect()]  # as many as the sample has rows
     rows = docs.where(F.col(doc_id).isin(ids)).select(doc_id, label, text).dropDuplicates([doc_id]).collect()
     return [(r[1], r[2]) for r in sorted(rows, key=lambda r: r[0]) if r[1] is not None]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontaminate, language, packing, toxicity
+from reviewlens.llm import decontaminate, language, neardup, packing, toxicity
 from reviewlens.llm.language import held_out
 
 
@@ -43,3 +43,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~kept)
     tagger = toxicity.fit(docs.join(labels, "doc_id"))
     return toxicity.score(docs, tagger).select("doc_id", kept.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and how many documents that has."""
+    return neardup.classes(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size")

@@ -8,14 +8,16 @@ share is the score.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from reviewlens.llm.arrowtext import WORD, Texts, Words, flat, flat_texts, with_columns, words
+from reviewlens.llm.arrowtext import WORD, Texts, Words, flat, flat_texts, slices, with_columns, words
 from reviewlens.llm.crf import Features, Tagger, train
 
 #: The tagger learns from so many documents of each language, chosen by a hash of their ids.
@@ -77,12 +79,8 @@ def _spans(labels: list, best: np.ndarray, found: Words, texts: Texts, row: int)
             for x, y in zip(cut, cut[1:], strict=False)]
 
 
-def predict(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, its ``score`` from 0 to 1, and ``spans`` of each language in the text.
-
-    Texts that are null or have no letter get ``und`` and 0, as does everything
-    if there was nothing to learn from. Columns of these names are replaced.
-    """
+def _tag(tagger: Tagger, docs: DataFrame, text: str) -> Callable[[pa.RecordBatch], dict]:
+    """A function that gives the predicted columns of a batch of documents."""
     model = docs.sparkSession.sparkContext.broadcast(tagger)  # of fixed size
 
     def compute(batch: pa.RecordBatch) -> dict:
@@ -90,8 +88,8 @@ def predict(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
         found, n = words(texts, LETTERS), batch.num_rows
         if not labels:
             return {"lang_pred": pa.array([UNDETERMINED] * n), "score": pa.array([0.0] * n), "spans": pa.array([[]] * n, _SPANS)}
-        given = model.value.marginals(model.value.scores(Features.of(texts, found)) if len(found) else np.zeros((0, len(labels))),
-                                      found.offsets[:-1][found.counts() > 0])
+        scores = model.value.scores(Features.of(texts, found)) if len(found) else np.zeros((0, len(labels)))
+        given = model.value.marginals(scores, found.offsets[:-1][found.counts() > 0])
         owners = found.owners()
         share = np.stack([np.bincount(owners, given[:, k], n) for k in range(len(labels))], 1) / np.maximum(found.counts(), 1)[:, None]
         known, best = _has_letter(texts, found), given.argmax(1)
@@ -99,7 +97,34 @@ def predict(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
                 "score": pa.array(np.where(known, np.minimum(share.max(1), 1), 0.0)),
                 "spans": pa.array([_spans(labels, best, found, texts, row) if known[row] else [] for row in range(n)], _SPANS)}
 
-    return with_columns(docs, text, PREDICTED, compute)
+    return compute
+
+
+def predict(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, its ``score`` from 0 to 1, and ``spans`` of each language in the text.
+
+    Texts that are null or have no letter get ``und`` and 0, as does everything
+    if there was nothing to learn from. Columns of these names are replaced.
+    """
+    return with_columns(docs, text, PREDICTED, _tag(tagger, docs, text))
+
+
+def keep_identified(docs: DataFrame, tagger: Tagger, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The documents that are in one language for at least a share ``least`` of their words, in the columns of ``docs``.
+
+    Documents without a letter go. If there was nothing to learn from, all stay.
+    """
+    if not tagger.labels:
+        return docs
+    compute = _tag(tagger, docs, text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                found = compute(part)
+                yield part.filter(pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pc.greater_equal(found["score"], least)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

@@ -7,8 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontaminate, language, neardup, packing, toxicity
+from reviewlens.llm import contexttree, decontaminate, language, neardup, neighbours, packing, pseudonyms, toxicity, urlfilter, wrappers
 from reviewlens.llm.language import held_out
+from reviewlens.llm.urlfilter import ALLOW, BLOCK, Rule
+
+#: Which sites' pages may be used.
+URL_RULES = [Rule(ALLOW, "com", "/"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"),
+             Rule(BLOCK, "net", "/es/"), Rule(BLOCK, "net", "/fr/")]
+
+#: Names the setting that holds the secret key of the pseudonyms.
+PSEUDONYM_KEY = "reviewlens.pseudonym.key"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +56,33 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and how many documents that has."""
     return neardup.classes(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms, and the number of replacements.
+
+    Without a secret key in the session's settings the pseudonyms still link equal
+    values, but anyone can undo them.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, "not a secret")
+    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents").select("doc_id", "text"), key, count="n_replaced")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its address and its equivalents."""
+    return urlfilter.judge(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page."""
+    return wrappers.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a context tree; a tenth of the documents is kept from the tree."""
+    return contexttree.score(table(spark, tables_dir, "documents"), held_out(F.col("doc_id"), 10, 0))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest others of every hundredth vector."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

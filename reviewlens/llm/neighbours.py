@@ -134,7 +134,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "ve
 
     n = points.count()
     sample = points.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].to_pylist()
-    sample = np.array(sample).reshape(len(sample), -1)
+    sample = np.array(sample).reshape(len(sample), -1 if sample else 0)
     levels = max(6, math.ceil(math.log2(max(1, n / CELL))))
     axes, cuts = split(sample @ projection(sample.shape[1]), levels) if len(sample) else (np.zeros(1 << levels, np.int64), np.zeros(1 << levels))
     low, high = boxes(axes, cuts)

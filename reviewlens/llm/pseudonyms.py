@@ -122,7 +122,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     changed = F.transform(found, lambda value: pseudonym(value, key))
     pieces = F.split(F.col(text), ANY, -1)
-    may = F.coalesce(F.col(text).rlike("[0-9@]"), F.lit(False))
+    may = F.coalesce(F.col(text).rlike("[0-9@=:]|AKIA"), F.lit(False))
     swapped = F.array_join(F.zip_with(pieces, changed, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     new = F.when(may, swapped).otherwise(F.col(text)).alias(text)
     columns = [new if c == text else F.col(f"`{c}`") for c in docs.columns if c != count]

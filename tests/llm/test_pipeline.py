@@ -10,7 +10,7 @@ WORDS = "river stone lamp winter garden paper violet thunder copper meadow silen
 def test_stages_do_their_work(spark, tmp_path, odd_docs):
     text = lambda k, n=60: " ".join(WORDS[(k * j + j // 7) % len(WORDS)] + "abcdefghij"[(j * k) % 10] for j in range(1, n))
     rows = [(k, text(k), "en", "s", len(text(k))) for k in range(3, 13)]
-    rows += [(20, text(3) + " end", "en", "s", 1), (21, "... 123 ...", "en", "s", 1), (22, text(30) + " mail me@example.com", "en", "s", 1)]
+    rows += [(20, text(3) + " end", "en", "s", 1), (21, "... 123 ...", "en", "s", 1), (22, text(14) + " mail me@example.com", "en", "s", 1)]
     benchmark = text(5, 20)
     spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")

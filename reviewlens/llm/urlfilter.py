@@ -97,15 +97,20 @@ def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = Non
     links = pages.select(F.col(url).alias("source"), declared_address(F.col(url), F.col(html)).alias("target")).where("target IS NOT NULL")
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
-    rule, own = matching_rule(host_of(F.col(url)), path_of(F.col(url)), rules)
-    judged = pinned(pages.select(F.col(page_id).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), rule.alias("rule"),
-                                 own.alias("own"), address(F.col(url)).alias("address"), plain_address(F.col(url)).alias("plain")), "urlfilter")
+    links = pinned(links, "urlfilter")
+
+    def judged_by_rule(urls: DataFrame) -> DataFrame:
+        # One step after the other, so that each expression is small and made once.
+        located = pinned(urls.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))), "urlfilter")
+        rule, own = matching_rule(F.col("host"), F.col("path"), rules)
+        return pinned(located.select("*", rule.alias("rule"), own.alias("own"), address(F.col("url")).alias("address"), plain_address(F.col("url")).alias("plain")), "urlfilter")
+
+    judged = judged_by_rule(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url")))
     # Targets that are no pages themselves have rules too, and pass their verdicts on.
-    target = F.col("target")
-    ends = links.select(address(target).alias("address"), plain_address(target).alias("plain"), matching_rule(host_of(target), path_of(target), rules)[1].alias("own"))
-    known = judged.select("address", "plain", "own").unionByName(ends).where("address IS NOT NULL").distinct()
+    ends = judged_by_rule(links.select(F.col("target").alias("url")))
+    known = pinned(judged.select("address", "plain", "own").unionByName(ends.select("address", "plain", "own")).where("address IS NOT NULL").distinct(), "urlfilter")
     edges = known.select(F.col("address").alias("a"), F.col("plain").alias("b")).unionByName(
-        links.select(address(F.col("source")).alias("a"), address(target).alias("b")))
+        links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b")))
     groups = pinned(connected_components(edges), "urlfilter")
     verdicts = known.join(groups, F.col("address") == F.col("node")).where("own IS NOT NULL").groupBy("component").agg(F.min("own").alias("shared"))
     shared = pinned(groups.join(pinned(verdicts, "urlfilter"), "component").select("node", "shared"), "urlfilter")  # "allow" sorts before "block"

@@ -18,7 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+# Field of a second record, put behind each line to see where the parser ended.
+END = "_end"
 
 # Fields the ranking jobs read.
 RECORD_FIELDS = ("_id", "comment_id", "reference_name", "time_stamp")
@@ -30,31 +31,43 @@ DOCUMENT_FIELDS = ("_id", "comment_id", "reference_id", "reference_name", "time_
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 ATTRS_SCHEMA = T.StructType([T.StructField("color", T.StringType()),
                              T.StructField("spec", T.StringType())])
 
+# Levels of objects inside a line's fields that literal numbers are told apart from.
+NESTING = 4
+
 _INTEGER = r"^-?[0-9]+$"
 _NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 
 def text_schema(fields=RECORD_FIELDS) -> T.StructType:
-    """Every field as a string, plus the corrupt-record column."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+    """Every field as a string."""
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 def parse_line(line: Column | str, fields=RECORD_FIELDS) -> Column:
-    """Struct of the fields as JSON text; null or ``_corrupt_record`` marks a bad line."""
+    """Struct of the fields as JSON text, or null for a bad line.
+
+    The parser stops after the first value of a text, so text behind an object
+    would go unseen. Here the line is the first element of an array with a known
+    second one: both come back only if the line is exactly one object.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_json(line, text_schema(fields), PARSE_OPTIONS)
+    both = F.from_json(F.concat(F.lit("["), line, F.lit(f'\n,{{"{END}":"1"}}]')),
+                       T.ArrayType(text_schema((*fields, END))), PARSE_OPTIONS)
+    first = F.get(both, F.lit(0))
+    whole = (F.size(both) == 2) & first.isNotNull() & F.get(both, F.lit(1)).getField(END).isNotNull()
+    return F.when(whole, first)
 
 
 def is_bad(parsed: Column) -> Column:
-    """True for a line that is not one JSON object (blank lines parse to null)."""
-    return parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
+    """True for a line that is not one JSON object."""
+    return parsed.isNull()
 
 
 def is_blank(line: Column | str) -> Column:
@@ -91,7 +104,12 @@ def literal_number(line: Column, field: str, text: Column) -> Column:
     such a number, the literal is read back from the line itself.
     """
     pattern = r'(?:^|[{,])\s*"?' + field + r'"?\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
-    literal = F.regexp_extract(line, pattern, 1)
+    # Only the line's own fields count: string values and nested objects are blanked out first.
+    own = F.regexp_replace(line, r'("(?:[^"\\]|\\.)*+"\s*:)|"(?:[^"\\]|\\.)*+"', "$1")
+    own = F.regexp_replace(own, r"^\s*\{", ",")
+    for _ in range(NESTING):
+        own = F.regexp_replace(own, r"\{[^{}]*\}", "")
+    literal = F.regexp_extract(own, pattern, 1)
     # Cheap character tests first; only candidates reach the regular expressions.
     has_fraction = text.contains(".") | text.contains("e") | text.contains("E")
     fractional = has_fraction & text.rlike(_NUMBER)

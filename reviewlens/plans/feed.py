@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewlens.functions.batching import arrival_second
 from reviewlens.functions.decode import (DOCUMENT_FIELDS, comment_id_key, decoded_document, is_bad, is_blank,
@@ -71,16 +72,22 @@ def write_decoded(feed: DataFrame, out_dir: str, strict: bool = False) -> tuple[
     return f"{out_dir}/quality=good", f"{out_dir}/quality=bad"
 
 
+def _good_rows(like: DataFrame, out_dir: str) -> DataFrame:
+    """The good part of a written feed, in the columns of ``like``; readable also if it has no rows."""
+    schema = StructType([*like.schema.fields, StructField("quality", StringType())])
+    return like.sparkSession.read.schema(schema).parquet(out_dir).where("quality = 'good'").select(*like.columns)
+
+
 def feed_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Decode the feed into records; bad lines go to the quarantine table (or fail, if strict)."""
-    records, _ = write_decoded(comment_feed(spark, tables_dir), new_work_dir(spark, "feed_decode"), strict)
-    return spark.read.parquet(records).select(*RECORD_COLUMNS)
+    feed, out_dir = comment_feed(spark, tables_dir), new_work_dir(spark, "feed_decode")
+    write_decoded(feed, out_dir, strict)
+    return _good_rows(decode_feed(feed).select(*RECORD_COLUMNS), out_dir)
 
 
 def feed_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine output: every line that is not one JSON object, as received."""
-    _, quarantine = write_decoded(comment_feed(spark, tables_dir), new_work_dir(spark, "feed_bad_lines"))
-    return spark.read.parquet(quarantine).select(*BAD_COLUMNS)
+    return decode_feed(comment_feed(spark, tables_dir)).where("bad").select(*BAD_COLUMNS)
 
 
 def validation_report_of(feed: DataFrame, strict: bool = False) -> DataFrame:
@@ -120,7 +127,7 @@ def feed_decode_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = docs.withColumn("quality", F.when(F.col("bad"), F.lit("bad")).otherwise(F.lit("good")))
     tagged = tagged.withColumn("line", F.when(F.col("bad"), F.col("line"))).drop("bad")
     tagged.write.mode("overwrite").partitionBy("quality").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/quality=good").select("recv_seq", *DOCUMENT_FIELDS)
+    return _good_rows(docs.select("recv_seq", *DOCUMENT_FIELDS), out_dir)
 
 
 # ---------------------------------------------------------------- feed reports

@@ -11,7 +11,7 @@ import pytest
 from helpers import tables_dir
 from feed_reference import record
 from reviewlens.functions.decode import comment_id_key
-from reviewlens.plans.feed import (BadLineError, decode_feed, feed_decode, good_records, validation_report_of,
+from reviewlens.plans.feed import (BadLineError, decode_feed, feed_bad_lines, feed_decode, feed_decode_full, good_records, validation_report_of,
                                    write_decoded)
 from reviewlens.sources.feed import FEED_SCHEMA
 
@@ -122,3 +122,22 @@ def test_feed_decode_reads_table(spark):
     df = feed_decode(spark, tables_dir("sf0.001"))
     assert df.columns == ["recv_seq", "received_at", "comment_id", "reference_name", "time_stamp"]
     assert df.count() == df.select("recv_seq").distinct().count()
+
+
+def test_only_whole_objects_are_good(spark):
+    """Lines made up for this test: text around an object, other quotes, and ids in the wrong places."""
+    bad = ['{"comment_id":1}garbage', '{"comment_id":1} {"comment_id":2}', '{"comment_id":1}}', "{'comment_id':'1'}",
+           '{"comment_id":NaN}', '{"comment_id":1},{"comment_id":2}', "[]", "5", "", " ", "null", '{"comment_id":1']
+    good = {'{"product_attrs":{"comment_id":9.5},"comment_id":7.0}': "7.0", '{"content":"x, comment_id: 8.5,","comment_id":"7.5"}': "7.5",
+            '{"content":"a \\" b","comment_id":30000198412.0}': "30000198412.0", ' {comment_id: 5} ': "5", "{}": None}
+    rows = decode_feed(_feed(spark, [*bad, *good])).orderBy("recv_seq").collect()
+    assert [r["bad"] for r in rows] == [True] * len(bad) + [False] * len(good)
+    assert [r["comment_id"] for r in rows[len(bad):]] == [*good.values()]
+
+
+def test_feeds_of_one_kind_of_line(spark, tmp_path):
+    for kind, line in (("bad", "nothing"), ("good", '{"comment_id":1}')):
+        _feed(spark, [line]).write.parquet(f"{tmp_path}/{kind}/comment_feed.parquet")
+        expected = int(kind == "good")
+        assert feed_decode(spark, f"{tmp_path}/{kind}").count() == feed_decode_full(spark, f"{tmp_path}/{kind}").count() == expected
+        assert feed_bad_lines(spark, f"{tmp_path}/{kind}").count() == 1 - expected

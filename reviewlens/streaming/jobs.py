@@ -82,6 +82,18 @@ class FeedStream:
     def result(self, table: str, result: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table, result)).drop(BUCKET)
 
+    def _prepare(self, table: MaintainedTable, part: DataFrame) -> None:
+        """Give the table's folders their columns, so that they can be read before they have rows."""
+        def empty(df: DataFrame, name: str, place: str) -> None:
+            df.drop(BUCKET, UNIT).limit(0).write.mode("ignore").parquet(f"{self.path(table.name, name)}/{place}")
+
+        empty(part, "partials", f"{BUCKET}=0/{UNIT}=u")
+        parts = self.spark.read.parquet(self.path(table.name, "partials"))
+        for name, finish in table.results.items():
+            empty(finish(parts), name, f"{BUCKET}=0")
+        for name, derive in table.derived.items():
+            empty(derive(parts, lambda result: self.spark.read.parquet(self.path(table.name, result))), name, f"{BUCKET}=0")
+
     def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
         unit = f"{epoch_id:012d}"
         decoded = decode_feed(batch).persist()
@@ -95,6 +107,8 @@ class FeedStream:
             for table in self.tables:
                 part = table.partial(decoded).persist()
                 try:
+                    if not self.completed:
+                        self._prepare(table, part)
                     bucket = table.bucket_of()
                     buckets = touched_values(part.select(bucket.alias("b")), "b")
                     touched[table.name] = buckets

@@ -120,3 +120,22 @@ def test_event_time_counts_keep_on_time_lines(spark, records):
                        for r in records.where("time_stamp IS NOT NULL")
                        .select(F.col("time_stamp").alias("t"), "brand").collect())
     assert got == dict(expected)
+
+
+def test_feeds_without_good_lines_at_first_or_at_all(spark, tmp_path):
+    """A first micro-batch of bad lines (made up here) stops neither the stream nor its readers."""
+    import datetime as dt
+    import time
+
+    from reviewlens.sources.feed import FEED_SCHEMA
+    at = dt.datetime(2026, 5, 20, 9, 0, 0)
+    row = lambda k, line: (k, at + dt.timedelta(seconds=k), "20260520-0900-rcv00.jsonl", line)
+    write = lambda rows: spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/comment_feed.parquet")
+    write([row(1, "bad"), row(2, "")])
+    for job in (fr.stream_brand_ranking, fr.stream_product_ranking, fr.stream_comment_id_counts):
+        assert job(spark, str(tmp_path)).count() == 0
+    time.sleep(1.1)  # files are taken in the order of their times, in seconds
+    write([row(3, '{"comment_id":1,"reference_name":"Dell XPS"}')])
+    source = fr.feed_source(spark, str(tmp_path), 1)
+    stream = fr.brand_ranking_stream(spark, source)
+    assert [r["cnt"] for r in fr.read_ranking(stream, "brands", "brand").collect()] == [1]

@@ -2,13 +2,13 @@
 
 Each entry is a function of ``(spark, tables_dir)`` returning the job's
 result; ``tables_dir`` holds ``comment_docs.parquet``, ``comment_feed.parquet``,
-``title_labels.parquet`` and ``brand_aliases.parquet``.
+``feed_collection.parquet``, ``title_labels.parquet`` and ``brand_aliases.parquet``.
 """
 
 from __future__ import annotations
 
-from reviewlens.plans import approx, collection, feed, labels
-from reviewlens.streaming import event_time, feed_rankings
+from reviewlens.plans import approx, collection, feed, labels, products
+from reviewlens.streaming import event_time, feed_rankings, merge
 
 JOBS = {
     "collection_scan": collection.collection_scan,
@@ -72,5 +72,12 @@ JOBS = {
     "stream_timestamps_newest_first": feed_rankings.stream_timestamps_newest_first,
     "stream_batch_sizes": feed_rankings.stream_batch_sizes,
     "stream_first_seen_titles": feed_rankings.stream_first_seen_titles,
+    "collection_sorted_replay": collection.collection_sorted_replay,
+    "daily_trending_products": products.daily_trending_products,
+    "product_catalogue": products.product_catalogue,
+    "alias_suggestions": labels.alias_suggestions,
+    "feed_collection_reconciliation": feed.feed_collection_reconciliation,
+    "live_brand_messages": feed_rankings.live_brand_messages,
+    "collection_merge_feed": merge.collection_merge_feed,
     "stream_brand_counts_event_time": event_time.stream_brand_counts_event_time,
 }

@@ -36,3 +36,13 @@ def arrival_second(received_at: Column | str = "received_at", width: int = 1) ->
     if width == 1:
         return seconds.cast("long")
     return window_start(seconds, width)
+
+
+# Epoch seconds reach this number in the year 5138; larger times are milliseconds.
+FIRST_MILLISECONDS = 100_000_000_000
+
+
+def epoch_seconds(time_stamp: Column | str = "time_stamp") -> Column:
+    """A comment time in seconds, also if its producer wrote milliseconds."""
+    ts = _col(time_stamp)
+    return F.when(ts >= FIRST_MILLISECONDS, F.floor(ts / 1000)).otherwise(ts).cast("long")

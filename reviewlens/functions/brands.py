@@ -16,10 +16,13 @@ Python in the row path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import checkpoint_root
+
 # The built-in dictionary, in priority order: (label, aliases). The label is
 # also the first alias of its group. Labels, aliases and their order are
 # part of every brand result, so they stay exactly as listed.
@@ -41,10 +44,8 @@ FALLBACK_LABEL = "其他"
 
 Dictionary = Sequence[tuple[str, Sequence[str]]]
 
-# Largest custom dictionary turned into one expression. A dictionary is
-# configuration, not data, but a caller could still pass a huge one; beyond
-# this size brand_of_titles() switches to a distributed substring join.
-MAX_EXPRESSION_ALIASES = 2000
+# A caller's title that many rows share is spread over so many join keys.
+SALTS = 16
 
 
 def _as_column(title: Column | str) -> Column:
@@ -108,65 +109,47 @@ def clean_dictionary_rows(aliases: DataFrame) -> DataFrame:
                        F.col("best.label").alias("label"), "alias")
 
 
-def dictionary_from_table(aliases: DataFrame,
-                          max_aliases: int = MAX_EXPRESSION_ALIASES) -> list[tuple[str, list[str]]] | None:
-    """Load a dictionary table once into an ordered ``[(label, [aliases])]`` list.
+@dataclass(frozen=True)
+class LoadedDictionary:
+    """A cleaned dictionary table, kept in the checkpoint folder, and the distinct lengths of its aliases."""
 
-    Returns None when the cleaned table holds more than ``max_aliases``
-    entries, so that callers fall back to the distributed join instead of
-    building an oversized expression on the driver.
-    """
-    rows = (clean_dictionary_rows(aliases)
-            .orderBy("label_rank", "alias")
-            .limit(max_aliases + 1)
-            .collect())
-    if len(rows) > max_aliases:
-        return None
-    ordered: dict[tuple[int, str], list[str]] = {}
-    for r in rows:
-        ordered.setdefault((r["label_rank"], r["label"]), []).append(r["alias"])
-    return [(label, aliases) for (_, label), aliases in sorted(ordered.items())]
-
-
-def brand_of_titles(titles: DataFrame, title_col: str, aliases: DataFrame,
-                    fallback: str = FALLBACK_LABEL,
-                    max_aliases: int = MAX_EXPRESSION_ALIASES) -> DataFrame:
-    """Add a ``brand`` column to ``titles`` using a dictionary table.
-
-    Small dictionaries become one ``CASE WHEN`` expression (no join). Larger
-    ones are matched exactly by an equi-join: every title is cut into its
-    substrings of each alias length present in the dictionary, and those are
-    joined to the aliases. That is linear in title length, never a cross join.
+    rows: DataFrame
+    lengths: tuple[int, ...]
+
+
+def load_dictionary(aliases: DataFrame) -> LoadedDictionary:
+    """Clean a caller's dictionary table once, for any number of classifications."""
+    checkpoint_root(aliases.sparkSession)
+    rows = clean_dictionary_rows(aliases).checkpoint()
+    # No more numbers than the longest alias has characters.
+    return LoadedDictionary(rows, tuple(sorted(r[0] for r in rows.select(F.length("alias")).distinct().collect())))
+
+
+def substrings(text: Column, lengths: Sequence[int]) -> Column:
+    """All distinct substrings of ``text`` that have one of the ``lengths``."""
+    cut = lambda n: F.when(F.length(text) >= n, F.transform(
+        F.sequence(F.lit(1), F.length(text) - n + 1), lambda at: F.substring(text, at, F.lit(n)))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.flatten(F.array(*[cut(n) for n in lengths]))) if lengths else F.array().cast("array<string>")
+
+
+def brand_of_titles(titles: DataFrame, title_col: str, aliases: DataFrame | LoadedDictionary,
+                    fallback: str = FALLBACK_LABEL) -> DataFrame:
+    """Add a ``brand`` column to ``titles`` using a dictionary table of any size.
+
+    Every distinct title is cut into its substrings of each alias length present
+    in the dictionary, and those are joined to the aliases by equality: never a
+    cross join, and nothing of the dictionary but its alias lengths reaches the driver.
     """
-    dictionary = dictionary_from_table(aliases, max_aliases)
-    if dictionary is not None:
-        return titles.withColumn("brand", brand_of(F.col(title_col), dictionary, fallback))
-    return _brand_by_substring_join(titles, title_col, clean_dictionary_rows(aliases), fallback)
-
-
-def _brand_by_substring_join(titles: DataFrame, title_col: str, cleaned: DataFrame,
-                             fallback: str) -> DataFrame:
-    distinct_titles = titles.select(F.col(title_col).alias("_title")).where(
-        F.col("_title").isNotNull()).distinct()
-    # Distinct alias lengths: at most the longest alias, a handful of integers.
-    lengths = sorted(r[0] for r in cleaned.select(F.length("alias")).distinct().collect())
-    lowered = F.lower(F.col("_title"))
-    # One row per (title, alias length, start position): the candidate substring.
-    pieces = (distinct_titles
-              .withColumn("_len", F.explode(F.array(*[F.lit(n) for n in lengths])))
-              .where(F.length(lowered) >= F.col("_len"))
-              .select("_title", "_len",
-                      F.explode(F.sequence(F.lit(1), F.length(lowered) - F.col("_len") + 1)).alias("_pos"))
-              .select("_title", F.substring(F.lower(F.col("_title")), F.col("_pos"), F.col("_len")).alias("alias")))
-    hits = (pieces.join(cleaned, "alias")
-            .groupBy("_title")
-            .agg(F.min(F.struct("label_rank", "label")).alias("_best"))
-            .select("_title", F.col("_best.label").alias("_label")))
-    out = titles.join(hits, titles[title_col].eqNullSafe(hits["_title"]), "left")
-    return out.withColumn(
-        "brand",
-        F.when(F.col(title_col).isNull(), F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("_label"), F.lit(fallback)))).drop("_title", "_label")
+    dictionary = aliases if isinstance(aliases, LoadedDictionary) else load_dictionary(aliases)
+    distinct = titles.select(F.col(title_col).alias("_title")).where(F.col("_title").isNotNull()).distinct()
+    pieces = distinct.withColumn("_low", F.lower("_title")).select("_title", F.explode(substrings(F.col("_low"), dictionary.lengths)).alias("alias"))
+    hits = (pieces.join(dictionary.rows, "alias").groupBy("_title").agg(F.min(F.struct("label_rank", "label")).alias("_best"))
+            .select("_title", F.col("_best.label").alias("_label"), F.explode(F.array(*[F.lit(k) for k in range(SALTS)])).alias("_salt")))
+    # Any salt finds the same label, so it may differ when a task runs again.
+    own = titles.withColumn("_own", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    out = own.join(hits, (F.col(title_col) == F.col("_title")) & (F.col("_own") == F.col("_salt")), "left")
+    brand = F.when(F.col(title_col).isNotNull(), F.coalesce("_label", F.lit(fallback)))
+    return out.withColumn("brand", brand).drop("_title", "_label", "_salt", "_own")
 
 
 def labels_in(dictionary: Dictionary = DEFAULT_DICTIONARY, fallback: str = FALLBACK_LABEL) -> list[str]:

@@ -96,6 +96,27 @@ def unwrap(text: Column) -> Column:
             .otherwise(text))
 
 
+def _outline(line: Column) -> Column:
+    """A line's own fields and numbers: string values are blanked out, nested objects become ``#``."""
+    own = F.regexp_replace(line, r'("(?:[^"\\]|\\.)*+"\s*:)|"(?:[^"\\]|\\.)*+"', "$1")
+    own = F.regexp_replace(own, r"^\s*\{", ",")
+    for _ in range(NESTING):
+        own = F.regexp_replace(own, r"\{[^{}]*\}", "#")
+    return own
+
+
+def _written_as_string(line: Column, field: str) -> Column:
+    """Whether the value of ``field`` stands in quotes."""
+    return _outline(line).rlike(r'(?:^|[{,])\s*"?' + field + r'"?\s*:\s*[,}]')
+
+
+def string_of(line: Column, parsed: Column, field: str) -> Column:
+    """A string value as is; values of any other type are null."""
+    text = parsed.getField(field)
+    # Only text that could also be a number, an object, an array or a truth value is looked up in the line.
+    return F.when(~text.rlike(r"^(-?[0-9]|\{|\[|(true|false)$)") | _written_as_string(line, field), text)
+
+
 def literal_number(line: Column, field: str, text: Column) -> Column:
     """Restore a fractional number's literal digits, e.g. ``30000198412.0``.
 
@@ -104,22 +125,25 @@ def literal_number(line: Column, field: str, text: Column) -> Column:
     such a number, the literal is read back from the line itself.
     """
     pattern = r'(?:^|[{,])\s*"?' + field + r'"?\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
-    # Only the line's own fields count: string values and nested objects are blanked out first.
-    own = F.regexp_replace(line, r'("(?:[^"\\]|\\.)*+"\s*:)|"(?:[^"\\]|\\.)*+"', "$1")
-    own = F.regexp_replace(own, r"^\s*\{", ",")
-    for _ in range(NESTING):
-        own = F.regexp_replace(own, r"\{[^{}]*\}", "")
-    literal = F.regexp_extract(own, pattern, 1)
+    literal = F.regexp_extract(_outline(line), pattern, 1)
     # Cheap character tests first; only candidates reach the regular expressions.
     has_fraction = text.contains(".") | text.contains("e") | text.contains("E")
     fractional = has_fraction & text.rlike(_NUMBER)
     return F.when(fractional & (literal != F.lit("")), literal).otherwise(text)
 
 
-def integer_of(text: Column, digits_only: bool = False) -> Column:
-    """An integer written plainly, as a digit string or wrapped; anything else is null."""
-    pattern = r"^[0-9]+$" if digits_only else _INTEGER
-    return F.when(text.rlike(pattern), text.try_cast("long"))
+def integer_of(line: Column, parsed: Column, field: str) -> Column:
+    """An integer written plainly, as a string of digits (without a sign) or wrapped; anything else is null."""
+    given = parsed.getField(field)
+    text = unwrap(given)
+    signed_string = given.startswith("-") & _written_as_string(line, field)
+    return F.when(text.rlike(_INTEGER) & ~signed_string, text.try_cast("long"))
+
+
+def whole_number(text: Column | str) -> Column:
+    """The whole number that a text stands for (7 for ``7`` and ``7.0``), else null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"^-?[0-9]+(\.0*)?$"), F.regexp_replace(text, r"\..*$", "").try_cast("long"))
 
 
 def field_text(line: Column, parsed: Column, field: str) -> Column:
@@ -134,7 +158,7 @@ def record_fields(line: Column | str = "line", parsed: Column | None = None) ->
     return {
         "comment_id": field_text(line, parsed, "comment_id"),
         "reference_name": literal_number(line, "reference_name", parsed.getField("reference_name")),
-        "time_stamp": integer_of(unwrap(parsed.getField("time_stamp"))),
+        "time_stamp": integer_of(line, parsed, "time_stamp"),
     }
 
 
@@ -148,19 +172,22 @@ def decoded_document(line: Column | str = "line", parsed: Column | None = None)
     line = F.col(line) if isinstance(line, str) else line
     parsed = parse_line(line, DOCUMENT_FIELDS) if parsed is None else parsed
     images_text = parsed.getField("images")
+    only_strings = F.regexp_replace(images_text, r'"(?:[^"\\]|\\.)*+"', "s").rlike(r"^\[\s*(s\s*(,\s*s\s*)*)?\]$")
     attrs_text = parsed.getField("product_attrs")
+    attrs = F.from_json(attrs_text, ATTRS_SCHEMA)
     return [
         unwrap(parsed.getField("_id")).alias("_id"),
         field_text(line, parsed, "comment_id").alias("comment_id"),
-        integer_of(unwrap(parsed.getField("reference_id"))).alias("reference_id"),
+        integer_of(line, parsed, "reference_id").alias("reference_id"),
         literal_number(line, "reference_name", parsed.getField("reference_name")).alias("reference_name"),
-        integer_of(unwrap(parsed.getField("time_stamp"))).alias("time_stamp"),
-        parsed.getField("content").alias("content"),
-        integer_of(unwrap(parsed.getField("score"))).try_cast("int").alias("score"),
-        parsed.getField("nickname").alias("nickname"),
-        F.when(images_text.startswith("["),
+        integer_of(line, parsed, "time_stamp").alias("time_stamp"),
+        string_of(line, parsed, "content").alias("content"),
+        integer_of(line, parsed, "score").try_cast("int").alias("score"),
+        string_of(line, parsed, "nickname").alias("nickname"),
+        F.when(only_strings & ~_written_as_string(line, "images"),
                F.from_json(images_text, T.ArrayType(T.StringType()))).alias("images"),
-        F.when(attrs_text.startswith("{"), F.from_json(attrs_text, ATTRS_SCHEMA)).alias("product_attrs"),
+        F.when(attrs_text.startswith("{") & ~_written_as_string(line, "product_attrs"),
+               F.struct(*[string_of(attrs_text, attrs, f).alias(f) for f in ATTRS_SCHEMA.names])).alias("product_attrs"),
     ]
 
 

@@ -2,62 +2,49 @@
 
 Loads of stored documents and micro-batches of a stream may each hold only
 part of a batch (a day, a second). Each unit of input writes its partial
-counts under its own key; the published result of every batch it touched is
-then recomputed from all partials of that batch and replaces that batch's
-rows. A retried or repeated unit rewrites the same partial partition, so the
-published table never double counts, and a unit never rewrites what it did
-not touch.
+counts into a folder of its own; the result of every batch it touched is then
+recomputed from all partials of those batches. A retried or repeated unit
+replaces its own folder, so nothing is counted twice, and no unit rewrites
+what another one wrote.
+
+Every folder is written even if it has no rows, so its table can always be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-BUCKET = "_bucket"
 UNIT = "_unit"
 
 
-def _overwrite(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(path))
-
-
-def touched_values(df: DataFrame, col: str, limit: int = 1_000_000) -> list:
-    """Distinct values of a batch column in one unit of input (a bounded, small set)."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"one unit of input touches more than {limit} batches")
-    return [r[0] for r in rows]
-
-
-def in_values(col: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
+def unit_path(path: str, unit: str) -> str:
+    return f"{path}/{UNIT}={unit}"
 
 
-def write_partials(partials: DataFrame, path: str, bucket: Column, unit_key: str) -> None:
-    """Store one unit's partial rows under ``(bucket, unit)``, replacing a previous copy."""
-    # A letter prefix keeps the unit key a string when partition types are inferred.
-    out = partials.withColumn(BUCKET, bucket).withColumn(UNIT, F.lit(f"u{unit_key}"))
-    _overwrite(out.repartition(BUCKET), path, [BUCKET, UNIT])
+def write_unit(df: DataFrame, path: str, unit: str) -> None:
+    """Store one unit's rows, in place of those of an earlier attempt at the same unit."""
+    df.write.mode("overwrite").parquet(unit_path(path, unit))
 
 
-def republish(spark: SparkSession, partials_path: str, result_path: str, buckets: list,
-              finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Recompute the result rows of ``buckets`` from all stored partials and replace them.
+def with_other_units(part: DataFrame, path: str, unit: str, batch: str = "batch_id") -> DataFrame:
+    """One unit's partial rows, and those that all other units stored for the same batches.
 
-    ``finish`` turns the partial rows of those buckets (all units) into result
-    rows; it must keep the ``_bucket`` column, which partitions the result.
+    The range of the unit's batches prunes the stored files by their
+    statistics; a semi-join then picks the exact batches.
     """
-    partials = spark.read.parquet(partials_path).where(in_values(BUCKET, buckets))
-    result = finish(partials)
-    _overwrite(result.repartition(BUCKET), result_path, [BUCKET])
-    return result
+    low, high = part.agg(F.min(batch), F.max(batch)).first()
+    schema = StructType([*part.schema.fields, StructField(UNIT, StringType())])
+    stored = part.sparkSession.read.schema(schema).parquet(path).where(F.col(UNIT) != unit)
+    near = stored.where(F.col(batch).isNull() | F.col(batch).between(F.lit(low), F.lit(high)))
+    touched = part.select(F.col(batch).alias("_touched")).distinct()
+    others = near.join(touched, F.col(batch).eqNullSafe(F.col("_touched")), "left_semi")
+    return part.unionByName(others.drop(UNIT))
+
+
+def latest(rows: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Of results published once per unit, the rows of each batch's newest unit."""
+    newest = rows.groupBy(F.col(batch).alias("_of")).agg(F.max(UNIT).alias("_newest"))
+    same = F.col(batch).eqNullSafe(F.col("_of")) & (F.col(UNIT) == F.col("_newest"))
+    return rows.join(newest, same, "left_semi").drop(UNIT)

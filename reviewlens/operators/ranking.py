@@ -93,39 +93,51 @@ def newest_first_from_counts(counts: DataFrame, batch: str, ts: str, cnt: str, r
     return ranked.withColumn(rnk, F.col(rnk).cast("long"))
 
 
+# Row numbers leave so many bits to the position within a partition.
+_ROW_BITS = 33
+
+
 def _fixed_range_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order``, tag partitions, and pin them with a checkpoint.
+    """Range-partition and sort ``df`` by ``order``, number partitions and rows, and pin them with a checkpoint.
 
-    The checkpoint (reliable, in the session's checkpoint folder) fixes which
-    rows sit in which partition, so that per-partition summaries computed in
-    one job stay valid in the next, even if an executor is lost in between.
+    ``_row`` grows by one from row to row of a partition. The checkpoint
+    (reliable, in the session's checkpoint folder) fixes which rows sit in which
+    partition, so that per-partition summaries computed in one job stay valid in
+    the next, even if an executor is lost in between.
     """
     from reviewlens.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_pid", F.shiftright("_row", _ROW_BITS)))
     return tagged.checkpoint(eager=True)
 
 
+def rank_spread(df: DataFrame, batch: str, order: Sequence[Column], rnk: str = "rnk") -> DataFrame:
+    """Number each batch's rows from 1 in ``order``, however many rows a batch has.
+
+    Rows are sorted over range partitions. A batch's part of a partition is numbered
+    on from its parts in earlier partitions. Meant for batches such as days: one
+    small row for each part goes to every task.
+    """
+    fixed = _fixed_range_partitions(df, [F.col(batch).asc_nulls_last(), *order])
+    parts = fixed.groupBy(F.col("_pid").alias("_p"), F.col(batch).alias("_b")).agg(
+        F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_b").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_p", "_b", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_start") + 1).alias("_offset"))
+    # No more rows than partitions and batches together.
+    joined = fixed.join(F.broadcast(offsets), (F.col("_pid") == F.col("_p")) & F.col(batch).eqNullSafe(F.col("_b")))
+    return joined.withColumn(rnk, (F.col("_row") + F.col("_offset")).cast("long")).select(*df.columns, rnk)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rnk: str = "rnk") -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them through one task.
 
     Per-partition row counts (one small row per partition) give each range
     partition its offset, and each partition numbers its own rows from it.
     """
-    fixed = _fixed_range_partitions(df, order)
-    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    # One row per partition: a bounded side for a broadcast join.
-    with_offset = fixed.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    window = Window.partitionBy("_pid").orderBy(*order)
-    return (with_offset
-            .withColumn(rnk, (F.col("_offset") + F.row_number().over(window)).cast("long"))
-            .drop("_pid", "_offset"))
+    return rank_spread(df.withColumn("_all", F.lit(0)), "_all", order, rnk).drop("_all")
 
 
 def global_running_max(df: DataFrame, order_col: str, value: str, out: str) -> DataFrame:
@@ -144,4 +156,4 @@ def global_running_max(df: DataFrame, order_col: str, value: str, out: str) -> D
     local = F.max(value).over(earlier)
     return (with_carry
             .withColumn(out, F.greatest(local, F.col("_carry")))
-            .drop("_pid", "_carry"))
+            .drop("_pid", "_row", "_carry"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.batching import arrival_second, day_batch
 from reviewlens.functions.brands import brand_of
-from reviewlens.operators.sketches import misra_gries
 from reviewlens.plans.feed import decode_feed, good_records
 from reviewlens.sources.collection import comment_docs
 from reviewlens.sources.feed import comment_feed
@@ -36,20 +35,20 @@ def approx_distinct_titles_per_brand(spark: SparkSession, tables_dir: str) -> Da
         F.approx_count_distinct("reference_name", DISTINCT_RSD).cast("long").alias("est_titles"))
 
 
-# Counters per Misra-Gries summary: estimates are short by at most N/2001,
-# under 0.05% of the good lines.
-HEAVY_COUNTERS = 2000
+# Titles tracked while counting: estimates are off by less than 0.05% of the lines.
+HEAVY_TRACKED = 20_000
 # Report titles whose estimate reaches this share of good lines: every title
-# on 1% of lines qualifies, none on under 0.5% can.
+# on 1% of lines qualifies, none on under 0.5% can. At most 133 titles reach it.
 HEAVY_SHARE = 0.0075
+HEAVY_MOST = 200
 
 
 def approx_heavy_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles on at least about 1% of good feed lines, with estimated counts."""
-    recs = good_records(comment_feed(spark, tables_dir))
-    summary, n = misra_gries(recs.select("reference_name"), "reference_name", HEAVY_COUNTERS)
-    heavy = summary.where(F.col("est") >= F.lit(HEAVY_SHARE * n))
-    return heavy.select("reference_name", F.col("est").alias("est_cnt"))
+    found = good_records(comment_feed(spark, tables_dir)).agg(
+        F.expr(f"approx_top_k(reference_name, {HEAVY_MOST}, {HEAVY_TRACKED})").alias("top"), F.count(F.lit(1)).alias("n"))
+    heavy = found.select("n", F.explode("top").alias("t")).where(F.col("t.item").isNotNull() & (F.col("t.count") >= HEAVY_SHARE * F.col("n")))
+    return heavy.select(F.col("t.item").alias("reference_name"), F.col("t.count").alias("est_cnt"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)

@@ -9,17 +9,18 @@ collection. Documents stored twice count twice unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.batching import day_batch
+from reviewlens.functions.batching import DAY_SECONDS, day_batch
 from reviewlens.functions.brands import brand_of, brand_of_titles, matching_labels
 from reviewlens.functions.decode import comment_id_key
 from reviewlens.functions.text import row_text, title_key
-from reviewlens.operators.ranking import (count_by, first_keys, global_rank, newest_first, rank_order,
+from reviewlens.operators.partials import with_other_units, write_unit
+from reviewlens.operators.ranking import (count_by, first_keys, global_rank, newest_first, rank_order, rank_spread,
                                           rank_within, ranking, top_n)
 from reviewlens.operators.snapshot import snapshot_frames
-from reviewlens.session import new_work_dir
+from reviewlens.session import checkpoint_root, new_work_dir
 from reviewlens.sources.collection import COMMENT_DOCS_SCHEMA, brand_aliases, comment_docs
 
 DAILY_RANKING_DDL = "batch_id BIGINT, brand STRING, cnt BIGINT, rnk BIGINT"
@@ -51,13 +52,18 @@ def collection_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 _RAW_BREAKS = (("\u0085", "\\u0085"), ("\u2028", "\\u2028"), ("\u2029", "\\u2029"))
 
 
-def export_lines_of(docs: DataFrame) -> DataFrame:
-    """``(_id, value)``: each document as one JSON object, nulls written out."""
+def document_line() -> Column:
+    """A document as one JSON object on one line, nulls written out."""
     value = F.to_json(F.struct(*[F.col(f.name) for f in COMMENT_DOCS_SCHEMA.fields]),
                       {"ignoreNullFields": "false"})
     for raw, escaped in _RAW_BREAKS:
         value = F.replace(value, F.lit(raw), F.lit(escaped))
-    return docs.select("_id", value.alias("value"))
+    return value
+
+
+def export_lines_of(docs: DataFrame) -> DataFrame:
+    """``(_id, value)``: each document as one JSON object, nulls written out."""
+    return docs.select("_id", document_line().alias("value"))
 
 
 def export_jsonl(docs: DataFrame, out_dir: str) -> None:
@@ -73,6 +79,25 @@ def collection_export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select(F.get_json_object("value", "$._id").alias("_id"), "value")
 
 
+def write_replay(docs: DataFrame, out_dir: str) -> DataFrame:
+    """Write all documents in comment-time order as JSON lines, and return the position of each.
+
+    Files are named in that order, and none holds more than a task's share. Null
+    times come last; equal times go by ``_id``.
+    """
+    order = [F.col("time_stamp").asc_nulls_last(), F.col("_id")]
+    placed = global_rank(docs.select("_id", "time_stamp", document_line().alias("value")), order, "pos")
+    placed = placed.checkpoint()
+    placed.select("value").write.text(out_dir)
+    return placed.select("pos", "_id", "time_stamp")
+
+
+def collection_sorted_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole collection in comment-time order, written as the lines a feeder replays."""
+    checkpoint_root(spark)
+    return write_replay(comment_docs(spark, tables_dir), f"{new_work_dir(spark, 'collection_sorted_replay')}/lines")
+
+
 # ---------------------------------------------------------------- classification
 
 def brand_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +149,8 @@ def daily_brand_ranking_of(docs: DataFrame) -> DataFrame:
 
 def daily_product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles ranked by documents within each UTC day."""
-    return daily_product_ranking_of(comment_docs(spark, tables_dir))
+    counts = count_by(with_day(comment_docs(spark, tables_dir)), ["batch_id", "reference_name"])
+    return rank_spread(counts, "batch_id", rank_order("reference_name"))
 
 
 def publish_daily_ranking(ranked: DataFrame, path: str) -> None:
@@ -157,7 +183,7 @@ def daily_brand_ranking_custom_dictionary(spark: SparkSession, tables_dir: str)
 
 def daily_product_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most commented titles of each day."""
-    return top_n(daily_product_ranking(spark, tables_dir), 3)
+    return top_n(daily_product_ranking_of(comment_docs(spark, tables_dir)), 3)
 
 
 def daily_brand_top9(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,12 +235,10 @@ def daily_brand_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_brand_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's daily rank against its rank on the previous calendar day."""
     ranked = daily_brand_ranking_of(comment_docs(spark, tables_dir)).where(F.col("batch_id").isNotNull())
-    prev = ranked.select((F.col("batch_id") + 86400).alias("p_batch"), F.col("brand").alias("p_brand"),
-                         F.col("rnk").alias("prev_rnk"))
-    joined = ranked.join(prev, (ranked["batch_id"] == prev["p_batch"]) & ranked["brand"].eqNullSafe(prev["p_brand"]),
-                         "left")
-    return joined.select("batch_id", "brand", "rnk", "prev_rnk",
-                         (F.col("prev_rnk") - F.col("rnk")).alias("change"))
+    earlier = Window.partitionBy("brand").orderBy("batch_id")
+    last_day, last_rank = F.lag("batch_id").over(earlier), F.lag("rnk").over(earlier)
+    return (ranked.withColumn("prev_rnk", F.when(last_day == F.col("batch_id") - DAY_SECONDS, last_rank))
+            .select("batch_id", "brand", "rnk", "prev_rnk", (F.col("prev_rnk") - F.col("rnk")).alias("change")))
 
 
 def daily_brand_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +274,7 @@ def normalized_product_ranking(spark: SparkSession, tables_dir: str) -> DataFram
     per_title = count_by(docs, ["batch_id", "reference_name"], "_n")
     keyed = per_title.withColumn("title_key", title_key("reference_name"))
     counts = keyed.groupBy("batch_id", "title_key").agg(F.sum("_n").cast("long").alias("cnt"))
-    return rank_within(counts, "batch_id", "title_key").select("batch_id", "title_key", "cnt", "rnk")
+    return rank_spread(counts, "batch_id", rank_order("title_key"))
 
 
 def title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,11 +319,6 @@ def top_products_per_brand(spark: SparkSession, tables_dir: str, n: int = 3) ->
 
 # ---------------------------------------------------------------- incremental daily ranking
 
-# Partial counts of loaded documents are bucketed by 30-day spans of
-# comment time: a load's counts land in a few folders, not one per day.
-PARTIAL_SPAN = 30 * 86400
-
-
 def upsert_daily_brand_ranking(spark: SparkSession, load: DataFrame, state_dir: str) -> None:
     """Fold one load of documents into the daily brand ranking under ``state_dir``.
 
@@ -309,20 +328,14 @@ def upsert_daily_brand_ranking(spark: SparkSession, load: DataFrame, state_dir:
     stored counts and replace those days in ``state_dir/ranking``, a table
     partitioned by ``batch_id``.
     """
-    from reviewlens.functions.batching import window_start
-    from reviewlens.operators.partials import BUCKET, in_values, touched_values, write_partials
-
+    first = load.agg(F.min("_id")).first()[0]
+    if first is None:
+        return
+    unit, partials = f"u{first}", f"{state_dir}/partials"
     partial = count_by(with_brand(with_day(load)), ["batch_id", "brand"]).persist()
     try:
-        key_row = load.agg(F.min("_id")).first()
-        if key_row is None or key_row[0] is None:
-            return
-        days = touched_values(partial, "batch_id")
-        span = window_start(F.col("batch_id"), PARTIAL_SPAN)
-        write_partials(partial, f"{state_dir}/partials", span, key_row[0])
-        spans = sorted({None if d is None else d - d % PARTIAL_SPAN for d in days}, key=lambda v: (v is None, v))
-        parts = (spark.read.parquet(f"{state_dir}/partials")
-                 .where(in_values(BUCKET, spans)).where(in_values("batch_id", days)))
+        write_unit(partial, partials, unit)
+        parts = with_other_units(partial, partials, unit)
         totals = parts.groupBy("batch_id", "brand").agg(F.sum("cnt").cast("long").alias("cnt"))
         publish_daily_ranking(rank_within(totals, "batch_id", "brand"), f"{state_dir}/ranking")
     finally:

@@ -163,7 +163,23 @@ SELECT batch_id, brand, cnt, {rank_sql('batch_id', 'brand')} AS rnk FROM counts"
 
 COLLECTION_SCAN_SQL = "SELECT * FROM comment_docs"
 
+COLLECTION_SORTED_REPLAY_SQL = """SELECT CAST(row_number() OVER (ORDER BY time_stamp ASC NULLS LAST, _id) AS BIGINT) AS pos,
+  _id, time_stamp FROM comment_docs"""
+
+DAILY_TRENDING_PRODUCTS_SQL = f"""WITH c AS (
+  SELECT {DAY} AS batch_id, reference_name, count(*) AS cnt
+  FROM comment_docs WHERE reference_name IS NOT NULL AND time_stamp IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT c.batch_id, c.reference_name, c.cnt, CAST(coalesce(sum(p.cnt), 0) AS BIGINT) AS prev_week
+  FROM c LEFT JOIN c p ON p.reference_name = c.reference_name AND p.batch_id BETWEEN c.batch_id - 604800 AND c.batch_id - 86400
+  GROUP BY ALL)
+SELECT *, 7 * cnt - prev_week AS rise,
+  CAST(row_number() OVER (PARTITION BY batch_id ORDER BY 7 * cnt - prev_week DESC, reference_name) AS BIGINT) AS rnk
+FROM r"""
+
 REFERENCE_SQL = {
+    "collection_sorted_replay": COLLECTION_SORTED_REPLAY_SQL,
+    "daily_trending_products": DAILY_TRENDING_PRODUCTS_SQL,
     "collection_scan": COLLECTION_SCAN_SQL,
     "brand_classify": BRAND_CLASSIFY_SQL,
     "brand_classify_custom_dictionary": BRAND_CLASSIFY_CUSTOM_DICTIONARY_SQL,

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reviewlens.functions.batching import arrival_second
+from reviewlens.functions.batching import arrival_second, epoch_seconds
 from reviewlens.functions.decode import (DOCUMENT_FIELDS, comment_id_key, decoded_document, is_bad, is_blank,
-                                         parse_line, record_fields)
+                                         parse_line, record_fields, whole_number)
 from reviewlens.operators.ranking import global_running_max
 from reviewlens.session import new_work_dir
+from reviewlens.sources.collection import feed_collection
 from reviewlens.sources.feed import comment_feed
 
 META = ("recv_seq", "received_at", "feed_file")
@@ -151,9 +152,9 @@ def conflicting_comment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("n_titles") >= 2)
 
 
-def late_lines_of(feed: DataFrame) -> DataFrame:
-    """Good lines whose comment time is below the largest among lines received before them."""
-    recs = good_records(feed).where(F.col("time_stamp").isNotNull())
+def late_lines_of(recs: DataFrame) -> DataFrame:
+    """Records whose comment time is below the largest among lines received before them."""
+    recs = recs.where(F.col("time_stamp").isNotNull())
     scanned = global_running_max(recs.select("recv_seq", "batch_id", "time_stamp"), "recv_seq", "time_stamp",
                                  "prior_max")
     late = scanned.where(F.col("time_stamp") < F.col("prior_max"))
@@ -163,12 +164,13 @@ def late_lines_of(feed: DataFrame) -> DataFrame:
 
 def out_of_order_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late lines: comment time below the largest time among lines received before them."""
-    return late_lines_of(comment_feed(spark, tables_dir)).select("recv_seq", "time_stamp", "prior_max", "lag")
+    return late_lines_of(good_records(comment_feed(spark, tables_dir))).select("recv_seq", "time_stamp", "prior_max", "lag")
 
 
 def stream_late_lines_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arrival second with late lines: how many arrived and the largest lag, to watch producer delay."""
-    late = late_lines_of(comment_feed(spark, tables_dir))
+    """Per arrival second with late lines: how many arrived and the largest lag in seconds, to watch producer delay."""
+    recs = good_records(comment_feed(spark, tables_dir))
+    late = late_lines_of(recs.withColumn("time_stamp", epoch_seconds("time_stamp")))
     return late.groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_lines"),
                                         F.max("lag").cast("long").alias("max_lag"))
 
@@ -184,3 +186,13 @@ def comment_ids_across_seconds_of(recs: DataFrame) -> DataFrame:
 def stream_comment_ids_across_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment ids seen in two or more arrival seconds, which per-second counts cannot show."""
     return comment_ids_across_seconds_of(good_records(comment_feed(spark, tables_dir)))
+
+
+def feed_collection_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment ids that were received but never stored, or stored but never received."""
+    ids = lambda df, side: df.select(whole_number(F.col("comment_id").cast("string")).alias("comment_id"), F.lit(side).alias("side"))
+    both = ids(good_records(comment_feed(spark, tables_dir)), "feed").unionByName(ids(feed_collection(spark, tables_dir), "collection"))
+    found = both.where(F.col("comment_id").isNotNull()).groupBy("comment_id").agg(
+        F.min("side").alias("first"), F.max("side").alias("last"), F.count(F.lit(1)).alias("n"))
+    missing = F.when(F.col("first") == "feed", F.lit("collection")).otherwise(F.lit("feed"))
+    return found.where(F.col("first") == F.col("last")).select("comment_id", missing.alias("missing_from"), "n")

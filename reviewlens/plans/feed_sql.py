@@ -89,7 +89,11 @@ _LATE = """late AS (
 OUT_OF_ORDER_COMMENTS_SQL = _with(_LATE) + """SELECT recv_seq, time_stamp, prior_max, prior_max - time_stamp AS lag
 FROM late"""
 
-STREAM_LATE_LINES_PER_SECOND_SQL = _with(_LATE) + """SELECT second AS batch_id, count(*) AS late_lines,
+# Times in milliseconds count as such.
+_SECONDS = """timed AS (
+  SELECT * REPLACE (CASE WHEN time_stamp >= 100000000000 THEN time_stamp // 1000 ELSE time_stamp END AS time_stamp) FROM recs)"""
+
+STREAM_LATE_LINES_PER_SECOND_SQL = _with(_SECONDS, _LATE.replace("FROM recs", "FROM timed")) + """SELECT second AS batch_id, count(*) AS late_lines,
   max(prior_max - time_stamp) AS max_lag
 FROM late GROUP BY second"""
 
@@ -222,7 +226,20 @@ custom AS (
 
 STREAM_BRAND_RANKING_CUSTOM_DICTIONARY_SQL = _with(_CUSTOM_ALIASES) + _ranking("custom", "second", "brand")
 
+FEED_COLLECTION_RECONCILIATION_SQL = _with(r"""ids AS (
+  SELECT TRY_CAST(regexp_replace(comment_id, '\..*$', '') AS BIGINT) AS comment_id, 'collection' AS missing_from
+  FROM recs WHERE regexp_full_match(comment_id, '-?[0-9]+(\.0*)?')
+  UNION ALL SELECT comment_id, 'feed' FROM feed_collection)""") + """SELECT comment_id, min(missing_from) AS missing_from, count(*) AS n
+FROM ids WHERE comment_id IS NOT NULL GROUP BY comment_id HAVING count(DISTINCT missing_from) = 1"""
+
+LIVE_BRAND_MESSAGES_SQL = _with(f"r AS ({_ranking('recs', 'second', 'brand')})", """m AS (
+  SELECT batch_id, rnk, '(' || coalesce(brand, 'null') || ',' || CAST(cnt AS VARCHAR) || ')' || chr(13) || chr(10) AS message FROM r
+  UNION ALL SELECT DISTINCT second, NULL, chr(13) || chr(10) FROM lines)""") + """SELECT
+  CAST(row_number() OVER (ORDER BY batch_id, rnk NULLS LAST) AS BIGINT) AS message_no, batch_id, message FROM m"""
+
 REFERENCE_SQL = {
+    "feed_collection_reconciliation": FEED_COLLECTION_RECONCILIATION_SQL,
+    "live_brand_messages": LIVE_BRAND_MESSAGES_SQL,
     "feed_decode": FEED_DECODE_SQL,
     "feed_decode_full": FEED_DECODE_FULL_SQL,
     "stream_brand_ranking_custom_dictionary": STREAM_BRAND_RANKING_CUSTOM_DICTIONARY_SQL,

@@ -8,7 +8,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.brands import brand_of
+from reviewlens.functions.brands import FALLBACK_LABEL, brand_of, labels_in, substrings
+from reviewlens.functions.text import WHITE_SPACE
 from reviewlens.session import new_work_dir
 from reviewlens.sources.collection import comment_docs, title_labels
 
@@ -47,6 +48,38 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("reference_name", "n_rows", "labels", F.col("_top.b").alias("top_label")))
 
 
+def alias_suggestions_of(labels: DataFrame) -> DataFrame:
+    """Words that would correct wrong brands as further aliases, with the cases each would correct and break.
+
+    An alias has no white space, so a title contains it if one of its words does.
+    What it changes depends only on a case's brand now and its true brand; cases are
+    counted by those before they meet the candidates.
+    """
+    place = F.create_map(*[x for k, name in enumerate(labels_in()) for x in (F.lit(name), F.lit(k))])
+    cases = labels.groupBy("reference_name", "brand").agg(F.count(F.lit(1)).alias("n")).select(
+        F.array_distinct(F.split(F.lower("reference_name"), f"{WHITE_SPACE}+")).alias("words"),
+        F.col("brand").alias("actual"), brand_of("reference_name").alias("now"), "n")
+    listed = [name for name in labels_in() if name != FALLBACK_LABEL]
+    words = (cases.where((F.col("actual") != F.col("now")) & F.col("actual").isin(listed))
+             .select(F.explode("words").alias("alias"), F.col("actual").alias("brand")).where("alias != ''").distinct())
+    # No more numbers than the longest word has characters.
+    lengths = sorted(r[0] for r in words.select(F.length("alias")).distinct().collect())
+    parts = F.array_distinct(F.flatten(F.transform("words", lambda w: substrings(w, lengths))))
+    held = (cases.select(F.explode(parts).alias("alias"), "actual", "now", "n")
+            .groupBy("alias", "actual", "now").agg(F.sum("n").alias("n")))
+    # The alias only wins where its brand comes before the one found now.
+    changed = held.join(words, "alias").where(F.element_at(place, F.col("brand")) < F.element_at(place, F.col("now")))
+    total = lambda when: F.sum(F.when(when, F.col("n")).otherwise(0)).cast("long")
+    return (changed.groupBy("alias", "brand").agg(
+        total(F.col("actual") == F.col("brand")).alias("fixed_cases"),
+        total(F.col("actual") == F.col("now")).alias("broken_cases")).where("fixed_cases > 0"))
+
+
+def alias_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that would correct wrong brands if added to the built-in dictionary, and what each would break."""
+    return alias_suggestions_of(title_labels(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- learned classifier
 
 # Hashed feature space shared by all token kinds; the model keeps one weight
@@ -126,9 +159,10 @@ def brand_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_brand_model(labels, model_dir)
     titles = (comment_docs(spark, tables_dir).select("reference_name")
               .where(F.col("reference_name").isNotNull()).distinct())
-    predicted = predict_brands(PipelineModel.load(model_dir), titles)
-    report = agreement_report(predicted, labels).first()
+    saved = PipelineModel.load(model_dir)
+    labelled = titles.join(labels.select("reference_name").distinct(), "reference_name", "left_semi")
+    report = agreement_report(predict_brands(saved, labelled), labels).first()
     print(f"brand model saved to {model_dir}; agreement on labelled titles: "
           f"model {report['model_agreement']}, dictionary {report['dictionary_agreement']} "
           f"over {report['titles']} titles")
-    return predicted
+    return predict_brands(saved, titles)

@@ -23,7 +23,24 @@ SELECT reference_name, CAST(sum(n) AS BIGINT) AS n_rows, list_sort(list(brand))
   arg_min(brand, (-n, brand)) AS top_label
 FROM per GROUP BY reference_name HAVING count(*) >= 2"""
 
+# Every candidate is tried on every case.
+ALIAS_SUGGESTIONS_SQL = f"""WITH t AS (
+  SELECT lower(reference_name) AS low, brand AS actual, {BRAND_CASE} AS now,
+    ['联想', '戴尔', '华硕', '惠普', '小米', '宏碁', '苹果', '华为', '三星', '神舟', '其他'] AS places
+  FROM title_labels),
+candidates AS (
+  SELECT DISTINCT unnest(regexp_split_to_array(low, '[\\s\\x{{3000}}]+')) AS alias, actual AS brand
+  FROM t WHERE actual <> now AND actual <> '其他'),
+tried AS (
+  SELECT alias, brand, actual, now,
+    CASE WHEN contains(low, alias) AND list_position(places, brand) < list_position(places, now) THEN brand ELSE now END AS "then"
+  FROM candidates, t WHERE alias <> '')
+SELECT alias, brand, count(*) FILTER (actual <> now AND actual = "then") AS fixed_cases,
+  count(*) FILTER (actual = now AND actual <> "then") AS broken_cases
+FROM tried GROUP BY ALL HAVING count(*) FILTER (actual <> now AND actual = "then") > 0"""
+
 REFERENCE_SQL = {
+    "alias_suggestions": ALIAS_SUGGESTIONS_SQL,
     "dictionary_accuracy": DICTIONARY_ACCURACY_SQL,
     "label_conflicts": LABEL_CONFLICTS_SQL,
 }

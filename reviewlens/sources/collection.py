@@ -34,6 +34,12 @@ TITLE_LABELS_SCHEMA = T.StructType([
     T.StructField("labeled_at", T.TimestampType()),
 ])
 
+FEED_COLLECTION_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("comment_id", T.LongType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 BRAND_ALIASES_SCHEMA = T.StructType([
     T.StructField("label_rank", T.IntegerType()),
     T.StructField("label", T.StringType()),
@@ -67,3 +73,8 @@ def title_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(BRAND_ALIASES_SCHEMA).parquet(table_path(tables_dir, "brand_aliases"))
+
+
+def feed_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the store wrote for the comments of the feed."""
+    return spark.read.schema(FEED_COLLECTION_SCHEMA).parquet(table_path(tables_dir, "feed_collection"))

@@ -2,7 +2,8 @@
 
 Unlike the arrival-time jobs, this one groups good lines by the UTC day of
 their comment time with Spark's stateful streaming aggregation. The
-watermark trails the largest comment time seen by ``delay``; a line whose
+watermark trails the largest comment time seen by ``delay`` (times in milliseconds are
+read as such, or one of them would end all days); a line whose
 day window already closed behind the watermark is dropped as too late.
 Spark keeps the running count of each (day, brand) in its state store and,
 in update mode, emits the changed counts after every micro-batch; each
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.batching import epoch_seconds
 from reviewlens.functions.brands import brand_of
 from reviewlens.plans.feed import decode_feed
 from reviewlens.session import new_work_dir
@@ -25,7 +27,7 @@ DAY = "1 day"
 def event_time_counts(source: DataFrame, delay: str = "1 day") -> DataFrame:
     """Streaming (window start, brand, cnt) of good lines by comment day, watermarked."""
     good = decode_feed(source).where(~F.col("bad") & F.col("time_stamp").isNotNull())
-    timed = good.select(F.timestamp_seconds("time_stamp").alias("event_time"),
+    timed = good.select(F.timestamp_seconds(epoch_seconds("time_stamp")).alias("event_time"),
                         brand_of("reference_name").alias("brand"))
     return (timed.withWatermark("event_time", delay)
             .groupBy(F.window("event_time", DAY), "brand")

@@ -12,36 +12,33 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.batching import arrival_second, window_start
-from reviewlens.functions.brands import (DEFAULT_DICTIONARY, FALLBACK_LABEL, brand_of,
-                                         dictionary_from_table, labels_in)
+from reviewlens.functions.brands import (DEFAULT_DICTIONARY, FALLBACK_LABEL, brand_of, brand_of_titles, labels_in,
+                                         load_dictionary)
 from reviewlens.functions.decode import comment_id_key
-from reviewlens.functions.text import row_text
-from reviewlens.operators.partials import BUCKET, UNIT, in_values
+from reviewlens.functions.text import CRLF, row_text
 from reviewlens.operators.ranking import count_by, first_keys, newest_first_from_counts, rank_within, top_n
 from reviewlens.operators.snapshot import snapshot_frames
 from reviewlens.session import new_work_dir
 from reviewlens.sources.collection import brand_aliases
 from reviewlens.sources.feed import feed_path, read_feed_stream
-from reviewlens.streaming.jobs import BUCKET_SECONDS, FeedStream, MaintainedTable
+from reviewlens.streaming.jobs import FeedStream, MaintainedTable
 
 Console = Callable[[str], None]
+Hook = Callable[[FeedStream, int], None]
 
+# Landed files that one micro-batch takes at most; a backlog becomes several micro-batches.
+FILES_PER_TRIGGER = 1000
 
-def _print(text: str) -> None:
-    sys.stdout.write(text + "\n")
+HOUR = 3600
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _print(text: str) -> None:
+    sys.stdout.write(text + "\n")
 
 
 # ---------------------------------------------------------------- maintained tables
@@ -51,36 +48,37 @@ def _good(decoded: DataFrame, width: int) -> DataFrame:
 
 
 def _sum_counts(parts: DataFrame, keys: list[str]) -> DataFrame:
-    return parts.groupBy(BUCKET, *keys).agg(F.sum("cnt").cast("long").alias("cnt"))
+    return parts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
 def _ranked(parts: DataFrame, key: str) -> DataFrame:
     return rank_within(_sum_counts(parts, ["batch_id", key]), "batch_id", key)
 
 
-def ranking_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1,
-                  snapshot: bool = False) -> MaintainedTable:
-    """Counts of good lines per (arrival batch, key), published as a ranking.
-
-    Partial rows also count bad lines (under ``good = false``) so that a
-    snapshot frame exists for every batch that received any line.
-    """
+def keyed_counts(key: str, key_of: Callable[[DataFrame], Column], width: int = 1) -> Callable[[DataFrame], DataFrame]:
+    """Lines per (arrival batch, key). Bad lines count under ``good = false``, so every batch with any line has a row."""
     def partial(decoded: DataFrame) -> DataFrame:
         rows = decoded.select(arrival_second("received_at", width).alias("batch_id"),
                               F.when(~F.col("bad"), key_of(decoded)).alias(key),
                               (~F.col("bad")).alias("good"))
         return count_by(rows, ["batch_id", key, "good"])
+    return partial
+
 
+def ranking_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1,
+                  snapshot: bool = False, keep: int | None = None) -> MaintainedTable:
+    """Counts of good lines per (arrival batch, key), published as a ranking (its first ``keep`` rows, if given)."""
     def ranking(parts: DataFrame) -> DataFrame:
-        return _ranked(parts.where(F.col("good")), key)
+        ranked = _ranked(parts.where(F.col("good")), key)
+        return ranked if keep is None else top_n(ranked, keep)
 
     def frames(parts: DataFrame, published) -> DataFrame:
-        # The ranking of these hours was just published: frame it instead of ranking again.
+        # The ranking of these batches was just published: frame it instead of ranking again.
         ranked = published("ranking").select("batch_id", key, "cnt", "rnk")
-        framed = snapshot_frames(ranked, "batch_id", key, batches=parts.select("batch_id"))
-        return framed.withColumn(BUCKET, window_start(F.col("batch_id"), BUCKET_SECONDS))
+        return snapshot_frames(ranked, "batch_id", key, batches=parts.select("batch_id"))
 
-    return MaintainedTable(name, partial, {"ranking": ranking}, derived={"snapshot": frames} if snapshot else {})
+    return MaintainedTable(name, keyed_counts(key, key_of, width), {"ranking": ranking},
+                           derived={"snapshot": frames} if snapshot else {})
 
 
 def counts_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1) -> MaintainedTable:
@@ -106,24 +104,11 @@ def id_key(df: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- side outputs
 
-def _this_batch(stream: FeedStream, spark: SparkSession, table: str, result: str, epoch_id: int,
-                buckets: list) -> DataFrame:
-    """Result rows of the arrival batches this micro-batch touched (a semi-join, nothing collected)."""
-    rows = spark.read.parquet(stream.path(table, result)).where(in_values(BUCKET, buckets))
-    mine = (spark.read.parquet(stream.path(table, "partials"))
-            .where(in_values(BUCKET, buckets) & (F.col(UNIT) == F.lit(f"u{epoch_id:012d}")))
-            .select("batch_id").distinct())
-    return rows.join(mine, "batch_id", "left_semi")
-
-
 def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
-                 console: Console = _print):
+                 console: Console = _print) -> Hook:
     """After each micro-batch, print the first ``n`` rows of each batch it touched under a header."""
-    def hook(stream: FeedStream, spark: SparkSession, epoch_id: int, touched: dict[str, list]) -> None:
-        buckets = touched.get(table) or []
-        if not buckets:
-            return
-        rows = _this_batch(stream, spark, table, result, epoch_id, buckets)
+    def hook(stream: FeedStream, epoch_id: int) -> None:
+        rows = stream.published(table, result, epoch_id)
         if order != "rnk":
             rows = first_keys(rows, "batch_id", key, n, "rnk")
         head = rows.where(F.col("rnk") <= n).orderBy("batch_id", "rnk").select(
@@ -137,13 +122,10 @@ def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
     return hook
 
 
-def deliver_frames(table: str, viewer: Callable[[int, str], None]):
+def deliver_frames(table: str, viewer: Callable[[int, str], None]) -> Hook:
     """After each micro-batch, send the frames of the batches it touched to ``viewer``, in batch order."""
-    def hook(stream: FeedStream, spark: SparkSession, epoch_id: int, touched: dict[str, list]) -> None:
-        buckets = touched.get(table) or []
-        if not buckets:
-            return
-        frames = _this_batch(stream, spark, table, "snapshot", epoch_id, buckets).orderBy("batch_id")
+    def hook(stream: FeedStream, epoch_id: int) -> None:
+        frames = stream.published(table, "snapshot", epoch_id).orderBy("batch_id")
         for r in frames.toLocalIterator(prefetchPartitions=True):
             viewer(r["batch_id"], r["snapshot"])
     return hook
@@ -167,20 +149,25 @@ class FrameLog:
 
 # ---------------------------------------------------------------- running a job
 
-def feed_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return read_feed_stream(spark, feed_path(tables_dir), max_files_per_trigger)
 
 
+def feed_stream(spark: SparkSession, out_dir: str, tables: list[MaintainedTable], hooks: list[Hook] = ()) -> FeedStream:
+    stream = FeedStream(spark, out_dir, tables)
+    stream.after_batch = [lambda epoch_id, hook=hook: hook(stream, epoch_id) for hook in hooks]
+    return stream
+
+
 def run_job(spark: SparkSession, job: str, source: DataFrame, tables: list[MaintainedTable],
-            hooks: list = (), work_dir: str | None = None, stop_after: int | None = None) -> FeedStream:
+            hooks: list[Hook] = (), work_dir: str | None = None, stop_after: int | None = None) -> FeedStream:
     """Run ``tables`` over ``source`` until all available input is processed.
 
     With ``work_dir`` from an earlier run, the job resumes from its
     checkpoint; ``stop_after`` stops it after that many micro-batches.
     """
     work_dir = work_dir or new_work_dir(spark, job)
-    stream = FeedStream(spark, f"{work_dir}/out", tables)
-    stream.after_batch = [lambda s, e, t, h=h: h(stream, s, e, t) for h in hooks]
+    stream = feed_stream(spark, f"{work_dir}/out", tables, hooks)
     stream.run(source, f"{work_dir}/checkpoint", stop_after=stop_after)
     return stream
 
@@ -241,10 +228,15 @@ def stream_brand_ranking_per_minute(spark: SparkSession, tables_dir: str) -> Dat
 
 def stream_brand_ranking_custom_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second brand ranking with the caller's dictionary table, loaded once at start."""
-    dictionary = dictionary_from_table(brand_aliases(spark, tables_dir))
-    if dictionary is None:
-        raise ValueError("dictionary too large for a streaming expression")
-    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir), dictionary=dictionary, head=None)
+    dictionary = load_dictionary(brand_aliases(spark, tables_dir))
+    per_title = keyed_counts("reference_name", product_key)
+
+    def partial(decoded: DataFrame) -> DataFrame:
+        named = brand_of_titles(per_title(decoded), "reference_name", dictionary)
+        return _sum_counts(named, ["batch_id", "brand", "good"])
+
+    table = MaintainedTable("brands", partial, {"ranking": lambda parts: _ranked(parts.where(F.col("good")), "brand")})
+    stream = run_job(spark, "stream_brand_ranking_custom_dictionary", feed_source(spark, tables_dir), [table])
     return read_ranking(stream, "brands", "brand")
 
 
@@ -263,77 +255,111 @@ def stream_brand_ranking_sliding(spark: SparkSession, tables_dir: str, length: i
     return read_ranking(stream, "sliding", "brand")
 
 
-def _rebuild_running_totals(labels: list[str | None]):
-    """Cumulative per-brand counts at every arrival second, from the earliest touched hour on.
+def running_totals_of(counts: DataFrame, labels: list[str | None]) -> DataFrame:
+    """Per-brand totals up to each second with any line, ranked within the second.
 
-    The totals carried into that hour come from the last published hour
-    before it (cumulative counts never fall, so a brand's largest count in
-    that hour is its total at the hour's end): one partition is read, not
-    the whole history.
+    ``counts`` has lines per (batch_id, brand, good); ``labels`` are all brands that
+    can occur. Seconds are summed up within their hour, on top of the totals of all
+    earlier hours, so no task walks through the whole history.
     """
-    def rebuild(spark: SparkSession, partials_path: str, result_path: str, buckets: list) -> None:
-        start = min(b for b in buckets if b is not None)
-        carry = None
-        published = _read_if_written(spark, result_path)
-        if published is not None:
-            prev = published.where(F.col(BUCKET) < start).agg(F.max(BUCKET)).first()[0]
-            if prev is not None:
-                # One row per label; taken in hand before the table is rewritten.
-                carry = [tuple(r) for r in published.where(F.col(BUCKET) == prev).groupBy("brand")
-                         .agg(F.max("cnt").cast("long").alias("_carry")).collect()]
-        carry = spark.createDataFrame(carry or [], "brand string, _carry long")
-        tail = spark.read.parquet(partials_path).where(F.col(BUCKET) >= start)
-        per_second = (tail.where(F.col("good")).groupBy("batch_id", "brand")
-                      .agg(F.sum("cnt").cast("long").alias("_n")))
-        seconds = tail.select("batch_id").distinct()
-        # Every second with any line, paired with every label the dictionary can give (a fixed list).
-        grid = seconds.withColumn("brand", F.explode(F.array(*[F.lit(x).cast("string") for x in labels])))
-        ps = per_second.withColumnRenamed("batch_id", "_s").withColumnRenamed("brand", "_b")
-        same = (grid["batch_id"] == ps["_s"]) & grid["brand"].eqNullSafe(ps["_b"])
-        # At most one row per label: a fixed, tiny side.
-        carried = F.broadcast(carry.withColumnRenamed("brand", "_cb"))
-        joined = (grid.join(ps, same, "left")
-                  .join(carried, grid["brand"].eqNullSafe(F.col("_cb")), "left")
-                  .select(grid["batch_id"], grid["brand"], F.coalesce("_n", F.lit(0)).alias("_n"),
-                          F.coalesce("_carry", F.lit(0)).alias("_carry")))
-        upto = Window.partitionBy("brand").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        totals = joined.withColumn("cnt", (F.col("_carry") + F.sum("_n").over(upto)).cast("long"))
-        ranked = rank_within(totals.where(F.col("cnt") > 0).select("batch_id", "brand", "cnt"), "batch_id", "brand")
-        out = ranked.withColumn(BUCKET, window_start(F.col("batch_id"), BUCKET_SECONDS))
-        (out.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(result_path))
-    return rebuild
+    hour = window_start(F.col("batch_id"), HOUR)
+    seconds = counts.select("batch_id").distinct()
+    # Every second with any line, paired with every label the dictionary can give (a fixed list).
+    grid = seconds.withColumn("brand", F.explode(F.array(*[F.lit(x).cast("string") for x in labels])))
+    own = counts.where(F.col("good")).select(F.col("batch_id").alias("_s"), F.col("brand").alias("_b"), F.col("cnt").alias("_n"))
+    joined = (grid.join(own, (F.col("batch_id") == F.col("_s")) & F.col("brand").eqNullSafe(F.col("_b")), "left")
+              .select("batch_id", "brand", hour.alias("_hour"), F.coalesce("_n", F.lit(0)).alias("_n")))
+    before = Window.partitionBy("brand").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (joined.groupBy("_hour", "brand").agg(F.sum("_n").alias("_h"))
+               .select(F.col("_hour").alias("_ch"), F.col("brand").alias("_cb"), F.coalesce(F.sum("_h").over(before), F.lit(0)).alias("_carry")))
+    within = Window.partitionBy("brand", "_hour").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (joined.withColumn("_upto", F.sum("_n").over(within))
+              .join(carried, (F.col("_hour") == F.col("_ch")) & F.col("brand").eqNullSafe(F.col("_cb")))
+              .select("batch_id", "brand", (F.col("_carry") + F.col("_upto")).cast("long").alias("cnt")))
+    return rank_within(totals.where(F.col("cnt") > 0), "batch_id", "brand")
+
+
+def running_totals_stream(spark: SparkSession, source: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Keep lines per second and brand; the totals up to every second follow from them."""
+    table = MaintainedTable("totals", keyed_counts("brand", brand_key()),
+                            {"counts": lambda parts: _sum_counts(parts, ["batch_id", "brand", "good"])})
+    stream = run_job(spark, "stream_brand_running_totals", source, [table], work_dir=work_dir)
+    return running_totals_of(stream.result("totals", "counts"), [*labels_in(DEFAULT_DICTIONARY), None])
 
 
 def stream_brand_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live leaderboard: per-brand good lines up to each arrival second with any line."""
-    labels = [*labels_in(DEFAULT_DICTIONARY), None]
-    table = ranking_table("totals", "brand", brand_key(), 1)
-    table.results = {}
-    table.rebuild = {"ranking": _rebuild_running_totals(labels)}
-    stream = run_job(spark, "stream_brand_running_totals", feed_source(spark, tables_dir), [table])
-    return read_ranking(stream, "totals", "brand")
+    return running_totals_stream(spark, feed_source(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- messages to a viewer
+
+def message_table() -> MaintainedTable:
+    """The brand ranking with the messages that each arrival second sends: one for each row, then a bare line end."""
+    table = ranking_table("brands", "brand", brand_key())
+
+    def messages(parts: DataFrame, published) -> DataFrame:
+        ranked = published("ranking")
+        rows = ranked.select("batch_id", F.col("rnk").alias("pos"), F.concat(row_text("brand", "cnt"), F.lit(CRLF)).alias("message"))
+        ends = (parts.select("batch_id").distinct().join(ranked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")), "batch_id", "left")
+                .select("batch_id", (F.coalesce("_n", F.lit(0)) + 1).cast("long").alias("pos"), F.lit(CRLF).alias("message")))
+        return rows.unionByName(ends)
+
+    table.derived = {"messages": messages}
+    return table
+
+
+def message_log(messages: DataFrame) -> DataFrame:
+    """All messages, numbered from 1 in time order and in their order within each second."""
+    sizes = messages.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).withColumn("_hour", window_start(F.col("batch_id"), HOUR))
+    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per hour goes through a single task.
+    hours = sizes.groupBy("_hour").agg(F.sum("_n").alias("_n")).select("_hour", earlier(Window.orderBy("_hour")).alias("_hours"))
+    seconds = (sizes.withColumn("_seconds", earlier(Window.partitionBy("_hour").orderBy("batch_id")))
+               .join(hours, "_hour").select("batch_id", (F.col("_hours") + F.col("_seconds")).alias("_before")))
+    return messages.join(seconds, "batch_id").select((F.col("_before") + F.col("pos")).cast("long").alias("message_no"), "batch_id", "message")
+
+
+def start_brand_messages(spark: SparkSession, source: DataFrame, work_dir: str, every: str = "1 second",
+                         console: Console | None = None) -> tuple[FeedStream, StreamingQuery]:
+    """Rank brands and store messages in a new micro-batch ``every`` so often, until the query is stopped.
+
+    Started again on the same ``work_dir``, it goes on where it stopped.
+    """
+    hooks = [console_head("brands", "ranking", "brand", 9, console=console)] if console else []
+    stream = feed_stream(spark, f"{work_dir}/out", [message_table()], hooks)
+    return stream, stream.start(source, f"{work_dir}/checkpoint", every)
+
+
+def live_brand_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message sent to the viewer, in order, by a stream that runs until the whole feed has arrived."""
+    stream, query = start_brand_messages(spark, feed_source(spark, tables_dir), new_work_dir(spark, "live_brand_messages"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return message_log(stream.result("brands", "messages"))
 
 
 def leader_changes_of(ranked: DataFrame) -> DataFrame:
     """Seconds whose leading brand differs from the previous second with a leader.
 
-    Ordered within hour buckets; the last leader of the previous bucket with
-    data (one row per bucket) seeds each bucket, so no window spans all time.
+    Ordered within hours; the last leader of the previous hour with
+    data (one row per hour) seeds each hour, so no window spans all time.
     """
     leaders = (ranked.where(F.col("rnk") == 1).select("batch_id", F.col("brand").alias("leader"))
-               .withColumn(BUCKET, window_start(F.col("batch_id"), BUCKET_SECONDS)))
-    last = leaders.groupBy(BUCKET).agg(F.max_by("leader", "batch_id").alias("_last"))
-    seeded = last.select(BUCKET, F.lag("_last").over(Window.orderBy(BUCKET)).alias("_seed"),
-                         (F.row_number().over(Window.orderBy(BUCKET)) > 1).alias("_has_seed"))
-    in_bucket = Window.partitionBy(BUCKET).orderBy("batch_id")
-    joined = leaders.join(seeded, BUCKET)
-    prev = F.lag("leader").over(in_bucket)
-    first_in_bucket = F.row_number().over(in_bucket) == 1
+               .withColumn("_hour", window_start(F.col("batch_id"), HOUR)))
+    last = leaders.groupBy("_hour").agg(F.max_by("leader", "batch_id").alias("_last"))
+    seeded = last.select("_hour", F.lag("_last").over(Window.orderBy("_hour")).alias("_seed"),
+                         (F.row_number().over(Window.orderBy("_hour")) > 1).alias("_has_seed"))
+    in_hour = Window.partitionBy("_hour").orderBy("batch_id")
+    joined = leaders.join(seeded, "_hour")
+    prev = F.lag("leader").over(in_hour)
+    first_in_hour = F.row_number().over(in_hour) == 1
     with_prev = joined.select(
         "batch_id", "leader",
-        F.when(first_in_bucket, F.col("_seed")).otherwise(prev).alias("previous_leader"),
-        F.when(first_in_bucket, F.col("_has_seed")).otherwise(F.lit(True)).alias("_has_prev"))
+        F.when(first_in_hour, F.col("_seed")).otherwise(prev).alias("previous_leader"),
+        F.when(first_in_hour, F.col("_has_seed")).otherwise(F.lit(True)).alias("_has_prev"))
     changed = ~F.col("_has_prev") | ~F.col("leader").eqNullSafe(F.col("previous_leader"))
     return with_prev.where(changed).select("batch_id", "leader", "previous_leader")
 
@@ -347,22 +373,25 @@ def stream_brand_leader_changes(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_product_ranking(spark: SparkSession, tables_dir: str, head: int = 3) -> DataFrame:
     """Per arrival second, good lines per exact title, ranked; top 3 printed."""
-    tables = [ranking_table("products", "reference_name", product_key, 1)]
-    hooks = [console_head("products", "ranking", "reference_name", head)]
-    stream = run_job(spark, "stream_product_ranking", feed_source(spark, tables_dir), tables, hooks)
+    return _products(spark, tables_dir, "stream_product_ranking", head=head)
+
+
+def _products(spark: SparkSession, tables_dir: str, job: str, width: int = 1, keep: int | None = None,
+              head: int | None = None) -> DataFrame:
+    tables = [ranking_table("products", "reference_name", product_key, width, keep=keep)]
+    hooks = [console_head("products", "ranking", "reference_name", head)] if head else []
+    stream = run_job(spark, job, feed_source(spark, tables_dir), tables, hooks)
     return read_ranking(stream, "products", "reference_name")
 
 
 def stream_product_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The console head of the product ranking: three titles per arrival second."""
-    return top_n(stream_product_ranking(spark, tables_dir), 3)
+    return _products(spark, tables_dir, "stream_product_top3", keep=3, head=3)
 
 
 def stream_product_ranking_minute_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most commented titles per arrival minute."""
-    tables = [ranking_table("products", "reference_name", product_key, 60)]
-    stream = run_job(spark, "stream_product_ranking_minute_top3", feed_source(spark, tables_dir), tables)
-    return top_n(read_ranking(stream, "products", "reference_name"), 3)
+    return _products(spark, tables_dir, "stream_product_ranking_minute_top3", width=60, keep=3)
 
 
 def stream_comment_id_counts(spark: SparkSession, tables_dir: str, head: int = 10) -> DataFrame:
@@ -386,8 +415,7 @@ def stream_timestamps_newest_first(spark: SparkSession, tables_dir: str) -> Data
 
     def finish(parts: DataFrame) -> DataFrame:
         counts = _sum_counts(parts, ["batch_id", "time_stamp"])
-        ranked = newest_first_from_counts(counts, "batch_id", "time_stamp", "cnt")
-        return ranked.withColumn(BUCKET, window_start(F.col("batch_id"), BUCKET_SECONDS))
+        return newest_first_from_counts(counts, "batch_id", "time_stamp", "cnt")
 
     table = MaintainedTable("times", partial, {"ranking": finish})
     stream = run_job(spark, "stream_timestamps_newest_first", feed_source(spark, tables_dir), [table])
@@ -405,7 +433,7 @@ def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.count(F.when(F.col("bad"), 1)).alias("bad_lines")))
 
     def finish(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(BUCKET, "batch_id").agg(
+        return parts.groupBy("batch_id").agg(
             *[F.sum(c).cast("long").alias(c) for c in ("lines", "good_lines", "bad_lines")])
 
     table = MaintainedTable("sizes", partial, {"sizes": finish})

@@ -3,16 +3,16 @@
 The feed is read as a file stream (replayable, offsets in the checkpoint).
 Each micro-batch is decoded once and cached for its outputs: bad lines go to
 a quarantine table, and each maintained table gets the micro-batch's
-*partial* rows (additive counts per arrival batch), stored under the
-micro-batch id. The result rows of every arrival batch the micro-batch
-touched are then recomputed from all stored partials and replace those
-rows. Counts therefore reset per arrival batch (never carried between
-seconds), an arrival second split across two micro-batches is still counted
-whole, and a micro-batch that is run again after a failure or restart
-rewrites its own partials instead of adding to them.
-
-Results are partitioned by hour of their batch key, so each micro-batch
-rewrites only the hours it touched.
+*partial* rows (additive counts per arrival batch). The result rows of the
+arrival batches that the micro-batch touched are then computed from all
+stored partials of those batches and published under the micro-batch's id;
+readers take the newest rows of each arrival batch. Counts therefore reset per
+arrival batch (never carried between seconds), an arrival second split across
+two micro-batches is still counted whole, and a micro-batch that is run again
+after a failure or restart replaces its own rows instead of adding to them.
+
+A micro-batch computes and writes only its own arrival batches, however much
+the hour around them holds, and its writes are spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,19 +21,20 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.functions.batching import window_start
-from reviewlens.operators.partials import BUCKET, UNIT, in_values, republish, touched_values, write_partials
+from reviewlens.operators.partials import latest, unit_path, with_other_units, write_unit
 from reviewlens.plans.feed import BAD_COLUMNS, decode_feed
 
-BUCKET_SECONDS = 3600
-
 Finish = Callable[[DataFrame], DataFrame]
-Rebuild = Callable[[SparkSession, str, str, list], None]
-AfterBatch = Callable[[SparkSession, int, dict[str, list]], None]
+AfterBatch = Callable[[int], None]
+
+
+def unit_of(epoch_id: int) -> str:
+    """Name of a micro-batch's folders; names sort like the micro-batches."""
+    return f"u{epoch_id:012d}"
 
 
 @dataclass
@@ -42,23 +43,15 @@ class MaintainedTable:
 
     ``partial`` maps a decoded micro-batch (``decode_feed`` columns) to
     partial rows with a ``batch_id`` column; ``results`` maps each result
-    name to a function from the partial rows of the touched hours to result
-    rows (keeping ``_bucket``). ``derived`` results are computed after
-    those, from the partial rows and a reader of an already published
-    result of the same hours. ``rebuild`` replaces the default
-    recompute-touched-hours step when a result depends on earlier hours.
+    name to a function from all partial rows of the touched batches to result
+    rows. ``derived`` results are computed after those, from the partial rows
+    and a reader of what was just published.
     """
 
     name: str
     partial: Callable[[DataFrame], DataFrame]
     results: dict[str, Finish] = field(default_factory=dict)
-    rebuild: dict[str, Rebuild] = field(default_factory=dict)
     derived: dict[str, Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]] = field(default_factory=dict)
-    bucket: Callable[[], Column] | None = None
-
-    def bucket_of(self) -> Column:
-        """Bucket of a partial row: the hour of its batch unless the table says otherwise."""
-        return self.bucket() if self.bucket else window_start(F.col("batch_id"), BUCKET_SECONDS)
 
 
 class FeedStream:
@@ -80,66 +73,44 @@ class FeedStream:
         return f"{self.out_dir}/quarantine"
 
     def result(self, table: str, result: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, result)).drop(BUCKET)
+        """The current rows of every arrival batch."""
+        return latest(self.spark.read.parquet(self.path(table, result)))
 
-    def _prepare(self, table: MaintainedTable, part: DataFrame) -> None:
-        """Give the table's folders their columns, so that they can be read before they have rows."""
-        def empty(df: DataFrame, name: str, place: str) -> None:
-            df.drop(BUCKET, UNIT).limit(0).write.mode("ignore").parquet(f"{self.path(table.name, name)}/{place}")
+    def published(self, table: str, result: str, epoch_id: int) -> DataFrame:
+        """The rows that one micro-batch published: those of the arrival batches it touched."""
+        return self.spark.read.parquet(unit_path(self.path(table, result), unit_of(epoch_id)))
 
-        empty(part, "partials", f"{BUCKET}=0/{UNIT}=u")
-        parts = self.spark.read.parquet(self.path(table.name, "partials"))
-        for name, finish in table.results.items():
-            empty(finish(parts), name, f"{BUCKET}=0")
-        for name, derive in table.derived.items():
-            empty(derive(parts, lambda result: self.spark.read.parquet(self.path(table.name, result))), name, f"{BUCKET}=0")
+    def _publish(self, table: MaintainedTable, decoded: DataFrame, epoch_id: int) -> None:
+        unit, partials = unit_of(epoch_id), self.path(table.name, "partials")
+        part = table.partial(decoded).persist()
+        try:
+            write_unit(part, partials, unit)
+            parts = with_other_units(part, partials, unit)
+            for name, finish in table.results.items():
+                write_unit(finish(parts), self.path(table.name, name), unit)
+            for name, derive in table.derived.items():
+                rows = derive(parts, lambda result: self.published(table.name, result, epoch_id))
+                write_unit(rows, self.path(table.name, name), unit)
+        finally:
+            part.unpersist()
 
     def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        unit = f"{epoch_id:012d}"
         decoded = decode_feed(batch).persist()
         try:
             if self.quarantine:
-                bad = decoded.where(F.col("bad")).select(*BAD_COLUMNS)
-                (bad.withColumn(UNIT, F.lit(f"u{unit}")).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(UNIT)
-                 .parquet(self.quarantine_path()))
-            touched: dict[str, list] = {}
+                write_unit(decoded.where(F.col("bad")).select(*BAD_COLUMNS), self.quarantine_path(), unit_of(epoch_id))
             for table in self.tables:
-                part = table.partial(decoded).persist()
-                try:
-                    if not self.completed:
-                        self._prepare(table, part)
-                    bucket = table.bucket_of()
-                    buckets = touched_values(part.select(bucket.alias("b")), "b")
-                    touched[table.name] = buckets
-                    if not buckets:
-                        continue
-                    partials = self.path(table.name, "partials")
-                    write_partials(part, partials, bucket, unit)
-                    for name, finish in table.results.items():
-                        republish(self.spark, partials, self.path(table.name, name), buckets, finish)
-                    for name, rebuild in table.rebuild.items():
-                        rebuild(self.spark, partials, self.path(table.name, name), buckets)
-
-                    def published(result: str, table=table, buckets=buckets) -> DataFrame:
-                        return (self.spark.read.parquet(self.path(table.name, result))
-                                .where(in_values(BUCKET, buckets)))
-
-                    for name, derive in table.derived.items():
-                        republish(self.spark, partials, self.path(table.name, name), buckets,
-                                  lambda parts, derive=derive: derive(parts, published))
-                finally:
-                    part.unpersist()
+                self._publish(table, decoded, epoch_id)
             for hook in self.after_batch:
-                hook(self.spark, epoch_id, touched)
+                hook(epoch_id)
         finally:
             decoded.unpersist()
         self.completed += 1
 
-    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = (source.writeStream.foreachBatch(self.on_batch)
-                  .option("checkpointLocation", checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    def start(self, source: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Start the query: process what is available and stop, or take a micro-batch every ``every`` until stopped."""
+        writer = source.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start()
 
     def run(self, source: DataFrame, checkpoint: str, stop_after: int | None = None,

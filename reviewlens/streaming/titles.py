@@ -1,124 +1,56 @@
 """New-product detection on the feed: the first arrival of every distinct title.
 
-State is the set of titles seen so far with each one's first line
-(smallest ``recv_seq`` and its arrival second) and its count of good lines.
-It is kept as a table of hash buckets of titles, one version per
-micro-batch that changed the bucket:
-
-* each micro-batch first pre-aggregates its good lines per title (a title
-  holding a third of the lines is one partial row per task);
-* it reads only the latest earlier version of the buckets it touched, emits
-  the titles not in them (each title is emitted once, in the micro-batch it
-  first arrives), and writes the merged buckets as its own version.
-
-Work per micro-batch is bounded by its lines and the titles of the buckets it
-touches, never by the length of the history. A micro-batch run again after a
-failure reads the versions before its own and rewrites its own version, so
-nothing is counted twice.
+Spark's streaming aggregation keeps one row of state per title: its first line
+(smallest ``recv_seq`` and that line's arrival second) and its count of good
+lines. After each micro-batch the titles it changed are stored in a folder of
+their own. A title is new in the micro-batch whose time is both the earliest and
+the latest at which it was seen. For more titles than executors hold in memory,
+set the session's state store to RocksDB.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.batching import arrival_second
-from reviewlens.operators.partials import in_values, touched_values
+from reviewlens.operators.partials import UNIT, write_unit
 from reviewlens.plans.feed import decode_feed
+from reviewlens.streaming.jobs import unit_of
 from reviewlens.streaming.landing import LandingStream
 
-TITLE_BUCKETS = 64
-BUCKET = "_bucket"
-VERSION = "_version"
-UNIT = "_unit"
-TITLE_COLUMNS = ("reference_name", "first_seq", "first_batch", "lines")
-
-
-def _version(epoch_id: int) -> str:
-    return f"v{epoch_id:012d}"
 
-
-def _overwrite(df: DataFrame, path: str, cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+def counted_titles(source: DataFrame) -> DataFrame:
+    """Streaming (title, first line, good lines so far, times of its first and latest micro-batch)."""
+    good = decode_feed(source).where(~F.col("bad") & F.col("reference_name").isNotNull()).select(
+        "reference_name", "recv_seq", arrival_second("received_at").alias("batch_id"), F.current_timestamp().alias("_now"))
+    return good.groupBy("reference_name").agg(
+        F.min(F.struct("recv_seq", "batch_id")).alias("_first"), F.count(F.lit(1)).alias("lines"),
+        F.min("_now").alias("_since"), F.max("_now").alias("_until"))
 
 
 class FirstSeenTitles(LandingStream):
-    """Keep the set of seen titles across micro-batches; record each title once."""
-
-    def state_path(self) -> str:
-        return self.path("titles")
-
-    def events_path(self) -> str:
-        return self.path("new_titles")
-
-    def _state(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.state_path())
-        except AnalysisException:
-            return None
+    """Keep the titles seen across micro-batches; record each as new once."""
 
-    def latest(self, buckets: list | None = None, before: str | None = None) -> DataFrame | None:
-        """Rows of the latest version of each bucket (of ``buckets``, versions before ``before``)."""
-        state = self._state()
-        if state is None:
-            return None
-        if buckets is not None:
-            state = state.where(in_values(BUCKET, buckets))
-        if before is not None:
-            state = state.where(F.col(VERSION) < before)
-        newest = state.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-        # One row per bucket: a bounded side, and partition pruning for the scan.
-        return state.join(F.broadcast(newest), [BUCKET, VERSION])
+    def start(self, source: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        writer = (counted_titles(source).writeStream.outputMode("update").foreachBatch(self.on_batch)
+                  .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start()
 
     def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        version = _version(epoch_id)
-        decoded = decode_feed(batch)
-        good = (decoded.where(~F.col("bad") & F.col("reference_name").isNotNull())
-                .select("reference_name", "recv_seq", arrival_second("received_at").alias("batch_id")))
-        part = (good.groupBy("reference_name")
-                .agg(F.min(F.struct("recv_seq", "batch_id")).alias("_first"),
-                     F.count(F.lit(1)).alias("lines"))
-                .withColumn(BUCKET, F.pmod(F.xxhash64("reference_name"), F.lit(TITLE_BUCKETS)))
-                .persist())
-        try:
-            buckets = touched_values(part, BUCKET)
-            if not buckets:
-                self.completed += 1
-                return
-            old = self.latest(buckets, before=version)
-            mine = part.select(BUCKET, "reference_name", F.col("_first.recv_seq").alias("first_seq"),
-                               F.col("_first.batch_id").alias("first_batch"), "lines")
-            if old is None:
-                new, merged = mine, mine
-            else:
-                old = old.select(BUCKET, *TITLE_COLUMNS)
-                new = mine.join(old.select("reference_name"), "reference_name", "left_anti")
-                merged = (mine.unionByName(old)
-                          .groupBy(BUCKET, "reference_name")
-                          .agg(F.min(F.struct("first_seq", "first_batch")).alias("_f"),
-                               F.sum("lines").cast("long").alias("lines"))
-                          .select(BUCKET, "reference_name", F.col("_f.first_seq").alias("first_seq"),
-                                  F.col("_f.first_batch").alias("first_batch"), "lines"))
-                # The merge reads the state table it is about to extend; a reliable
-                # checkpoint cuts that lineage before the write.
-                merged = merged.checkpoint(eager=True)
-            _overwrite(new.drop(BUCKET).withColumn(UNIT, F.lit(version)), self.events_path(), [UNIT])
-            _overwrite(merged.withColumn(VERSION, F.lit(version)).repartition(BUCKET),
-                       self.state_path(), [BUCKET, VERSION])
-        finally:
-            part.unpersist()
+        rows = batch.select("reference_name", F.col("_first.recv_seq").alias("first_seq"),
+                            F.col("_first.batch_id").alias("first_batch"), "lines", (F.col("_since") == F.col("_until")).alias("new"))
+        write_unit(rows, self.path("titles"), unit_of(epoch_id))
         self.completed += 1
 
     def result(self) -> DataFrame:
-        latest = self.latest()
-        if latest is None:
-            return self.spark.createDataFrame(
-                [], "reference_name string, first_seq long, first_batch long, lines long")
-        return latest.select("reference_name", F.col("first_seq").cast("long"),
-                             F.col("first_batch").cast("long"), F.col("lines").cast("long"))
+        """Every title as its latest micro-batch left it."""
+        rows = self.spark.read.parquet(self.path("titles"))
+        newest = rows.groupBy("reference_name").agg(F.max_by(F.struct("first_seq", "first_batch", "lines"), UNIT).alias("_row"))
+        return newest.select("reference_name", "_row.*")
 
     def new_titles(self) -> DataFrame:
         """Each title as recorded in the micro-batch where it first arrived."""
-        return self.spark.read.parquet(self.events_path())
+        return self.spark.read.parquet(self.path("titles")).where("new").drop("new", UNIT)

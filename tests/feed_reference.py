@@ -80,6 +80,6 @@ def document(line: str):
         plain(obj.get("content")),
         score if score is not None and -2**31 <= score < 2**31 else None,
         plain(obj.get("nickname")),
-        [str(x) for x in images] if isinstance(images, list) else None,
+        images if isinstance(images, list) and all(plain(x) is not None for x in images) else None,
         (plain(attrs.get("color")), plain(attrs.get("spec"))) if isinstance(attrs, dict) else None,
     )

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("comment_docs", "comment_feed", "title_labels", "brand_aliases")
+TABLES = ("comment_docs", "comment_feed", "feed_collection", "title_labels", "brand_aliases")
 
 
 def data_root() -> str:

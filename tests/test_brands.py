@@ -83,11 +83,12 @@ def test_clean_dictionary(spark):
     assert len(cleaned) == 7
 
 
-@pytest.mark.parametrize("max_aliases", [2000, 0])
-def test_custom_dictionary_expression_and_join_agree(spark, max_aliases):
+@pytest.mark.parametrize("more", [0, 5000])
+def test_custom_dictionary_of_any_size(spark, more):
     titles = ["MacBook Air", "a hp thing", "HP", "灵翼 Norvex", "norvex", "xyz", "", None, "Dell lenovo"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, reference_name string")
-    out = brand_of_titles(df, "reference_name", _aliases(spark), max_aliases=max_aliases)
+    others = spark.range(more).selectExpr("cast(100 + id as int)", "'Other'", "1", "concat('made-up maker ', id)")
+    out = brand_of_titles(df, "reference_name", _aliases(spark).union(others))
     got = {r["i"]: r["brand"] for r in out.collect()}
     dictionary = [("Lenovo", ["lenovo", "联想", "灵翼"]), ("Dell", ["dell"]), ("HP", ["hp"]),
                   ("Apple", ["macbook"]), ("Norvex", ["norvex"])]

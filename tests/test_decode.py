@@ -11,7 +11,7 @@ import pytest
 from helpers import tables_dir
 from feed_reference import record
 from reviewlens.functions.decode import comment_id_key
-from reviewlens.plans.feed import (BadLineError, decode_feed, feed_bad_lines, feed_decode, feed_decode_full, good_records, validation_report_of,
+from reviewlens.plans.feed import (BadLineError, decode_documents, decode_feed, feed_bad_lines, feed_decode, feed_decode_full, good_records, validation_report_of,
                                    write_decoded)
 from reviewlens.sources.feed import FEED_SCHEMA
 
@@ -141,3 +141,12 @@ def test_feeds_of_one_kind_of_line(spark, tmp_path):
         expected = int(kind == "good")
         assert feed_decode(spark, f"{tmp_path}/{kind}").count() == feed_decode_full(spark, f"{tmp_path}/{kind}").count() == expected
         assert feed_bad_lines(spark, f"{tmp_path}/{kind}").count() == 1 - expected
+
+
+def test_values_of_other_types_are_null(spark):
+    """Made-up lines with a number, an object or an array where a string belongs, and strings that look like them."""
+    lines = ['{"content":5,"nickname":{"a":1},"images":[1,2],"product_attrs":{"color":7,"spec":"x"},"time_stamp":"-5"}',
+             '{"content":"5","nickname":"{a}","images":["1"],"product_attrs":"{}","time_stamp":-5}']
+    docs = decode_documents(_feed(spark, lines)).orderBy("recv_seq").select("content", "nickname", "images", "product_attrs", "time_stamp").collect()
+    assert tuple(docs[0]) == (None, None, None, (None, "x"), None)
+    assert tuple(docs[1]) == ("5", "{a}", ["1"], None, -5)

@@ -10,8 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reviewlens.operators.ranking import (global_rank, global_running_max, newest_first, rank_order,
-                                          ranking, top_n)
-from reviewlens.operators.sketches import misra_gries
+                                          rank_spread, ranking, top_n)
 from reviewlens.operators.snapshot import snapshot_frames
 
 keys = st.sampled_from(["a", "b", "B", "a ", "联想", "", None])
@@ -71,22 +70,15 @@ def test_global_running_max_equals_brute_force(spark):
         best = v if best is None else max(best, v)
 
 
-def test_misra_gries_bounds_with_a_hot_key(spark):
-    rnd = random.Random(11)
-    # One key holds a third of the rows; the rest spread over many keys.
-    values = ["hot"] * 3000 + [f"k{rnd.randint(0, 3000)}" for _ in range(5000)] + ["warm"] * 400
-    rnd.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(6)
-    k = 50
-    summary, n_rows = misra_gries(df, "k", k)
-    assert n_rows == len(values)
-    est = {r["k"]: r["est"] for r in summary.collect()}
-    exact = Counter(values)
-    n = len(values)
-    assert est["hot"] <= exact["hot"] and exact["hot"] - est["hot"] <= n / (k + 1)
-    for key, e in est.items():
-        assert 0 < e <= exact[key] and exact[key] - e <= n / (k + 1)
-    assert "warm" in est
+def test_rank_spread_numbers_a_large_batch_over_partitions(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([1, 1, 1, 1, 2, None]), f"t{i}", rnd.randint(1, 4)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "batch_id long, k string, cnt long").repartition(5)
+    got = {(r["batch_id"], r["k"]): r["rnk"] for r in rank_spread(df, "batch_id", rank_order("k")).collect()}
+    for batch in (1, 2, None):
+        own = sorted((r for r in rows if r[0] == batch), key=lambda r: (-r[2], r[1]))
+        assert [got[batch, k] for _, k, _ in own] == list(range(1, len(own) + 1))
+    assert len(got) == len(rows)
 
 
 def test_snapshot_frames_order_and_empty_batches(spark):

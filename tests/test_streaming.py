@@ -166,11 +166,8 @@ def _brute_running_totals(rows):
 def test_running_totals_brute_force(spark, scratch):
     folder, rows = _split_feed(spark, scratch)
     work = f"{scratch}/w"
-    table = fr.ranking_table("totals", "brand", fr.brand_key(), 1)
-    table.results = {}
-    table.rebuild = {"ranking": fr._rebuild_running_totals([*fr.labels_in(), None])}
-    stream = fr.run_job(spark, "t", read_feed_stream(spark, folder, 1), [table], work_dir=work)
-    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in fr.read_ranking(stream, "totals", "brand").collect()}
+    totals = fr.running_totals_stream(spark, read_feed_stream(spark, folder, 1), work)
+    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.collect()}
     assert got == _brute_running_totals(rows)
 
 
@@ -217,11 +214,8 @@ def test_running_totals_carry_across_hours(spark, scratch):
         [name] = [n for n in os.listdir(f"{folder}/p{i}") if n.endswith(".parquet")]
         os.rename(f"{folder}/p{i}/{name}", f"{folder}/all/p{i}.parquet")
         os.utime(f"{folder}/all/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    table = fr.ranking_table("totals", "brand", fr.brand_key(), 1)
-    table.results = {}
-    table.rebuild = {"ranking": fr._rebuild_running_totals([*fr.labels_in(), None])}
-    stream = fr.run_job(spark, "t", read_feed_stream(spark, f"{folder}/all", 1), [table], work_dir=f"{scratch}/w")
-    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in fr.read_ranking(stream, "totals", "brand").collect()}
+    totals = fr.running_totals_stream(spark, read_feed_stream(spark, f"{folder}/all", 1), f"{scratch}/w")
+    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.collect()}
     assert got == _brute_running_totals(rows)
 
 
@@ -244,3 +238,14 @@ def test_first_seen_titles_across_micro_batches(spark, scratch):
     assert got == {t: (q, s, count[t]) for t, (q, s) in first.items()}
     events = [r["reference_name"] for r in job.new_titles().collect()]
     assert sorted(events) == sorted(first)
+
+
+def test_messages_go_on_after_a_stop(spark, scratch):
+    folder, _ = _split_feed(spark, scratch)
+    for _ in range(2):  # the second run finds nothing new
+        stream, query = fr.start_brand_messages(spark, read_feed_stream(spark, folder, 1), f"{scratch}/w", "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    log = sorted(tuple(r) for r in fr.message_log(stream.result("brands", "messages")).collect())
+    assert [m for _, _, m in log] == ["(戴尔,2)\r\n", "\r\n", "(惠普,3)\r\n", "(戴尔,1)\r\n", "\r\n", "\r\n"]
+    assert [n for n, _, _ in log] == list(range(1, 7))

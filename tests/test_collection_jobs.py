@@ -60,9 +60,12 @@ def test_normalized_product_ranking_brute_force(spark, folder):
     for title, ts in _docs(folder):
         day = None if ts is None else ts - ts % 86400
         counts[(day, None if title is None else _fold(title))] += 1
-    got = {(r["batch_id"], r["title_key"]): r["cnt"]
-           for r in collection.normalized_product_ranking(spark, tables_dir(folder)).collect()}
-    assert got == dict(counts)
+    ranked = collection.normalized_product_ranking(spark, tables_dir(folder)).collect()
+    assert {(r["batch_id"], r["title_key"]): r["cnt"] for r in ranked} == dict(counts)
+    for day in {day for day, _ in counts}:
+        own = sorted((-n, key is None, key or "") for (d, key), n in counts.items() if d == day)
+        places = sorted((r["rnk"], -r["cnt"], r["title_key"] is None, r["title_key"] or "") for r in ranked if r["batch_id"] == day)
+        assert places == [(k, *row) for k, row in enumerate(own, 1)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

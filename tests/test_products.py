@@ -10,7 +10,7 @@ import pytest
 
 from feed_reference import document
 from helpers import as_multiset, duckdb_rows, tables_dir
-from reviewlens.plans import collection, labels, products
+from reviewlens.plans import approx, collection, labels, products
 from reviewlens.plans.collection_sql import REFERENCE_SQL
 from reviewlens.plans.labels_sql import REFERENCE_SQL as LABELS_SQL
 from reviewlens.sources.collection import comment_docs
@@ -85,3 +85,14 @@ def test_merge_keeps_the_last_received_document(spark, folder):
             expected[doc[0]] = (doc[0], int(number) if number.isdigit() else None, *doc[2:])
     got = {r["_id"]: tuple(r) for r in collection_merge_feed(spark, tables_dir(folder)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_estimated_titles_per_brand_are_close(spark, folder):
+    exact = defaultdict(set)
+    for r in comment_docs(spark, tables_dir(folder)).select("reference_name").distinct().collect():
+        if r[0] is not None:
+            exact[python_brand(r[0])].add(r[0])
+    got = {r["brand"]: r["est_titles"] for r in approx.approx_distinct_titles_per_brand(spark, tables_dir(folder)).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(n - len(exact[brand])) <= 0.05 * len(exact[brand]) for brand, n in got.items())

@@ -116,7 +116,8 @@ def test_event_time_counts_keep_on_time_lines(spark, records):
     got = {(r["batch_id"], r["brand"]): r["cnt"]
            for r in event_time.stream_brand_counts_event_time(spark, tables_dir(SMALL)).collect()}
     # A single micro-batch holds the whole table, so the watermark drops nothing yet.
-    expected = Counter((r["t"] - r["t"] % 86400, r["brand"])
+    seconds = lambda t: t // 1000 if t >= 100_000_000_000 else t  # some producers write milliseconds
+    expected = Counter((seconds(r["t"]) // 86400 * 86400, r["brand"])
                        for r in records.where("time_stamp IS NOT NULL")
                        .select(F.col("time_stamp").alias("t"), "brand").collect())
     assert got == dict(expected)

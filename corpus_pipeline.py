@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import decontaminate, language, neardup, packing, pseudonyms
-from reviewlens.llm.components import pinned
 from reviewlens.llm.queries import PSEUDONYM_KEY, table
+from reviewlens.operators.components import pinned
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from reviewlens.llm.arrowtext import PRINTED, Texts, flat, slices, words
-from reviewlens.llm.components import pinned
+from reviewlens.operators.components import pinned
 
 #: Bytes of context.
 DEPTH = 6

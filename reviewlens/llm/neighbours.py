@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import pinned
+from reviewlens.operators.components import pinned
 
 #: Projections; even, for the closed form of the distribution.
 DIMENSIONS = 8

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from reviewlens.llm import neardup
-from reviewlens.llm.components import connected_components
+from reviewlens.operators.components import connected_components
 
 
 def _components(edges):

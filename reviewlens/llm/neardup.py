@@ -7,11 +7,13 @@ draw with the probability of their weighted Jaccard similarity. Draws are banded
 documents that share a band are compared by all their draws, and the links found
 are verified on the full shingle sets. Classes are the connected components.
 
-Exact copies share one entry from the start. Documents of a band are compared in
-blocks of bounded size; each group found in a block sends one member on, until
-the band's groups meet in one block. So no task ever holds a large band, and a
-band of a million copies costs far fewer comparisons than it has pairs. Only a
-band that stays large because its documents differ has all its blocks compared.
+Exact copies share one entry from the start. Documents of a band are first compared
+in blocks of bounded size, and just enough pairs are verified to connect each group
+that agrees. Where that leaves a band in several classes, their members are compared
+across all blocks, and each is verified with its best partners of other classes, then
+with more of them, until every pair that agrees is verified or in one class. So no
+task ever holds a large band, and a band of a million copies costs far fewer
+comparisons than it has pairs; only documents that differ are compared with all others.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, LongType, StructField, StructType
 
@@ -38,6 +40,8 @@ AGREEMENT = 0.65
 SLOTS = 1 << 20
 #: Members of a band that are compared with each other at once.
 BLOCK = 1024
+#: Partners of other classes that a document is verified with at first; each further step takes so many times more.
+PARTNERS = 8
 
 _TABLE = 1 << 16
 
@@ -147,8 +151,8 @@ def _grouped(marks: np.ndarray) -> Iterator[tuple[int, int]]:
             group[group == group[other]] = row
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside each block of a band, and (with a null end) one member of each group."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Tables of whole blocks with the marks of their rows and the bounds of the blocks."""
     rest = None
     for batch in _with_end(batches):
         table = rest if batch is None else pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
@@ -160,20 +164,39 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = table.slice(cuts[-1])  # the last block may go on in the next batch
         else:
             cuts = np.append(cuts, table.num_rows)
-        keys, raw = table["key"].to_pylist(), np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        a, b, bucket = [], [], []
+        yield table, np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(table.num_rows, -1), cuts
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect each group inside a block."""
+    for table, marks, cuts in _blocks(batches):
+        keys, a, b = table["key"].to_pylist(), [], []
         for low, high in zip(cuts, cuts[1:], strict=False):
-            joined = set()
-            for x, y in _grouped(raw[low:high]):
-                joined.add(x)
+            for x, y in _grouped(marks[low:high]):
                 a.append(keys[low + x])
                 b.append(keys[low + y])
-                bucket.append(places[low, 0])
-            for x in range(high - low):
-                if x not in joined:
-                    a.append(keys[low + x])
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _partners(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Links of each guest of a block to its ``limit`` best partners of other classes, and a row with null ends if it has more."""
+    for table, marks, cuts in _blocks(batches):
+        keys, buckets, guest = table["key"].to_pylist(), table["bucket"].to_numpy(), table["guest"].to_numpy()
+        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        a, b, bucket = [], [], []
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            hosts = low + np.flatnonzero(~guest[low:high])
+            theirs, roots = marks[hosts], root[hosts]
+            for x in low + np.flatnonzero(guest[low:high]):
+                alike = (theirs == marks[x]).mean(1)
+                near = np.flatnonzero((alike >= AGREEMENT) & (roots != root[x]))
+                best = hosts[near[np.argsort(-alike[near], kind="stable")[:limit]]]
+                a += [keys[x]] * len(best)
+                b += [keys[y] for y in best]
+                if len(near) > limit:
+                    a.append(None)
                     b.append(None)
-                    bucket.append(places[low, 0])
+                bucket += [buckets[x]] * (len(a) - len(bucket))
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket, pa.int64()), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
 
@@ -231,9 +254,11 @@ def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
 
     signed = pinned(docs.select(doc_id, text).mapInArrow(sign, signature), "neardup")
     distinct = pinned(signed.where("bands IS NOT NULL").groupBy("key").agg(F.first("bands").alias("bands"), F.first("marks").alias("marks")), "neardup")
-    links = _candidates(distinct)
+    members = _members(distinct)
+    links = _candidates(members, distinct)
 
-    wanted = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Members of bands of several blocks may have their only partners in other blocks.
+    wanted = pinned(links.select(F.explode(F.array("a", "b")).alias("key")).unionByName(members.where(F.col("n") > BLOCK).select("key")).distinct(), "neardup")
     sets = StructType([StructField("key", BinaryType()), StructField("shingles", ArrayType(LongType())), StructField("weights", ArrayType(FloatType()))])
     ids = pinned(signed.join(wanted, "key").groupBy("key").agg(F.min(doc_id).alias(doc_id)), "neardup")
 
@@ -250,43 +275,66 @@ def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     full = docs.select(doc_id, text).join(ids.select(F.col(doc_id).alias("_id")), F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi").select(text).mapInArrow(weigh, sets)
     full = pinned(full.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "neardup")
     side = lambda s: full.select(F.col("key").alias(s), F.col("shingles").alias(f"shingles_{s}"), F.col("weights").alias(f"weights_{s}"))
-    similar = links.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similarity, "a binary, b binary")
+    verified = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similarity, "a binary, b binary")
+
+    roots = pinned(connected_components(verified(links)), "neardup")
+    members, limit = members.where("n > 2"), PARTNERS  # the only pair of two is verified
+    while not members.isEmpty():
+        found = _between(members, roots, distinct, limit)
+        fresh = pinned(_pairs(found.where("a IS NOT NULL")).join(links, ["a", "b"], "left_anti"), "neardup")
+        links, passed = links.unionByName(fresh), pinned(verified(fresh), "neardup")
+        if not passed.isEmpty():
+            roots = pinned(connected_components(passed.unionByName(roots.select(F.col("node").alias("a"), F.col("component").alias("b")))), "neardup")
+        members = pinned(members.join(found.where("a IS NULL").select("bucket").distinct(), "bucket", "left_semi"), "neardup")
+        limit *= PARTNERS
 
-    roots = pinned(connected_components(similar), "neardup")
     rooted = pinned(signed.select(doc_id, "key").join(roots, F.col("key") == F.col("node"), "left")
                     .select(doc_id, "key", F.coalesce("component", "key").alias("root")), "neardup")
     named = pinned(rooted.groupBy("root").agg(F.min(doc_id).alias("class_id"), F.count(F.lit(1)).alias("class_size")), "neardup")
     return rooted.join(named, "root").select(doc_id, "key", F.col("root").alias("class_key"), "class_id", "class_size")
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of keys whose draws agree well, enough of them to connect every group of such documents."""
-    def counted(members: DataFrame, differ: Column) -> DataFrame:
-        sizes = members.groupBy("bucket", "before").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return pinned(members.select("bucket", "key").join(pinned(sizes.select("bucket", "n", differ.alias("differ")), "neardup"), "bucket"), "neardup")
+def _members(distinct: DataFrame) -> DataFrame:
+    """The keys in each band that several share, with their number."""
+    members = distinct.select("key", F.explode("bands").alias("bucket"))
+    sizes = pinned(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "neardup")
+    return pinned(members.join(sizes, "bucket").select("bucket", "key", "n"), "neardup")
 
-    members = counted(distinct.select("key", F.explode("bands").alias("bucket"), F.lit(0).alias("before")), F.lit(False))
-    found = None
-    while not members.isEmpty():
-        # Every band has an order of its own, so a document meets other neighbours first in each.
-        # One block for each member, or, where members differ, one for each pair of half blocks.
-        parts = F.when(F.col("differ"), F.ceil(2 * F.col("n") / BLOCK)).otherwise(F.ceil(F.col("n") / BLOCK))
-        own, other = F.pmod(F.xxhash64("key", "bucket", "n"), "parts"), F.col("other")
-        blocks = (members.withColumn("parts", parts).withColumn("own", own)
-                  .withColumn("other", F.explode(F.when(F.col("differ"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array("own"))))
-                  .select("bucket", "key", (F.least("own", other) * F.col("parts") + F.greatest("own", other)).alias("block")))
-        out = pinned(blocks.join(distinct.select("key", "marks"), "key").select("bucket", "block", "key", "marks")
-                     .repartition("bucket", "block").sortWithinPartitions("bucket", "block", F.xxhash64("key", "bucket"))
-                     .mapInArrow(_links, "bucket long, a binary, b binary"), "neardup")
-        links = out.where("b IS NOT NULL").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        found = links if found is None else found.unionByName(links)
-        # Bands of several blocks go on with one member of each group.
-        large = members.where(~F.col("differ") & (F.col("n") > BLOCK)).select("bucket", F.col("n").alias("before")).distinct()
-        members = counted(out.where("b IS NULL").join(large, "bucket").select("bucket", F.col("a").alias("key"), "before"),
-                          (F.col("n") > BLOCK) & (2 * F.col("n") > F.col("before")))
-    if found is None:
-        return distinct.sparkSession.createDataFrame([], "a binary, b binary")
-    return pinned(found.distinct(), "neardup")
+
+def _pairs(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _dealt(blocks: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``blocks`` with the marks of their keys, each block in one task and in an order of its own."""
+    return (blocks.join(distinct.select("key", "marks"), "key").repartition("bucket", "block")
+            .sortWithinPartitions("bucket", "block", F.xxhash64("key", "bucket")))
+
+
+def _candidates(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs of keys whose draws agree well, enough of them to connect every group of such documents in a block."""
+    block = F.pmod(F.xxhash64("key", "bucket", "n"), F.ceil(F.col("n") / BLOCK))
+    return pinned(_pairs(_dealt(members.select("bucket", "key", block.alias("block")), distinct).mapInArrow(_links, "a binary, b binary")), "neardup")
+
+
+def _between(members: DataFrame, roots: DataFrame, distinct: DataFrame, limit: int) -> DataFrame:
+    """Pairs of keys from different classes whose draws agree well: the ``limit`` best for each key and block.
+
+    All members of a band are hosts, and those outside its largest class are guests.
+    Each part of the guests meets each part of the hosts in a block. A row with null
+    ends marks a band with more pairs.
+    """
+    placed = pinned(members.join(roots, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("component", "key").alias("root")), "neardup")
+    sizes = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+             .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("most < n"))
+    sizes = pinned(sizes.select("bucket", "main", F.ceil(F.col("n") / BLOCK).alias("hosts"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("guests")), "neardup")
+    placed = placed.join(sizes, "bucket")
+    own = lambda parts: F.pmod(F.xxhash64("key", "bucket", parts), parts)
+    each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    hosts = placed.withColumn("guest", F.lit(False)).withColumn("host_part", own("hosts")).withColumn("guest_part", each("guests"))
+    guests = placed.where("root != main").withColumn("guest", F.lit(True)).withColumn("host_part", each("hosts")).withColumn("guest_part", own("guests"))
+    blocks = hosts.unionByName(guests).select("bucket", "key", "root", "guest", (F.col("host_part") * F.col("guests") + F.col("guest_part")).alias("block"))
+    return pinned(_dealt(blocks, distinct).mapInArrow(lambda batches: _partners(batches, limit), "bucket long, a binary, b binary"), "neardup")
 
 
 def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

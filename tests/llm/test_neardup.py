@@ -55,6 +55,24 @@ def test_classes_hold_all_near_copies_and_no_others(spark, monkeypatch):
     assert got == _components(similar)
 
 
+def test_copies_that_are_near_their_original_only_share_its_class(spark, monkeypatch):
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
+    original = draw.choices(vocabulary, k=304)
+    texts = [original]
+    for _ in range(300):
+        copy = list(original)
+        for place in draw.sample(range(6, 298), 4):
+            copy[place] = draw.choice(vocabulary)
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    sets = [_shingles(t) for t in texts]
+    assert all(len(s & sets[0]) >= 0.8 * len(s | sets[0]) for s in sets)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(neardup, "BLOCK", 32)  # so that most copies are not in a block with the original
+    assert {r["class_id"] for r in neardup.classes(docs).collect()} == {0}
+
+
 def test_keep_one_of_each_class_and_odd_rows(spark, odd_docs, no_docs):
     kept = neardup.keep_one(odd_docs)
     assert kept.schema == odd_docs.schema

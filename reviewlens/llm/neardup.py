@@ -32,8 +32,8 @@ from reviewlens.operators.components import connected_components, pinned
 #: Words in a shingle, and the similarity from which documents are near duplicates.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Bands of so many draws: a pair of similarity 0.8 shares at least one with probability 0.998.
-BANDS, ROWS = 16, 5
+#: Bands of so many draws: a pair of similarity 0.8 shares at least one with probability 0.9996.
+BANDS, ROWS = 20, 5
 #: Pairs whose draws agree to this share are verified: almost four standard deviations below the similarity sought.
 AGREEMENT = 0.65
 #: Document frequencies are kept for so many slots of word hashes, whatever the vocabulary.

@@ -73,6 +73,10 @@ def test_copies_that_are_near_their_original_only_share_its_class(spark, monkeyp
     assert {r["class_id"] for r in neardup.classes(docs).collect()} == {0}
 
 
+def test_similar_pairs_share_a_band():
+    assert (1 - neardup.SIMILARITY ** neardup.ROWS) ** neardup.BANDS < 0.0005
+
+
 def test_keep_one_of_each_class_and_odd_rows(spark, odd_docs, no_docs):
     kept = neardup.keep_one(odd_docs)
     assert kept.schema == odd_docs.schema

@@ -25,8 +25,10 @@ DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+#: Numbers of 3, 3 and 4 digits without brackets or a plus, unless they are part of a longer number or version.
+PLAIN_PHONE = r"(?<!\d)(?<!\d[.-])(?:1[.-])?(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|[2-9]\d\d [2-9]\d\d )\d{4}(?!\d|[.-]\d)"
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-KINDS = {"email": EMAIL, "secret": SECRET, "date": DATE, "address": ADDRESS, "phone": PHONE, "national_id": NATIONAL_ID, "card": CARD}
+KINDS = {"email": EMAIL, "secret": SECRET, "date": DATE, "address": ADDRESS, "phone": f"{PHONE}|{PLAIN_PHONE}", "national_id": NATIONAL_ID, "card": CARD}
 ANY = "|".join(KINDS.values())
 
 #: Dates are permuted within the 36,525 days from 1901 on or the 36,525 days after those.

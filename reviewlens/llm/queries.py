@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contexttree, decontaminate, language, neardup, neighbours, packing, pseudonyms, toxicity, urlfilter, wrappers
+from reviewlens.llm import (contexttree, decontaminate, innerproduct, language, neardup, neighbours, packing, pseudonyms, resample, toxicity,
+                            urlfilter, wrappers)
 from reviewlens.llm.language import held_out
 from reviewlens.llm.urlfilter import ALLOW, BLOCK, Rule
 
@@ -86,3 +87,23 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest others of every hundredth vector."""
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten others with the largest inner products with every hundredth vector."""
+    return innerproduct.largest_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that they use words like the benchmark does."""
+    return resample.importance_sample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the strongest one, and digests of all runs and of the text without them."""
+    line = lambda run: F.concat(run["start"], F.lit(","), run["length"], F.lit(","), run["period"], F.lit("\n"))
+    top = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top["start"].alias("start"), top["length"].alias("length"), top["period"].alias("period"),
+        F.floor(1000 * top["length"] / top["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

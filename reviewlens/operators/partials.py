@@ -41,10 +41,3 @@ def with_other_units(part: DataFrame, path: str, unit: str, batch: str = "batch_
     touched = part.select(F.col(batch).alias("_touched")).distinct()
     others = near.join(touched, F.col(batch).eqNullSafe(F.col("_touched")), "left_semi")
     return part.unionByName(others.drop(UNIT))
-
-
-def latest(rows: DataFrame, batch: str = "batch_id") -> DataFrame:
-    """Of results published once per unit, the rows of each batch's newest unit."""
-    newest = rows.groupBy(F.col(batch).alias("_of")).agg(F.max(UNIT).alias("_newest"))
-    same = F.col(batch).eqNullSafe(F.col("_of")) & (F.col(UNIT) == F.col("_newest"))
-    return rows.join(newest, same, "left_semi").drop(UNIT)

@@ -7,7 +7,7 @@ arrival second of a line is its ``received_at`` floored to a whole second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,12 +24,17 @@ RECORD_COLUMNS = ("recv_seq", "received_at", "comment_id", "reference_name", "ti
 BAD_COLUMNS = ("recv_seq", "received_at", "feed_file", "line")
 
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows with a ``bad`` flag and the decoded record fields (null on bad lines)."""
-    parsed = feed.withColumn("_p", parse_line("line"))
+def record_columns() -> tuple[Column, list[Column]]:
+    """The expressions of ``decode_feed``. Streams build them once and use them for every micro-batch."""
     bad = is_bad(F.col("_p"))
     fields = [F.when(~bad, c).alias(name) for name, c in record_fields(F.col("line"), F.col("_p")).items()]
-    return parsed.select(*feed.columns, bad.alias("bad"), *fields)
+    return parse_line("line"), [bad.alias("bad"), *fields]
+
+
+def decode_feed(feed: DataFrame, columns: tuple[Column, list[Column]] | None = None) -> DataFrame:
+    """Feed rows with a ``bad`` flag and the decoded record fields (null on bad lines)."""
+    parsed, fields = columns or record_columns()
+    return feed.withColumn("_p", parsed).select(*feed.columns, *fields)
 
 
 class BadLineError(ValueError):
@@ -87,8 +92,11 @@ def feed_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> D
 
 
 def feed_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine output: every line that is not one JSON object, as received."""
-    return decode_feed(comment_feed(spark, tables_dir)).where("bad").select(*BAD_COLUMNS)
+    """The quarantine table: every line that is not one JSON object, as received, and nothing else."""
+    out_dir = new_work_dir(spark, "feed_bad_lines")
+    bad = decode_feed(comment_feed(spark, tables_dir)).where("bad").select(*BAD_COLUMNS)
+    bad.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(bad.schema).parquet(out_dir)
 
 
 def validation_report_of(feed: DataFrame, strict: bool = False) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,21 +23,24 @@ from reviewlens.functions.brands import (DEFAULT_DICTIONARY, FALLBACK_LABEL, bra
                                          load_dictionary)
 from reviewlens.functions.decode import comment_id_key
 from reviewlens.functions.text import CRLF, row_text
-from reviewlens.operators.ranking import count_by, first_keys, newest_first_from_counts, rank_within, top_n
+from reviewlens.operators.ranking import count_by, first_keys, newest_first_from_counts, rank_order, rank_within, top_n
 from reviewlens.operators.snapshot import snapshot_frames
 from reviewlens.session import new_work_dir
 from reviewlens.sources.collection import brand_aliases
 from reviewlens.sources.feed import feed_path, read_feed_stream
-from reviewlens.streaming.jobs import FeedStream, MaintainedTable
+from reviewlens.streaming.jobs import FeedStream, MaintainedTable, Span
 
 Console = Callable[[str], None]
-Hook = Callable[[FeedStream, int], None]
+Hook = Callable[[FeedStream, int, Span], None]
 
 # Landed files that one micro-batch takes at most; a backlog becomes several micro-batches.
 FILES_PER_TRIGGER = 1000
 
 HOUR = 3600
 
+# Batches whose rows are shown from one read.
+BATCHES_SHOWN = 10_000
+
 
 def _print(text: str) -> None:
     sys.stdout.write(text + "\n")
@@ -47,14 +52,6 @@ def _good(decoded: DataFrame, width: int) -> DataFrame:
     return decoded.where(~F.col("bad")).withColumn("batch_id", arrival_second("received_at", width))
 
 
-def _sum_counts(parts: DataFrame, keys: list[str]) -> DataFrame:
-    return parts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"))
-
-
-def _ranked(parts: DataFrame, key: str) -> DataFrame:
-    return rank_within(_sum_counts(parts, ["batch_id", key]), "batch_id", key)
-
-
 def keyed_counts(key: str, key_of: Callable[[DataFrame], Column], width: int = 1) -> Callable[[DataFrame], DataFrame]:
     """Lines per (arrival batch, key). Bad lines count under ``good = false``, so every batch with any line has a row."""
     def partial(decoded: DataFrame) -> DataFrame:
@@ -65,33 +62,31 @@ def keyed_counts(key: str, key_of: Callable[[DataFrame], Column], width: int = 1
     return partial
 
 
-def ranking_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1,
-                  snapshot: bool = False, keep: int | None = None) -> MaintainedTable:
-    """Counts of good lines per (arrival batch, key), published as a ranking (its first ``keep`` rows, if given)."""
-    def ranking(parts: DataFrame) -> DataFrame:
-        ranked = _ranked(parts.where(F.col("good")), key)
-        return ranked if keep is None else top_n(ranked, keep)
+def ranked_good(key: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds the rank of good counts within their batch; that of bad lines is null."""
+    order = Window.partitionBy("batch_id").orderBy(F.desc("good"), *rank_order(key))
+    return lambda rows: rows.withColumn("rnk", F.when(F.col("good"), F.row_number().over(order).cast("long")))
 
-    def frames(parts: DataFrame, published) -> DataFrame:
-        # The ranking of these batches was just published: frame it instead of ranking again.
-        ranked = published("ranking").select("batch_id", key, "cnt", "rnk")
-        return snapshot_frames(ranked, "batch_id", key, batches=parts.select("batch_id"))
 
-    return MaintainedTable(name, keyed_counts(key, key_of, width), {"ranking": ranking},
-                           derived={"snapshot": frames} if snapshot else {})
+def ranking_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1, snapshot: bool = False) -> MaintainedTable:
+    """Counts of lines per (arrival batch, key), the good ones ranked."""
+    frames = lambda rows: snapshot_frames(rows.where("good"), "batch_id", key, batches=rows)
+    return MaintainedTable(name, keyed_counts(key, key_of, width), ["batch_id", key, "good"], finish=ranked_good(key), before=width - 1,
+                           derived={f"{name}_snapshot": frames} if snapshot else {})
 
 
-def counts_table(name: str, key: str, key_of: Callable[[DataFrame], Column], width: int = 1) -> MaintainedTable:
-    """Counts of good lines per (arrival batch, key), unranked."""
+def counts_table(name: str, key: str, key_of: Callable[[DataFrame], Column]) -> MaintainedTable:
+    """Counts of good lines per (arrival second, key), unranked."""
     def partial(decoded: DataFrame) -> DataFrame:
-        good = _good(decoded, width)
+        good = _good(decoded, 1)
         return count_by(good.select("batch_id", key_of(good).alias(key)), ["batch_id", key])
 
-    return MaintainedTable(name, partial, {"counts": lambda parts: _sum_counts(parts, ["batch_id", key])})
+    return MaintainedTable(name, partial, ["batch_id", key])
 
 
 def brand_key(dictionary=DEFAULT_DICTIONARY, fallback: str = FALLBACK_LABEL):
-    return lambda df: brand_of(F.col("reference_name"), dictionary, fallback)
+    brand = brand_of("reference_name", dictionary, fallback)
+    return lambda df: brand
 
 
 def product_key(df: DataFrame) -> Column:
@@ -104,30 +99,27 @@ def id_key(df: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- side outputs
 
-def console_head(table: str, result: str, key: str, n: int, order: str = "rnk",
-                 console: Console = _print) -> Hook:
-    """After each micro-batch, print the first ``n`` rows of each batch it touched under a header."""
-    def hook(stream: FeedStream, epoch_id: int) -> None:
-        rows = stream.published(table, result, epoch_id)
-        if order != "rnk":
-            rows = first_keys(rows, "batch_id", key, n, "rnk")
-        head = rows.where(F.col("rnk") <= n).orderBy("batch_id", "rnk").select(
-            "batch_id", row_text(key, "cnt").alias("text"))
-        current = None
-        for r in head.toLocalIterator(prefetchPartitions=True):
-            if r["batch_id"] != current:
-                current = r["batch_id"]
-                console("-" * 43 + f"\nBatch: {current}\n" + "-" * 43)
-            console(r["text"])
-    return hook
-
+def show_batches(table: str, key: str, head: int | None, viewer: Callable[[int, str], None] | None = None, console: Console = _print) -> Hook:
+    """After each micro-batch, show the batches it touched in time order.
 
-def deliver_frames(table: str, viewer: Callable[[int, str], None]) -> Hook:
-    """After each micro-batch, send the frames of the batches it touched to ``viewer``, in batch order."""
-    def hook(stream: FeedStream, epoch_id: int) -> None:
-        frames = stream.published(table, "snapshot", epoch_id).orderBy("batch_id")
-        for r in frames.toLocalIterator(prefetchPartitions=True):
-            viewer(r["batch_id"], r["snapshot"])
+    The first ``head`` rows of each are printed under a header. A viewer gets a text of
+    all rows. Both come from one read, of a bounded number of batches at a time.
+    """
+    def hook(stream: FeedStream, epoch_id: int, span: Span) -> None:
+        rows = stream.store.own(epoch_id, table)
+        if "rnk" not in rows.columns:
+            rows = first_keys(rows, "batch_id", key, head, "rnk")
+        # Seconds with bad lines only have a row without a rank, and send an empty text.
+        shown = rows if viewer else rows.where(F.col("rnk") <= head)
+        shown = shown.select("batch_id", "rnk", F.when(F.col("rnk").isNotNull(), row_text(key, "cnt")).alias("text"))
+        for low in range(span[0], span[1] + 1, BATCHES_SHOWN):
+            part = shown.where(F.col("batch_id").between(low, low + BATCHES_SHOWN - 1)).collect()
+            for batch_id, found in groupby(sorted(part, key=lambda r: (r["batch_id"], r["rnk"] or 0)), key=lambda r: r["batch_id"]):
+                lines = [r["text"] for r in found if r["text"] is not None]
+                if head and lines:
+                    console("\n".join(["-" * 43, f"Batch: {batch_id}", "-" * 43, *lines[:head]]))
+                if viewer:
+                    viewer(batch_id, "".join(line + CRLF for line in [*lines, ""]))
     return hook
 
 
@@ -155,7 +147,7 @@ def feed_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 
 def feed_stream(spark: SparkSession, out_dir: str, tables: list[MaintainedTable], hooks: list[Hook] = ()) -> FeedStream:
     stream = FeedStream(spark, out_dir, tables)
-    stream.after_batch = [lambda epoch_id, hook=hook: hook(stream, epoch_id) for hook in hooks]
+    stream.after_batch = [lambda epoch_id, span, hook=hook: hook(stream, epoch_id, span) for hook in hooks]
     return stream
 
 
@@ -173,12 +165,7 @@ def run_job(spark: SparkSession, job: str, source: DataFrame, tables: list[Maint
 
 
 def read_ranking(stream: FeedStream, table: str, key: str) -> DataFrame:
-    return stream.result(table, "ranking").select(
-        F.col("batch_id").cast("long"), key, F.col("cnt").cast("long"), F.col("rnk").cast("long"))
-
-
-def read_counts(stream: FeedStream, table: str, key: str) -> DataFrame:
-    return stream.result(table, "counts").select(F.col("batch_id").cast("long"), key, F.col("cnt").cast("long"))
+    return stream.result(table).where("good").select("batch_id", key, "cnt", "rnk")
 
 
 # ---------------------------------------------------------------- brand rankings
@@ -188,13 +175,8 @@ def brand_ranking_stream(spark: SparkSession, source: DataFrame, work_dir: str |
                          viewer: Callable[[int, str], None] | None = None,
                          console: Console = _print, stop_after: int | None = None) -> FeedStream:
     """The flagship job: per arrival batch, rank brands of good lines; publish, print, send frames."""
-    tables = [ranking_table("brands", "brand", brand_key(dictionary), width, snapshot=viewer is not None)]
-    hooks = []
-    if head:
-        hooks.append(console_head("brands", "ranking", "brand", head, console=console))
-    if viewer is not None:
-        hooks.append(deliver_frames("brands", viewer))
-    return run_job(spark, "stream_brand_ranking", source, tables, hooks, work_dir, stop_after)
+    hooks = [show_batches("brands", "brand", head, viewer, console)] if head or viewer else []
+    return run_job(spark, "stream_brand_ranking", source, [ranking_table("brands", "brand", brand_key(dictionary), width)], hooks, work_dir, stop_after)
 
 
 def stream_brand_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,8 +198,9 @@ def stream_brand_top9(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_brand_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The viewer frame of every arrival second with any line (a bare CRLF if none were good)."""
-    stream = brand_ranking_stream(spark, feed_source(spark, tables_dir), head=None, viewer=FrameLog())
-    return stream.result("brands", "snapshot").select(F.col("batch_id").cast("long"), "snapshot")
+    tables = [ranking_table("brands", "brand", brand_key(), snapshot=True)]
+    stream = run_job(spark, "stream_brand_snapshot", feed_source(spark, tables_dir), tables, [show_batches("brands", "brand", None, FrameLog())])
+    return stream.result("brands_snapshot")
 
 
 def stream_brand_ranking_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,10 +215,9 @@ def stream_brand_ranking_custom_dictionary(spark: SparkSession, tables_dir: str)
     per_title = keyed_counts("reference_name", product_key)
 
     def partial(decoded: DataFrame) -> DataFrame:
-        named = brand_of_titles(per_title(decoded), "reference_name", dictionary)
-        return _sum_counts(named, ["batch_id", "brand", "good"])
+        return brand_of_titles(per_title(decoded), "reference_name", dictionary).select("batch_id", "brand", "good", "cnt")
 
-    table = MaintainedTable("brands", partial, {"ranking": lambda parts: _ranked(parts.where(F.col("good")), "brand")})
+    table = MaintainedTable("brands", partial, ["batch_id", "brand", "good"], finish=ranked_good("brand"))
     stream = run_job(spark, "stream_brand_ranking_custom_dictionary", feed_source(spark, tables_dir), [table])
     return read_ranking(stream, "brands", "brand")
 
@@ -247,20 +229,21 @@ def stream_brand_ranking_sliding(spark: SparkSession, tables_dir: str, length: i
         # Each line counts in the windows starting at its second and the length-1 seconds before.
         starts = good.select(
             F.explode(F.sequence(F.col("batch_id") - (length - 1), F.col("batch_id"))).alias("batch_id"),
-            brand_of("reference_name").alias("brand"))
-        return count_by(starts, ["batch_id", "brand"])
+            brand_of("reference_name").alias("brand"), F.lit(True).alias("good"))
+        return count_by(starts, ["batch_id", "brand", "good"])
 
-    table = MaintainedTable("sliding", partial, {"ranking": lambda parts: _ranked(parts, "brand")})
+    table = MaintainedTable("sliding", partial, ["batch_id", "brand", "good"], finish=ranked_good("brand"), before=length - 1)
     stream = run_job(spark, "stream_brand_ranking_sliding", feed_source(spark, tables_dir), [table])
     return read_ranking(stream, "sliding", "brand")
 
 
-def running_totals_of(counts: DataFrame, labels: list[str | None]) -> DataFrame:
+def running_totals_of(counts: DataFrame, labels: list[str | None], before: DataFrame | None = None) -> DataFrame:
     """Per-brand totals up to each second with any line, ranked within the second.
 
     ``counts`` has lines per (batch_id, brand, good); ``labels`` are all brands that
-    can occur. Seconds are summed up within their hour, on top of the totals of all
-    earlier hours, so no task walks through the whole history.
+    can occur; ``before`` has the total ``cnt`` of each brand before the first second.
+    Seconds are summed up within their hour, on top of the totals of all earlier hours,
+    so no task walks through a long history.
     """
     hour = window_start(F.col("batch_id"), HOUR)
     seconds = counts.select("batch_id").distinct()
@@ -269,9 +252,11 @@ def running_totals_of(counts: DataFrame, labels: list[str | None]) -> DataFrame:
     own = counts.where(F.col("good")).select(F.col("batch_id").alias("_s"), F.col("brand").alias("_b"), F.col("cnt").alias("_n"))
     joined = (grid.join(own, (F.col("batch_id") == F.col("_s")) & F.col("brand").eqNullSafe(F.col("_b")), "left")
               .select("batch_id", "brand", hour.alias("_hour"), F.coalesce("_n", F.lit(0)).alias("_n")))
-    before = Window.partitionBy("brand").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (joined.groupBy("_hour", "brand").agg(F.sum("_n").alias("_h"))
-               .select(F.col("_hour").alias("_ch"), F.col("brand").alias("_cb"), F.coalesce(F.sum("_h").over(before), F.lit(0)).alias("_carry")))
+    hours = joined.groupBy("_hour", "brand").agg(F.sum("_n").alias("_h"))
+    if before is not None:
+        hours = hours.unionByName(before.select(F.lit(-2 ** 62).alias("_hour"), "brand", F.col("cnt").alias("_h")))
+    earlier = Window.partitionBy("brand").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(F.col("_hour").alias("_ch"), F.col("brand").alias("_cb"), F.coalesce(F.sum("_h").over(earlier), F.lit(0)).alias("_carry"))
     within = Window.partitionBy("brand", "_hour").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     totals = (joined.withColumn("_upto", F.sum("_n").over(within))
               .join(carried, (F.col("_hour") == F.col("_ch")) & F.col("brand").eqNullSafe(F.col("_cb")))
@@ -279,55 +264,88 @@ def running_totals_of(counts: DataFrame, labels: list[str | None]) -> DataFrame:
     return rank_within(totals.where(F.col("cnt") > 0), "batch_id", "brand")
 
 
-def running_totals_stream(spark: SparkSession, source: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """Keep lines per second and brand; the totals up to every second follow from them."""
-    table = MaintainedTable("totals", keyed_counts("brand", brand_key()),
-                            {"counts": lambda parts: _sum_counts(parts, ["batch_id", "brand", "good"])})
-    stream = run_job(spark, "stream_brand_running_totals", source, [table], work_dir=work_dir)
-    return running_totals_of(stream.result("totals", "counts"), [*labels_in(DEFAULT_DICTIONARY), None])
+def keep_leaderboard(stream: FeedStream, epoch_id: int, span: Span) -> None:
+    """Write the totals of the seconds from the first touched one on, on top of those before it.
+
+    Nothing earlier is read but the last leaderboard before that second. Lines that
+    arrive late for their second, in another receiver's file, raise the later ones too.
+    """
+    store = stream.store
+    high = max(span[1], store.state.get("last_second", span[1]))
+    counts = store.around("brands", span[0], high)
+    board = running_totals_of(counts, [*labels_in(DEFAULT_DICTIONARY), None], store.last_before("leaderboard", span[0]))
+    store.write(epoch_id, "leaderboard", board, (span[0], high))
+    store.state["last_second"] = high
+
+
+def running_totals_stream(spark: SparkSession, source: DataFrame, work_dir: str | None = None, stop_after: int | None = None) -> FeedStream:
+    """Counts per second, and a leaderboard of totals that each micro-batch continues."""
+    return run_job(spark, "stream_brand_running_totals", source, [ranking_table("brands", "brand", brand_key())], [keep_leaderboard], work_dir, stop_after)
 
 
 def stream_brand_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live leaderboard: per-brand good lines up to each arrival second with any line."""
-    return running_totals_stream(spark, feed_source(spark, tables_dir))
+    return running_totals_stream(spark, feed_source(spark, tables_dir)).result("leaderboard").select("batch_id", "brand", "cnt", "rnk")
 
 
 # ---------------------------------------------------------------- messages to a viewer
 
-def message_table() -> MaintainedTable:
-    """The brand ranking with the messages that each arrival second sends: one for each row, then a bare line end."""
-    table = ranking_table("brands", "brand", brand_key())
+def messages_of(ranked: DataFrame, sent: int = 0) -> DataFrame:
+    """The messages of each arrival second, one for each ranked row and then a bare line end, numbered on from ``sent``."""
+    texts = ranked.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.when(F.col("good"), F.struct("rnk", row_text("brand", "cnt").alias("text"))))).alias("_rows"))
+    texts = texts.select("batch_id", window_start(F.col("batch_id"), HOUR).alias("_hour"),
+                         F.concat(F.transform("_rows", lambda row: F.concat(row["text"], F.lit(CRLF))), F.array(F.lit(CRLF))).alias("_messages"))
+    earlier = lambda w, n: F.coalesce(F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per hour goes through a single task.
+    hours = texts.groupBy("_hour").agg(F.sum(F.size("_messages")).alias("_n")).select("_hour", earlier(Window.orderBy("_hour"), "_n").alias("_hours"))
+    seconds = texts.withColumn("_seconds", earlier(Window.partitionBy("_hour").orderBy("batch_id"), F.size("_messages"))).join(hours, "_hour")
+    return seconds.select("batch_id", (F.col("_hours") + F.col("_seconds") + sent + 1).alias("_first"), F.posexplode("_messages").alias("_at", "message")).select(
+        (F.col("_first") + F.col("_at")).cast("long").alias("message_no"), "batch_id", "message")
+
+
+def append_messages(settle: int) -> Hook:
+    """Append the messages of all seconds that are ``settle`` seconds old by the newest arrival.
 
-    def messages(parts: DataFrame, published) -> DataFrame:
-        ranked = published("ranking")
-        rows = ranked.select("batch_id", F.col("rnk").alias("pos"), F.concat(row_text("brand", "cnt"), F.lit(CRLF)).alias("message"))
-        ends = (parts.select("batch_id").distinct().join(ranked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")), "batch_id", "left")
-                .select("batch_id", (F.coalesce("_n", F.lit(0)) + 1).cast("long").alias("pos"), F.lit(CRLF).alias("message")))
-        return rows.unionByName(ends)
+    A second's messages are sent once, with its whole counts, and keep their numbers.
+    Lines that come later than that for their second still count in the rankings, but
+    send nothing. The log, its length and the second it reaches are committed together.
+    """
+    def hook(stream: FeedStream, epoch_id: int, span: Span) -> None:
+        store = stream.store
+        newest = max(span[1], store.state.get("newest", span[1]))
+        done = store.state.get("done", min(span[0], newest - settle) - 1)  # the log holds all seconds up to this one
+        ready = store.around("brands", done + 1, newest - settle)
+        if ready is not None:
+            store.write(epoch_id, "messages", messages_of(ready, store.state.get("sent", 0)))
+            store.state["sent"] = store.own(epoch_id, "messages").agg(F.max("message_no")).first()[0] or store.state.get("sent", 0)
+        store.state |= {"newest": newest, "done": max(done, newest - settle)}
+    return hook
 
-    table.derived = {"messages": messages}
-    return table
 
+def message_log(stream: FeedStream) -> DataFrame:
+    """All messages in order: those sent, then those that the youngest seconds will send if nothing more arrives for them."""
+    store = stream.store
+    store.refresh()
+    if "done" not in store.state:
+        return messages_of(store.read("brands"))
+    young = store.around("brands", store.state["done"] + 1, store.state["newest"])
+    parts = [store.read("messages")] if "messages" in store.tables else []
+    parts += [messages_of(young, store.state.get("sent", 0))] if young is not None else []
+    return reduce(DataFrame.unionByName, parts)
 
-def message_log(messages: DataFrame) -> DataFrame:
-    """All messages, numbered from 1 in time order and in their order within each second."""
-    sizes = messages.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).withColumn("_hour", window_start(F.col("batch_id"), HOUR))
-    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row per hour goes through a single task.
-    hours = sizes.groupBy("_hour").agg(F.sum("_n").alias("_n")).select("_hour", earlier(Window.orderBy("_hour")).alias("_hours"))
-    seconds = (sizes.withColumn("_seconds", earlier(Window.partitionBy("_hour").orderBy("batch_id")))
-               .join(hours, "_hour").select("batch_id", (F.col("_hours") + F.col("_seconds")).alias("_before")))
-    return messages.join(seconds, "batch_id").select((F.col("_before") + F.col("pos")).cast("long").alias("message_no"), "batch_id", "message")
+
+#: Receivers land a file for each minute of arrivals, so a second is whole after two.
+SETTLE = 120
 
 
 def start_brand_messages(spark: SparkSession, source: DataFrame, work_dir: str, every: str = "1 second",
-                         console: Console | None = None) -> tuple[FeedStream, StreamingQuery]:
-    """Rank brands and store messages in a new micro-batch ``every`` so often, until the query is stopped.
+                         console: Console | None = None, settle: int = SETTLE) -> tuple[FeedStream, StreamingQuery]:
+    """Rank brands and append messages in a new micro-batch ``every`` so often, until the query is stopped.
 
     Started again on the same ``work_dir``, it goes on where it stopped.
     """
-    hooks = [console_head("brands", "ranking", "brand", 9, console=console)] if console else []
-    stream = feed_stream(spark, f"{work_dir}/out", [message_table()], hooks)
+    hooks = [append_messages(settle), *([show_batches("brands", "brand", 9, console=console)] if console else [])]
+    stream = feed_stream(spark, f"{work_dir}/out", [ranking_table("brands", "brand", brand_key())], hooks)
     return stream, stream.start(source, f"{work_dir}/checkpoint", every)
 
 
@@ -338,7 +356,7 @@ def live_brand_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         query.processAllAvailable()
     finally:
         query.stop()
-    return message_log(stream.result("brands", "messages"))
+    return message_log(stream)
 
 
 def leader_changes_of(ranked: DataFrame) -> DataFrame:
@@ -376,30 +394,28 @@ def stream_product_ranking(spark: SparkSession, tables_dir: str, head: int = 3)
     return _products(spark, tables_dir, "stream_product_ranking", head=head)
 
 
-def _products(spark: SparkSession, tables_dir: str, job: str, width: int = 1, keep: int | None = None,
-              head: int | None = None) -> DataFrame:
-    tables = [ranking_table("products", "reference_name", product_key, width, keep=keep)]
-    hooks = [console_head("products", "ranking", "reference_name", head)] if head else []
+def _products(spark: SparkSession, tables_dir: str, job: str, width: int = 1, head: int | None = None) -> DataFrame:
+    tables = [ranking_table("products", "reference_name", product_key, width)]
+    hooks = [show_batches("products", "reference_name", head)] if head else []
     stream = run_job(spark, job, feed_source(spark, tables_dir), tables, hooks)
     return read_ranking(stream, "products", "reference_name")
 
 
 def stream_product_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The console head of the product ranking: three titles per arrival second."""
-    return _products(spark, tables_dir, "stream_product_top3", keep=3, head=3)
+    return top_n(_products(spark, tables_dir, "stream_product_top3", head=3), 3)
 
 
 def stream_product_ranking_minute_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most commented titles per arrival minute."""
-    return _products(spark, tables_dir, "stream_product_ranking_minute_top3", width=60, keep=3)
+    return top_n(_products(spark, tables_dir, "stream_product_ranking_minute_top3", width=60), 3)
 
 
 def stream_comment_id_counts(spark: SparkSession, tables_dir: str, head: int = 10) -> DataFrame:
     """Per arrival second, good lines per comment-id key; the first 10 keys printed."""
-    tables = [counts_table("ids", "comment_id", id_key, 1)]
-    hooks = [console_head("ids", "counts", "comment_id", head, order="key")]
-    stream = run_job(spark, "stream_comment_id_counts", feed_source(spark, tables_dir), tables, hooks)
-    return read_counts(stream, "ids", "comment_id")
+    stream = run_job(spark, "stream_comment_id_counts", feed_source(spark, tables_dir), [counts_table("ids", "comment_id", id_key)],
+                     [show_batches("ids", "comment_id", head)])
+    return stream.result("ids").select("batch_id", "comment_id", "cnt")
 
 
 def stream_comment_id_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,14 +429,10 @@ def stream_timestamps_newest_first(spark: SparkSession, tables_dir: str) -> Data
     def partial(decoded: DataFrame) -> DataFrame:
         return count_by(_good(decoded, 1).select("batch_id", "time_stamp"), ["batch_id", "time_stamp"])
 
-    def finish(parts: DataFrame) -> DataFrame:
-        counts = _sum_counts(parts, ["batch_id", "time_stamp"])
-        return newest_first_from_counts(counts, "batch_id", "time_stamp", "cnt")
-
-    table = MaintainedTable("times", partial, {"ranking": finish})
+    ranked = lambda counts: newest_first_from_counts(counts, "batch_id", "time_stamp", "cnt")
+    table = MaintainedTable("times", partial, ["batch_id", "time_stamp"], derived={"times_ranked": ranked})
     stream = run_job(spark, "stream_timestamps_newest_first", feed_source(spark, tables_dir), [table])
-    return stream.result("times", "ranking").select(
-        F.col("batch_id").cast("long"), F.col("time_stamp").cast("long"), F.col("rnk").cast("long"))
+    return stream.result("times_ranked").select("batch_id", "time_stamp", "rnk")
 
 
 def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,14 +444,9 @@ def stream_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.count(F.when(~F.col("bad"), 1)).alias("good_lines"),
                      F.count(F.when(F.col("bad"), 1)).alias("bad_lines")))
 
-    def finish(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("batch_id").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("lines", "good_lines", "bad_lines")])
-
-    table = MaintainedTable("sizes", partial, {"sizes": finish})
+    table = MaintainedTable("sizes", partial, ["batch_id"], ["lines", "good_lines", "bad_lines"])
     stream = run_job(spark, "stream_batch_sizes", feed_source(spark, tables_dir), [table])
-    return stream.result("sizes", "sizes").select(
-        F.col("batch_id").cast("long"), "lines", "good_lines", "bad_lines")
+    return stream.result("sizes").select("batch_id", "lines", "good_lines", "bad_lines")
 
 
 def stream_first_seen_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

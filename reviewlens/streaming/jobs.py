@@ -1,133 +1,100 @@
 """A restartable feed stream that maintains per-batch result tables.
 
 The feed is read as a file stream (replayable, offsets in the checkpoint).
-Each micro-batch is decoded once and cached for its outputs: bad lines go to
-a quarantine table, and each maintained table gets the micro-batch's
-*partial* rows (additive counts per arrival batch). The result rows of the
-arrival batches that the micro-batch touched are then computed from all
-stored partials of those batches and published under the micro-batch's id;
-readers take the newest rows of each arrival batch. Counts therefore reset per
-arrival batch (never carried between seconds), an arrival second split across
-two micro-batches is still counted whole, and a micro-batch that is run again
-after a failure or restart replaces its own rows instead of adding to them.
-
-A micro-batch computes and writes only its own arrival batches, however much
-the hour around them holds, and its writes are spread over tasks.
+Each micro-batch is decoded once. Each maintained table gets the result rows of the arrival batches that the micro-batch touched:
+its own counts, added to those published for the same batches before. Counts
+therefore reset per arrival batch (never carried between seconds), an arrival
+second split across two micro-batches is still counted whole, and a micro-batch
+that is run again after a failure or restart replaces its own rows instead of
+adding to them.
+
+Three small jobs do a micro-batch: one finds its bounds, one decodes, counts, ranks and
+writes, one reads what the console and the viewer get. Bad lines take one more.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.operators.partials import latest, unit_path, with_other_units, write_unit
-from reviewlens.plans.feed import BAD_COLUMNS, decode_feed
+from reviewlens.functions.batching import arrival_second
+from reviewlens.plans.feed import BAD_COLUMNS, decode_feed, record_columns
+from reviewlens.streaming.store import StoredStream
 
-Finish = Callable[[DataFrame], DataFrame]
-AfterBatch = Callable[[int], None]
+Span = tuple[int, int]
+AfterBatch = Callable[[int, Span], None]
 
-
-def unit_of(epoch_id: int) -> str:
-    """Name of a micro-batch's folders; names sort like the micro-batches."""
-    return f"u{epoch_id:012d}"
+#: Bounds of the batches of a micro-batch without lines.
+NOTHING: Span = (1, 0)
 
 
 @dataclass
 class MaintainedTable:
-    """A result table kept current from additive partial rows.
+    """A result table kept current from additive rows.
 
-    ``partial`` maps a decoded micro-batch (``decode_feed`` columns) to
-    partial rows with a ``batch_id`` column; ``results`` maps each result
-    name to a function from all partial rows of the touched batches to result
-    rows. ``derived`` results are computed after those, from the partial rows
-    and a reader of what was just published.
+    ``partial`` maps a decoded micro-batch (``decode_feed`` columns) to rows with a
+    ``batch_id`` column; rows with equal ``keys`` are one, with ``sums`` added up.
+    ``finish`` adds columns to the summed rows of whole batches, such as their rank.
+    A batch id lies up to ``before`` seconds before the arrival of its lines.
+    ``derived`` tables are computed from the rows just written.
     """
 
     name: str
     partial: Callable[[DataFrame], DataFrame]
-    results: dict[str, Finish] = field(default_factory=dict)
-    derived: dict[str, Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]] = field(default_factory=dict)
+    keys: Sequence[str]
+    sums: Sequence[str] = ("cnt",)
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    before: int = 0
+    derived: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
 
-class FeedStream:
+class FeedStream(StoredStream):
     """Run a set of maintained tables over a stream of feed rows."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, tables: Sequence[MaintainedTable],
-                 after_batch: Sequence[AfterBatch] = (), quarantine: bool = True):
-        self.spark = spark
-        self.out_dir = out_dir.rstrip("/")
-        self.tables = list(tables)
-        self.after_batch = list(after_batch)
-        self.quarantine = quarantine
-        self.completed = 0
-
-    def path(self, table: str, part: str) -> str:
-        return f"{self.out_dir}/{table}/{part}"
+    def __init__(self, spark: SparkSession, out_dir: str, tables: Sequence[MaintainedTable], after_batch: Sequence[AfterBatch] = ()):
+        super().__init__(spark, out_dir)
+        self.tables, self.after_batch, self.columns = list(tables), list(after_batch), record_columns()
 
-    def quarantine_path(self) -> str:
-        return f"{self.out_dir}/quarantine"
-
-    def result(self, table: str, result: str) -> DataFrame:
+    def result(self, table: str) -> DataFrame:
         """The current rows of every arrival batch."""
-        return latest(self.spark.read.parquet(self.path(table, result)))
-
-    def published(self, table: str, result: str, epoch_id: int) -> DataFrame:
-        """The rows that one micro-batch published: those of the arrival batches it touched."""
-        return self.spark.read.parquet(unit_path(self.path(table, result), unit_of(epoch_id)))
-
-    def _publish(self, table: MaintainedTable, decoded: DataFrame, epoch_id: int) -> None:
-        unit, partials = unit_of(epoch_id), self.path(table.name, "partials")
-        part = table.partial(decoded).persist()
-        try:
-            write_unit(part, partials, unit)
-            parts = with_other_units(part, partials, unit)
-            for name, finish in table.results.items():
-                write_unit(finish(parts), self.path(table.name, name), unit)
-            for name, derive in table.derived.items():
-                rows = derive(parts, lambda result: self.published(table.name, result, epoch_id))
-                write_unit(rows, self.path(table.name, name), unit)
-        finally:
-            part.unpersist()
-
-    def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        decoded = decode_feed(batch).persist()
+        return self.store.read(table)
+
+    def quarantine(self) -> DataFrame:
+        return self.store.read("quarantine")
+
+    def _publish(self, table: MaintainedTable, decoded: DataFrame, epoch_id: int, span: Span) -> None:
+        rows = table.partial(decoded).withColumn("_new", F.lit(True))
+        low, high = span = (span[0] - table.before, span[1]) if span != NOTHING else NOTHING
+        earlier = self.store.around(table.name, low, high)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.select(*[c for c in rows.columns if c != "_new"], F.lit(False).alias("_new")))
+        whole = rows.groupBy(*table.keys).agg(*[F.sum(c).cast("long").alias(c) for c in table.sums], F.max("_new").alias("_new"))
+        if earlier is not None:
+            touched = F.max("_new").over(Window.partitionBy("batch_id"))
+            whole = whole.withColumn("_new", touched).where("_new")
+        self.store.write(epoch_id, table.name, table.finish(whole.drop("_new")), span)
+        for name, derive in table.derived.items():
+            self.store.write(epoch_id, name, derive(self.store.own(epoch_id, table.name)), span)
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        second = arrival_second("received_at")
+        low, high = batch.agg(F.min(second), F.max(second)).first()
+        span = NOTHING if low is None else (low, high)
+        seen = Observation()
+        decoded = decode_feed(batch, self.columns).observe(seen, F.count_if("bad").alias("bad"))
+        # One table decodes while it counts; several share the decoded lines.
+        decoded = decoded.persist() if len(self.tables) > 1 else decoded
         try:
-            if self.quarantine:
-                write_unit(decoded.where(F.col("bad")).select(*BAD_COLUMNS), self.quarantine_path(), unit_of(epoch_id))
             for table in self.tables:
-                self._publish(table, decoded, epoch_id)
-            for hook in self.after_batch:
-                hook(epoch_id)
+                if span != NOTHING or table.name not in self.store.tables:
+                    self._publish(table, decoded, epoch_id, span)
+            if "quarantine" not in self.store.tables or (span != NOTHING and seen.get["bad"]):
+                self.store.write(epoch_id, "quarantine", decode_feed(batch, self.columns).where("bad").select(*BAD_COLUMNS))
+            if span != NOTHING:
+                for hook in self.after_batch:
+                    hook(epoch_id, span)
         finally:
             decoded.unpersist()
-        self.completed += 1
-
-    def start(self, source: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start the query: process what is available and stop, or take a micro-batch every ``every`` until stopped."""
-        writer = source.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start()
-
-    def run(self, source: DataFrame, checkpoint: str, stop_after: int | None = None,
-            poll_seconds: float = 0.05) -> None:
-        """Process everything available, then stop; or stop once ``stop_after`` batches completed.
-
-        A stopped run resumes from ``checkpoint`` when run again; a batch
-        interrupted by the stop is run again then and replaces its own rows.
-        """
-        query = self.start(source, checkpoint)
-        if stop_after is None:
-            query.awaitTermination()
-            return
-        start = self.completed
-        while query.isActive and self.completed - start < stop_after:
-            time.sleep(poll_seconds)
-        query.stop()
-        exc = query.exception()
-        if exc is not None:
-            raise exc

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.batching import arrival_second
-from reviewlens.operators.partials import UNIT, write_unit
 from reviewlens.plans.feed import decode_feed
-from reviewlens.streaming.jobs import unit_of
-from reviewlens.streaming.landing import LandingStream
+from reviewlens.streaming.store import StoredStream
 
 
 def counted_titles(source: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def counted_titles(source: DataFrame) -> DataFrame:
         F.min("_now").alias("_since"), F.max("_now").alias("_until"))
 
 
-class FirstSeenTitles(LandingStream):
+class FirstSeenTitles(StoredStream):
     """Keep the titles seen across micro-batches; record each as new once."""
 
     def start(self, source: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -39,18 +37,17 @@ class FirstSeenTitles(LandingStream):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start()
 
-    def on_batch(self, batch: DataFrame, epoch_id: int) -> None:
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select("reference_name", F.col("_first.recv_seq").alias("first_seq"),
                             F.col("_first.batch_id").alias("first_batch"), "lines", (F.col("_since") == F.col("_until")).alias("new"))
-        write_unit(rows, self.path("titles"), unit_of(epoch_id))
-        self.completed += 1
+        self.store.write(epoch_id, "titles", rows.withColumn("epoch", F.lit(epoch_id)))
 
     def result(self) -> DataFrame:
         """Every title as its latest micro-batch left it."""
-        rows = self.spark.read.parquet(self.path("titles"))
-        newest = rows.groupBy("reference_name").agg(F.max_by(F.struct("first_seq", "first_batch", "lines"), UNIT).alias("_row"))
+        rows = self.store.read("titles")
+        newest = rows.groupBy("reference_name").agg(F.max_by(F.struct("first_seq", "first_batch", "lines"), "epoch").alias("_row"))
         return newest.select("reference_name", "_row.*")
 
     def new_titles(self) -> DataFrame:
         """Each title as recorded in the micro-batch where it first arrived."""
-        return self.spark.read.parquet(self.path("titles")).where("new").drop("new", UNIT)
+        return self.store.read("titles").where("new").drop("new", "epoch")

@@ -49,10 +49,11 @@ def test_late_lines_per_second(spark, folder):
         rec = record(line)
         if rec is None or rec[2] is None:
             continue
-        if best is not None and rec[2] < best:
+        at = rec[2] // 1000 if rec[2] >= 100_000_000_000 else rec[2]  # some producers write milliseconds
+        if best is not None and at < best:
             n, lag = expected.get(second, (0, 0))
-            expected[second] = (n + 1, max(lag, best - rec[2]))
-        best = rec[2] if best is None else max(best, rec[2])
+            expected[second] = (n + 1, max(lag, best - at))
+        best = at if best is None else max(best, at)
     got = {r["batch_id"]: (r["late_lines"], r["max_lag"])
            for r in feed.stream_late_lines_per_second(spark, tables_dir(folder)).collect()}
     assert got == expected

@@ -114,7 +114,7 @@ def test_second_split_across_micro_batches_counts_whole(spark, scratch):
     got = sorted((r["batch_id"] - int(T0.replace(tzinfo=dt.timezone.utc).timestamp()), r["brand"], r["cnt"], r["rnk"])
                  for r in fr.read_ranking(stream, "brands", "brand").collect())
     assert got == [(0, "戴尔", 2, 1), (1, "惠普", 3, 1), (1, "戴尔", 1, 2)]
-    snaps = {b: s for b, s in stream.result("brands", "snapshot").select("batch_id", "snapshot").collect()}
+    snaps = dict(frames)
     base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
     assert snaps[base + 1] == "(惠普,3)\r\n(戴尔,1)\r\n\r\n"
     assert snaps[base + 2] == "\r\n"
@@ -130,7 +130,7 @@ def test_retried_micro_batch_replaces_its_rows(spark, scratch):
     for _ in range(3):
         stream.on_batch(batch, 0)
     stream.on_batch(batch, 1)
-    got = sorted((r["brand"], r["cnt"]) for r in stream.result("brands", "ranking").collect())
+    got = sorted((r["brand"], r["cnt"]) for r in stream.result("brands").collect())
     assert got == [("戴尔", 2), ("苹果", 2)]
 
 
@@ -166,8 +166,9 @@ def _brute_running_totals(rows):
 def test_running_totals_brute_force(spark, scratch):
     folder, rows = _split_feed(spark, scratch)
     work = f"{scratch}/w"
+    fr.running_totals_stream(spark, read_feed_stream(spark, folder, 1), work, stop_after=1)
     totals = fr.running_totals_stream(spark, read_feed_stream(spark, folder, 1), work)
-    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.collect()}
+    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.result("leaderboard").collect()}
     assert got == _brute_running_totals(rows)
 
 
@@ -215,7 +216,7 @@ def test_running_totals_carry_across_hours(spark, scratch):
         os.rename(f"{folder}/p{i}/{name}", f"{folder}/all/p{i}.parquet")
         os.utime(f"{folder}/all/p{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
     totals = fr.running_totals_stream(spark, read_feed_stream(spark, f"{folder}/all", 1), f"{scratch}/w")
-    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.collect()}
+    got = {(r["batch_id"], r["brand"], r["cnt"]) for r in totals.result("leaderboard").collect()}
     assert got == _brute_running_totals(rows)
 
 
@@ -246,6 +247,6 @@ def test_messages_go_on_after_a_stop(spark, scratch):
         stream, query = fr.start_brand_messages(spark, read_feed_stream(spark, folder, 1), f"{scratch}/w", "0 seconds")
         query.processAllAvailable()
         query.stop()
-    log = sorted(tuple(r) for r in fr.message_log(stream.result("brands", "messages")).collect())
+    log = sorted(tuple(r) for r in fr.message_log(stream).collect())
     assert [m for _, _, m in log] == ["(戴尔,2)\r\n", "\r\n", "(惠普,3)\r\n", "(戴尔,1)\r\n", "\r\n", "\r\n"]
     assert [n for n, _, _ in log] == list(range(1, 7))

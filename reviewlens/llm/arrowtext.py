@@ -7,6 +7,7 @@ Slices are bounded in bytes, so memory does not depend on the length of a batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text of one slice. A single longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Odd multiplier of the rolling hash, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -75,6 +76,17 @@ def flat_texts(texts: list[str | None], lower: bool = True) -> Texts:
     return flat(pa.array(texts, pa.string()), lower)
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system, as far as its allocator can.
+
+    Workers live on from task to task and would otherwise keep the most they ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of whole rows with at most ``limit`` bytes of text, or one row."""
     if not batch.num_rows:
@@ -86,6 +98,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(at, to - at)
         at = to
+    release_memory()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

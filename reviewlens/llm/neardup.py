@@ -9,11 +9,13 @@ are verified on the full shingle sets. Classes are the connected components.
 
 Exact copies share one entry from the start. Documents of a band are first compared
 in blocks of bounded size, and just enough pairs are verified to connect each group
-that agrees. Where that leaves a band in several classes, their members are compared
-across all blocks, and each is verified with its best partners of other classes, then
-with more of them, until every pair that agrees is verified or in one class. So no
-task ever holds a large band, and a band of a million copies costs far fewer
-comparisons than it has pairs; only documents that differ are compared with all others.
+that agrees. Members of bands of several blocks are then verified with a few central
+ones, which joins copies that resemble only their original. Where a band still holds
+several classes, their members meet in further blocks, together with their shingles.
+There every pair that agrees is verified or already in one class, and only pairs that
+join two classes leave the block. So no task ever holds a large band, no step makes more
+pairs than a fixed multiple of its members, and a band of a million copies costs far
+fewer comparisons than it has pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, LongType, StructField, StructType
 
@@ -40,8 +42,8 @@ AGREEMENT = 0.65
 SLOTS = 1 << 20
 #: Members of a band that are compared with each other at once.
 BLOCK = 1024
-#: Partners of other classes that a document is verified with at first; each further step takes so many times more.
-PARTNERS = 8
+#: Members of a band of several blocks that all others are compared with first, and the sample that picks them.
+CENTRES, SAMPLE = 8, 16
 
 _TABLE = 1 << 16
 
@@ -178,26 +180,61 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
 
-def _partners(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Links of each guest of a block to its ``limit`` best partners of other classes, and a row with null ends if it has more."""
+def _involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block whose draws agree with those of a guest or host of another class."""
     for table, marks, cuts in _blocks(batches):
-        keys, buckets, guest = table["key"].to_pylist(), table["bucket"].to_numpy(), table["guest"].to_numpy()
+        guest = table["guest"].to_numpy()
         root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
-        a, b, bucket = [], [], []
+        chosen = np.zeros(len(marks), bool)
         for low, high in zip(cuts, cuts[1:], strict=False):
             hosts = low + np.flatnonzero(~guest[low:high])
             theirs, roots = marks[hosts], root[hosts]
             for x in low + np.flatnonzero(guest[low:high]):
-                alike = (theirs == marks[x]).mean(1)
-                near = np.flatnonzero((alike >= AGREEMENT) & (roots != root[x]))
-                best = hosts[near[np.argsort(-alike[near], kind="stable")[:limit]]]
-                a += [keys[x]] * len(best)
-                b += [keys[y] for y in best]
-                if len(near) > limit:
-                    a.append(None)
-                    b.append(None)
-                bucket += [buckets[x]] * (len(a) - len(bucket))
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket, pa.int64()), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+                near = ((theirs == marks[x]).mean(1) >= AGREEMENT) & (roots != root[x])
+                chosen[hosts[near]] = True
+                chosen[x] |= near.any()
+        yield from table.select(["bucket", "key", "root", "guest"]).filter(pa.array(chosen)).to_batches()
+
+
+def _joining(block: pa.Table) -> pa.Table:
+    """Pairs of near duplicates that join the classes of a block: fewer than it has rows.
+
+    Hosts that agree with most guests come first, so a group around one original joins
+    after one comparison for each member.
+    """
+    keys, guest = block["key"].to_pylist(), block["guest"].to_numpy()
+    root = block["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    marks = np.frombuffer(b"".join(block["marks"].to_pylist()), np.uint8).reshape(len(keys), -1)
+    sets = list(zip(*[[part.values.to_numpy() for part in block[name].combine_chunks()] for name in ("shingles", "weights")], strict=True))
+    guests, hosts = np.flatnonzero(guest), np.flatnonzero(~guest)
+    near = np.stack([(marks[hosts] == marks[x]).mean(1) >= AGREEMENT for x in guests]) if len(guests) else np.zeros((0, len(hosts)), bool)
+    a, b = [], []
+    for place in np.argsort(-near.sum(0), kind="stable"):
+        y = hosts[place]
+        others = guests[near[:, place] & (root[guests] != root[y])]
+        if not len(others):
+            continue
+        for x in others[_similar(sets[y], [sets[x] for x in others])]:
+            if root[x] != root[y]:
+                a.append(keys[x])
+                b.append(keys[y])
+                root[root == root[x]] = root[y]
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _similar(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Whether the Jaccard similarity of a shingle set to each other one is high enough, with weights or, for pairs on the edge, without."""
+    order = np.argsort(one[0])
+    own, weights = one[0][order], one[1][order].astype(float)
+    found, theirs = (np.concatenate([other[k] for other in others]) for k in (0, 1))
+    sizes = np.array([len(other[0]) for other in others])
+    starts, theirs = np.cumsum(sizes) - sizes, theirs.astype(float)
+    at = np.minimum(np.searchsorted(own, found), len(own) - 1)
+    both = own[at] == found
+    shared = np.add.reduceat(np.where(both, np.minimum(weights[at], theirs), 0), starts)
+    weighted = shared / (weights.sum() + np.add.reduceat(theirs, starts) - shared)
+    common = np.add.reduceat(both.astype(np.int64), starts)
+    return np.maximum(weighted, common / (len(own) + sizes - common)) >= SIMILARITY
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -206,17 +243,11 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of documents whose Jaccard similarity is high enough, with weights or, for pairs on the edge, without."""
+    """The pairs of near duplicates."""
     for batch in batches:
         sides = [[batch.column(batch.schema.get_field_index(f"{name}_{side}")) for name in ("shingles", "weights")] for side in "ab"]
-        keep = np.zeros(batch.num_rows, bool)
-        for row in range(batch.num_rows):
-            (x, p), (y, q) = [[column[row].values.to_numpy() for column in side] for side in sides]
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            shared = np.minimum(p[i], q[j]).sum(dtype=float)
-            weighted = shared / (p.sum(dtype=float) + q.sum(dtype=float) - shared)
-            keep[row] = max(weighted, len(i) / (len(x) + len(y) - len(i))) >= SIMILARITY
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+        pairs = ([tuple(column[row].values.to_numpy() for column in side) for side in sides] for row in range(batch.num_rows))
+        yield batch.select(["a", "b"]).filter(pa.array([bool(_similar(one, [other])[0]) for one, other in pairs], pa.bool_()))
 
 
 def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -278,15 +309,14 @@ def classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     verified = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similarity, "a binary, b binary")
 
     roots = pinned(connected_components(verified(links)), "neardup")
-    members, limit = members.where("n > 2"), PARTNERS  # the only pair of two is verified
-    while not members.isEmpty():
-        found = _between(members, roots, distinct, limit)
-        fresh = pinned(_pairs(found.where("a IS NOT NULL")).join(links, ["a", "b"], "left_anti"), "neardup")
-        links, passed = links.unionByName(fresh), pinned(verified(fresh), "neardup")
-        if not passed.isEmpty():
-            roots = pinned(connected_components(passed.unionByName(roots.select(F.col("node").alias("a"), F.col("component").alias("b")))), "neardup")
-        members = pinned(members.join(found.where("a IS NULL").select("bucket").distinct(), "bucket", "left_semi"), "neardup")
-        limit *= PARTNERS
+    members = members.where("n > 2")  # the only pair of two is verified
+    joined = lambda found: pinned(connected_components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("component").alias("b")))), "neardup")
+    central = pinned(verified(_pairs(_central(members.where(F.col("n") > BLOCK), roots, distinct)).join(links, ["a", "b"], "left_anti")), "neardup")
+    if not central.isEmpty():
+        roots = joined(central)
+    last = pinned(_between(members, roots, distinct, full), "neardup")
+    if not last.isEmpty():
+        roots = joined(last)
 
     rooted = pinned(signed.select(doc_id, "key").join(roots, F.col("key") == F.col("node"), "left")
                     .select(doc_id, "key", F.coalesce("component", "key").alias("root")), "neardup")
@@ -317,24 +347,75 @@ def _candidates(members: DataFrame, distinct: DataFrame) -> DataFrame:
     return pinned(_pairs(_dealt(members.select("bucket", "key", block.alias("block")), distinct).mapInArrow(_links, "a binary, b binary")), "neardup")
 
 
-def _between(members: DataFrame, roots: DataFrame, distinct: DataFrame, limit: int) -> DataFrame:
-    """Pairs of keys from different classes whose draws agree well: the ``limit`` best for each key and block.
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` of bands that hold several classes, with their class."""
+    placed = pinned(members.join(roots, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("component", "key").alias("root")), "neardup")
+    mixed_bands = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return placed.join(mixed_bands.select("bucket"), "bucket", "left_semi")
 
-    All members of a band are hosts, and those outside its largest class are guests.
-    Each part of the guests meets each part of the hosts in a block. A row with null
-    ends marks a band with more pairs.
+
+def _central(members: DataFrame, roots: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs of each key with the central keys of its band that it agrees with, if they are of other classes.
+
+    Central are the few that agree best with a sample of the band, such as an original
+    that many copies differ from in different places.
     """
-    placed = pinned(members.join(roots, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("component", "key").alias("root")), "neardup")
-    sizes = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-             .agg(F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("most < n"))
-    sizes = pinned(sizes.select("bucket", "main", F.ceil(F.col("n") / BLOCK).alias("hosts"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("guests")), "neardup")
-    placed = placed.join(sizes, "bucket")
+    placed = pinned(_rooted(members, roots).join(distinct.select("key", "marks"), "key"), "neardup")
+    first = Window.partitionBy("bucket").orderBy(F.xxhash64("key", "bucket"), "key")
+    sample = placed.select("bucket", "marks", F.row_number().over(first).alias("n")).where(F.col("n") <= SAMPLE)
+    sample = sample.groupBy("bucket").agg(F.collect_list("marks").alias("sample"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [(np.frombuffer(b"".join(sample), np.uint8).reshape(len(sample), -1) == np.frombuffer(marks, np.uint8)).mean() for marks, sample in zip(batch["marks"].to_pylist(), batch["sample"].to_pylist(), strict=True)]
+            yield batch.drop_columns(["sample"]).append_column("alike", pa.array(alike, pa.float64()))
+
+    kind = "bucket long, key binary, root binary, marks binary"
+    scored = placed.join(sample, "bucket").select("bucket", "key", "root", "marks", "sample").mapInArrow(score, f"{kind}, alike double")
+    best = Window.partitionBy("bucket").orderBy(F.desc("alike"), "key")
+    centres = scored.withColumn("n", F.row_number().over(best)).where(F.col("n") <= CENTRES)
+    centres = pinned(centres.groupBy("bucket").agg(F.collect_list(F.struct(F.col("key").alias("b"), F.col("root").alias("other"), F.col("marks").alias("theirs"))).alias("centres")), "neardup")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for row in batch.to_pylist():
+                own = np.frombuffer(row["marks"], np.uint8)
+                found = [c["b"] for c in row["centres"] if c["other"] != row["root"] and (np.frombuffer(c["theirs"], np.uint8) == own).mean() >= AGREEMENT]
+                a += [row["key"]] * len(found)
+                b += found
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    return placed.join(centres, "bucket").select("key", "root", "marks", "centres").mapInArrow(near, "a binary, b binary")
+
+
+def _crossed(placed: DataFrame, size: Column, block: int) -> DataFrame:
+    """Each part of the guests of a band with each part of its hosts, as blocks of ``block`` in ``size``, more or less."""
+    sizes = placed.groupBy("bucket").agg(*[F.ceil(F.sum(F.when(side, size).otherwise(0)) / block).alias(name) for side, name in ((~F.col("guest"), "hosts"), (F.col("guest"), "guests"))])
     own = lambda parts: F.pmod(F.xxhash64("key", "bucket", parts), parts)
     each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    hosts = placed.withColumn("guest", F.lit(False)).withColumn("host_part", own("hosts")).withColumn("guest_part", each("guests"))
-    guests = placed.where("root != main").withColumn("guest", F.lit(True)).withColumn("host_part", each("hosts")).withColumn("guest_part", own("guests"))
-    blocks = hosts.unionByName(guests).select("bucket", "key", "root", "guest", (F.col("host_part") * F.col("guests") + F.col("guest_part")).alias("block"))
-    return pinned(_dealt(blocks, distinct).mapInArrow(lambda batches: _partners(batches, limit), "bucket long, a binary, b binary"), "neardup")
+    placed = placed.join(pinned(sizes.where("hosts > 0 AND guests > 0"), "neardup"), "bucket")
+    hosts = placed.where(~F.col("guest")).withColumn("host_part", own("hosts")).withColumn("guest_part", each("guests"))
+    guests = placed.where("guest").withColumn("host_part", each("hosts")).withColumn("guest_part", own("guests"))
+    return hosts.unionByName(guests).withColumn("block", F.col("host_part") * F.col("guests") + F.col("guest_part"))
+
+
+def _between(members: DataFrame, roots: DataFrame, distinct: DataFrame, full: DataFrame) -> DataFrame:
+    """Near duplicates that join the remaining classes of each band.
+
+    All members of a band are hosts, and those outside its largest class are guests, so
+    every pair of two classes meets in a block. Only keys that agree with one of another
+    class bring their shingles there.
+    """
+    placed = pinned(_rooted(members, roots), "neardup")
+    main = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max_by("root", "n").alias("main"))
+    placed = placed.withColumn("guest", F.lit(False)).unionByName(placed.join(main, "bucket").where("root != main").select("bucket", "key", "root", F.lit(True).alias("guest")))
+    blocks = _crossed(placed, F.lit(1), BLOCK).select("bucket", "key", "root", "guest", "block")
+    found = _dealt(blocks, distinct).mapInArrow(_involved, "bucket long, key binary, root binary, guest boolean")
+    sets = full.join(distinct.select("key", "marks"), "key").withColumn("size", F.size("shingles"))
+    found = pinned(found, "neardup").distinct().join(sets.select("key", "size"), "key")
+    blocks = _crossed(pinned(found, "neardup"), F.col("size"), BLOCK * 512).select("bucket", "key", "root", "guest", "block")
+    return blocks.join(sets.drop("size"), "key").groupBy("bucket", "block").applyInArrow(_joining, "a binary, b binary")
 
 
 def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

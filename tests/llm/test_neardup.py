@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from reviewlens.llm import neardup
 from reviewlens.operators.components import connected_components
 
@@ -55,12 +57,13 @@ def test_classes_hold_all_near_copies_and_no_others(spark, monkeypatch):
     assert got == _components(similar)
 
 
-def test_copies_that_are_near_their_original_only_share_its_class(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [300, 3000])
+def test_copies_that_are_near_their_original_only_share_its_class(spark, monkeypatch, copies):
     draw = random.Random(6)
     vocabulary = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(3000)]
     original = draw.choices(vocabulary, k=304)
     texts = [original]
-    for _ in range(300):
+    for _ in range(copies):
         copy = list(original)
         for place in draw.sample(range(6, 298), 4):
             copy[place] = draw.choice(vocabulary)
@@ -69,7 +72,7 @@ def test_copies_that_are_near_their_original_only_share_its_class(spark, monkeyp
     sets = [_shingles(t) for t in texts]
     assert all(len(s & sets[0]) >= 0.8 * len(s | sets[0]) for s in sets)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    monkeypatch.setattr(neardup, "BLOCK", 32)  # so that most copies are not in a block with the original
+    monkeypatch.setattr(neardup, "BLOCK", copies // 10)  # so that most copies are not in a block with the original
     assert {r["class_id"] for r in neardup.classes(docs).collect()} == {0}
 
 

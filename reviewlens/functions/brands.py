@@ -44,6 +44,9 @@ FALLBACK_LABEL = "其他"
 
 Dictionary = Sequence[tuple[str, Sequence[str]]]
 
+# Characters in the grams that aliases are looked up by.
+GRAM = 3
+
 # A caller's title that many rows share is spread over so many join keys.
 SALTS = 16
 
@@ -111,45 +114,61 @@ def clean_dictionary_rows(aliases: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadedDictionary:
-    """A cleaned dictionary table, kept in the checkpoint folder, and the distinct lengths of its aliases."""
+    """A cleaned and indexed dictionary table, kept in the checkpoint folder."""
 
     rows: DataFrame
-    lengths: tuple[int, ...]
 
 
 def load_dictionary(aliases: DataFrame) -> LoadedDictionary:
-    """Clean a caller's dictionary table once, for any number of classifications."""
+    """Clean and index a caller's dictionary table once, for any number of classifications."""
     checkpoint_root(aliases.sparkSession)
-    rows = clean_dictionary_rows(aliases).checkpoint()
-    # No more numbers than the longest alias has characters.
-    return LoadedDictionary(rows, tuple(sorted(r[0] for r in rows.select(F.length("alias")).distinct().collect())))
+    return LoadedDictionary(indexed(clean_dictionary_rows(aliases)).checkpoint())
+
+
+def _grams(text: Column | str, length: int) -> Column:
+    """All substrings of so many characters, found in one pass over the text."""
+    return F.regexp_extract_all(_as_column(text), F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1))
+
 
+def indexed(aliases: DataFrame) -> DataFrame:
+    """``aliases`` with the ``_gram`` that each is looked up by: of its grams, the one in the fewest aliases."""
+    alias = aliases.select("alias").distinct()
+    grams = F.when(F.length("alias") > GRAM, F.array_distinct(_grams("alias", GRAM))).otherwise(F.array("alias"))
+    pieces = alias.select("alias", F.explode(grams).alias("_gram"))
+    common = pieces.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = pieces.join(common, "_gram").groupBy("alias").agg(F.min(F.struct("_n", "_gram")).alias("_best"))
+    return aliases.join(rarest.select("alias", F.col("_best._gram").alias("_gram")), "alias")
 
-def substrings(text: Column, lengths: Sequence[int]) -> Column:
-    """All distinct substrings of ``text`` that have one of the ``lengths``."""
-    cut = lambda n: F.when(F.length(text) >= n, F.transform(
-        F.sequence(F.lit(1), F.length(text) - n + 1), lambda at: F.substring(text, at, F.lit(n)))).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.flatten(F.array(*[cut(n) for n in lengths]))) if lengths else F.array().cast("array<string>")
+
+def occurrences(texts: DataFrame, text: str, aliases: DataFrame) -> DataFrame:
+    """Every distinct ``text`` with each of the ``indexed`` aliases that it holds.
+
+    Short grams of the texts are joined to those of the aliases by equality, and only
+    what they bring together is searched. So the cost grows with the length of a text,
+    whatever lengths the aliases have.
+    """
+    distinct = texts.select(text).where(F.col(text).isNotNull()).distinct().withColumn("_text", F.xxhash64(text))
+    grams = F.array_distinct(F.concat(*[_grams(text, n) for n in range(1, GRAM + 1)]))
+    found = distinct.select("_text", F.explode(grams).alias("_gram")).join(aliases, "_gram").drop("_gram").distinct()
+    return distinct.join(found, "_text").where(F.col(text).contains(F.col("alias"))).drop("_text")
 
 
 def brand_of_titles(titles: DataFrame, title_col: str, aliases: DataFrame | LoadedDictionary,
                     fallback: str = FALLBACK_LABEL) -> DataFrame:
     """Add a ``brand`` column to ``titles`` using a dictionary table of any size.
 
-    Every distinct title is cut into its substrings of each alias length present
-    in the dictionary, and those are joined to the aliases by equality: never a
-    cross join, and nothing of the dictionary but its alias lengths reaches the driver.
+    Distinct titles are looked up in an index of the aliases: never a cross join, and
+    nothing of the dictionary reaches the driver.
     """
     dictionary = aliases if isinstance(aliases, LoadedDictionary) else load_dictionary(aliases)
-    distinct = titles.select(F.col(title_col).alias("_title")).where(F.col("_title").isNotNull()).distinct()
-    pieces = distinct.withColumn("_low", F.lower("_title")).select("_title", F.explode(substrings(F.col("_low"), dictionary.lengths)).alias("alias"))
-    hits = (pieces.join(dictionary.rows, "alias").groupBy("_title").agg(F.min(F.struct("label_rank", "label")).alias("_best"))
-            .select("_title", F.col("_best.label").alias("_label"), F.explode(F.array(*[F.lit(k) for k in range(SALTS)])).alias("_salt")))
+    lowered = titles.select(F.lower(title_col).alias("_low"))
+    hits = (occurrences(lowered, "_low", dictionary.rows).groupBy("_low").agg(F.min(F.struct("label_rank", "label")).alias("_best"))
+            .select("_low", F.col("_best.label").alias("_label"), F.explode(F.array(*[F.lit(k) for k in range(SALTS)])).alias("_salt")))
     # Any salt finds the same label, so it may differ when a task runs again.
     own = titles.withColumn("_own", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
-    out = own.join(hits, (F.col(title_col) == F.col("_title")) & (F.col("_own") == F.col("_salt")), "left")
+    out = own.join(hits, (F.lower(title_col) == F.col("_low")) & (F.col("_own") == F.col("_salt")), "left")
     brand = F.when(F.col(title_col).isNotNull(), F.coalesce("_label", F.lit(fallback)))
-    return out.withColumn("brand", brand).drop("_title", "_label", "_salt", "_own")
+    return out.withColumn("brand", brand).drop("_low", "_label", "_salt", "_own")
 
 
 def labels_in(dictionary: Dictionary = DEFAULT_DICTIONARY, fallback: str = FALLBACK_LABEL) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.brands import FALLBACK_LABEL, brand_of, labels_in, substrings
+from reviewlens.functions.brands import FALLBACK_LABEL, brand_of, indexed, labels_in, occurrences
 from reviewlens.functions.text import WHITE_SPACE
 from reviewlens.session import new_work_dir
 from reviewlens.sources.collection import comment_docs, title_labels
@@ -57,15 +57,12 @@ def alias_suggestions_of(labels: DataFrame) -> DataFrame:
     """
     place = F.create_map(*[x for k, name in enumerate(labels_in()) for x in (F.lit(name), F.lit(k))])
     cases = labels.groupBy("reference_name", "brand").agg(F.count(F.lit(1)).alias("n")).select(
-        F.array_distinct(F.split(F.lower("reference_name"), f"{WHITE_SPACE}+")).alias("words"),
+        F.lower("reference_name").alias("title"), F.array_distinct(F.split(F.lower("reference_name"), f"{WHITE_SPACE}+")).alias("words"),
         F.col("brand").alias("actual"), brand_of("reference_name").alias("now"), "n")
     listed = [name for name in labels_in() if name != FALLBACK_LABEL]
     words = (cases.where((F.col("actual") != F.col("now")) & F.col("actual").isin(listed))
              .select(F.explode("words").alias("alias"), F.col("actual").alias("brand")).where("alias != ''").distinct())
-    # No more numbers than the longest word has characters.
-    lengths = sorted(r[0] for r in words.select(F.length("alias")).distinct().collect())
-    parts = F.array_distinct(F.flatten(F.transform("words", lambda w: substrings(w, lengths))))
-    held = (cases.select(F.explode(parts).alias("alias"), "actual", "now", "n")
+    held = (cases.join(occurrences(cases, "title", indexed(words.select("alias").distinct())), "title")
             .groupBy("alias", "actual", "now").agg(F.sum("n").alias("n")))
     # The alias only wins where its brand comes before the one found now.
     changed = held.join(words, "alias").where(F.element_at(place, F.col("brand")) < F.element_at(place, F.col("now")))

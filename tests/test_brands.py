@@ -100,3 +100,13 @@ def test_brand_of_has_no_python(spark):
     df = spark.createDataFrame([("x",)], "reference_name string").select(brand_of("reference_name"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_long_titles_and_aliases_of_many_lengths(spark):
+    """Invented aliases of a hundred lengths, and a title of 100,000 characters that holds one of them at its end."""
+    aliases = [(k, f"b{k}", 1, "".join(chr(97 + (k * j + j // 5) % 23) for j in range(k))) for k in range(1, 101)]
+    rows = spark.createDataFrame([*aliases, (200, "b200", 1, "\U0001f600x")], "label_rank int, label string, alias_rank int, alias string")
+    titles = ["~" * 100_000 + aliases[70][3].upper(), "~" + aliases[99][3][1:], "\U0001f600X", "\U0001f600", "", None]
+    got = {r["t"]: r["brand"] for r in brand_of_titles(spark.createDataFrame([(t,) for t in titles], "t string"), "t", rows).collect()}
+    expected = {t: None if t is None else next((label for _, label, _, alias in [*aliases, (200, "b200", 1, "\U0001f600x")] if alias in t.lower()), "其他") for t in titles}
+    assert got == expected

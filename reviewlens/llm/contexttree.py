@@ -6,32 +6,37 @@ Krichevsky-Trofimov rule, and the tree weighs the estimates of all depths by how
 well they would have coded the corpus. A text ends with a byte of its own, so the
 probabilities of all texts sum to one.
 
-The counts cover the whole corpus and are summed by Spark. The tree keeps the
-most frequent contexts, each with all bytes that follow it, up to a fixed number
-of byte strings, so it fits any task; what it leaves out still counts in all
-shorter contexts.
+The tree holds every context of the corpus and lies in tables. Strings are
+counted by Spark and split by the last two bytes of their contexts: each such
+part of the tree is weighed by one task, and the few nodes above the parts, at
+most 65,280, on the driver. That gives every string of the texts its probability.
+Tasks that score texts hold those of the most frequent strings; all others are
+joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from reviewlens.llm.arrowtext import PRINTED, Texts, flat, slices, words
+from reviewlens.llm.arrowtext import PRINTED, Texts, Words, flat, release_memory, slices, words
 from reviewlens.operators.components import pinned
 
 #: Bytes of context.
 DEPTH = 6
-#: Byte strings in the tree, and words whose counts every task holds; the counts of other words are joined.
-NODES, FREQUENT = 1 << 21, 1 << 20
+#: Byte strings and words whose values every task holds; those of others are joined.
+FREQUENT_STRINGS, FREQUENT_WORDS = 1 << 21, 1 << 20
+#: Strings that a task counts before it passes them on, and those it weighs at a time (or one part of the tree).
+COUNTED, WEIGHED = 1 << 22, 1 << 18
 
-_U8 = np.uint64(8)
+_U8, _LAST = np.uint64(8), np.uint64(0xFFFF)
 
 
 def strings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -57,94 +62,151 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - np.log(product)
 
 
-@dataclass
-class Tree:
-    """For every bit position and depth the sorted nodes, each with the chance of a 1 if no deeper node fits."""
-
-    keys: list[list[np.ndarray]]
-    ones: list[list[np.ndarray]]
-
-    @classmethod
-    def of(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-        """From the counts of byte strings: ``levels[d]`` has strings of ``d`` bytes of context and the next."""
-        tree = cls([], [])
-        levels = [(s[o], n[o]) for s, n in levels for o in [np.argsort(s)]]
-        for bit in range(8):
-            keys, zeros, ones = [], [], []
-            for found, n in levels:
-                # A node is the context and the next byte's bits so far, under a leading 1.
-                node = found >> _U8 << _U8 | (found & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-                first = np.flatnonzero(np.append(True, np.diff(node) != 0)) if len(node) else np.zeros(0, np.int64)
-                one = (found >> np.uint64(7 - bit) & np.uint64(1)).astype(float) * n
-                total = np.add.reduceat(n.astype(float), first) if len(first) else np.zeros(0)
-                one = np.add.reduceat(one, first) if len(first) else np.zeros(0)
-                keys.append(node[first])
-                zeros.append(total - one)
-                ones.append(one)
-            own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1) for a, b in zip(zeros, ones, strict=True)]
-            parents = [np.searchsorted(keys[d - 1], keys[d] & np.uint64((1 << 8 * d) - 1)) if d else None for d in range(len(keys))]
-            stop, below = [None] * len(keys), None
-            for d in range(len(keys) - 1, -1, -1):
-                if below is None or not len(keys[d]):
-                    weighted, stop[d] = own[d], np.ones(len(keys[d]))
-                else:
-                    deeper = np.bincount(parents[d + 1], below, len(keys[d]))
-                    weighted = np.logaddexp(own[d], deeper) - np.log(2)
-                    stop[d] = np.exp(own[d] - np.log(2) - weighted)
-                below = weighted
-            settled, open_ = np.zeros(len(keys[0])), np.ones(len(keys[0]))
-            chances = []
-            for d in range(len(keys)):
-                if d:
-                    settled, open_ = settled[parents[d]], open_[parents[d]]
-                estimate = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-                chances.append((settled + open_ * estimate).astype(np.float32))
-                settled, open_ = settled + open_ * stop[d] * estimate, open_ * (1 - stop[d])
-            tree.keys.append(keys)
-            tree.ones.append(chances)
-        return tree
-
-    def log10(self, found: np.ndarray) -> np.ndarray:
-        """Log-probability of the last byte of each string (distinct and sorted) after those before it."""
-        out = np.zeros(len(found))
-        for bit, (keys, ones) in enumerate(zip(self.keys, self.ones, strict=True)):
-            node = found >> _U8 << _U8 | (found & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-            chance, left = np.full(len(found), 0.5), np.arange(len(found))
-            for d in range(len(keys) - 1, -1, -1):
-                if not len(keys[d]) or not len(left):
-                    continue
-                here = node[left] & np.uint64((1 << 8 * (d + 1)) - 1)
-                at = np.minimum(np.searchsorted(keys[d], here), len(keys[d]) - 1)
-                there = keys[d][at] == here
-                chance[left[there]] = ones[d][at[there]]
-                left = left[~there]
-            one = (found >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            out += np.log10(np.where(one, chance, 1 - chance))
+class Branch(NamedTuple):
+    """The tree of one bit position, between two depths."""
+
+    #: Sorted nodes of each depth, and each one's chance of a 1 if no deeper node fits.
+    keys: list[np.ndarray]
+    ones: list[np.ndarray]
+    #: Log-weights of the shallowest nodes.
+    weights: np.ndarray
+    #: Of the deepest nodes: the chance of a 1 settled so far, and the share left to nodes below them.
+    settled: np.ndarray
+    left: np.ndarray
+
+    def chances(self, node: np.ndarray, depth: int) -> np.ndarray:
+        """Chance of a 1 at the deepest node that fits, if the shallowest have ``depth`` bytes of context; or NaN."""
+        out, open_ = np.full(len(node), np.nan), np.arange(len(node))
+        for d in range(len(self.keys) - 1, -1, -1):
+            if len(self.keys[d]) and len(open_):
+                here = node[open_] & np.uint64((1 << 8 * (depth + d + 1)) - 1)
+                at = np.minimum(np.searchsorted(self.keys[d], here), len(self.keys[d]) - 1)
+                there = self.keys[d][at] == here
+                out[open_[there]] = self.ones[d][at[there]]
+                open_ = open_[~there]
         return out
 
 
-def _counted(df: DataFrame, text: str, of) -> DataFrame:
-    """Sums of what ``of`` gives for each slice: distinct keys and their counts. One row for a key from each task."""
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct ``keys`` in order, and the sums of their counts."""
+    if not len(keys):
+        return keys, *counts
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], *(np.add.reduceat(n[order], first) for n in counts)
+
+
+def _node(found: np.ndarray, bit: int) -> np.ndarray:
+    """The context and the first bits of the byte after it, under a leading 1."""
+    return found >> _U8 << _U8 | (found & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
+
+
+def _is_one(found: np.ndarray, bit: int) -> np.ndarray:
+    return (found >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+
+
+def levels_of(found: np.ndarray, n: np.ndarray, shallow: int, deep: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of strings with ``deep`` bytes of context, and of their ends with fewer, down to ``shallow``."""
+    levels = [_summed(found, n)]
+    for depth in range(deep - 1, shallow - 1, -1):
+        found, n = levels[0]
+        levels.insert(0, _summed(found & np.uint64((1 << 8 * (depth + 1)) - 1), n))
+    return levels
+
+
+def weigh(levels: list[tuple[np.ndarray, np.ndarray]], bit: int, shallow: int = 0, below: np.ndarray | None = None) -> Branch:
+    """The nodes of one bit position for the counts in ``levels``, whose first has ``shallow`` bytes of context.
+
+    ``below`` gives the summed log-weights under each possible deepest node, if the tree goes on.
+    """
+    keys, zeros, ones = [], [], []
+    for found, n in levels:
+        one = _is_one(found, bit) * n.astype(float)
+        node, total, one = _summed(_node(found, bit), n.astype(float), one)
+        keys.append(node)
+        zeros.append(total - one)
+        ones.append(one)
+    own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1) for a, b in zip(zeros, ones, strict=True)]
+    parents = [np.searchsorted(keys[d - 1], keys[d] & np.uint64((1 << 8 * (shallow + d)) - 1)) if d else None for d in range(len(keys))]
+    stop, weights = [], own[-1]
+    for d in range(len(keys) - 1, -1, -1):
+        if d == len(keys) - 1:
+            deeper = None if below is None else below[keys[d]]
+        else:
+            deeper = np.bincount(parents[d + 1], weights, len(keys[d]))
+        if deeper is None:
+            stop.insert(0, np.ones(len(keys[d])))
+        else:
+            weights = np.logaddexp(own[d], deeper) - np.log(2)
+            stop.insert(0, np.exp(own[d] - np.log(2) - weights))
+    settled, left, chances = np.zeros(len(keys[0])), np.ones(len(keys[0])), []
+    for d in range(len(keys)):
+        if d:
+            settled, left = settled[parents[d]], left[parents[d]]
+        estimate = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
+        chances.append(settled + left * estimate)
+        settled, left = settled + left * stop[d] * estimate, left * (1 - stop[d])
+    return Branch(keys, chances, weights, settled, left)
+
+
+def weigh_part(found: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of the tree from two bytes of context on, for whole parts' strings; ``n`` is 0 where the corpus lacks one.
+
+    Returns for every string and bit the chance of that bit inside its part (NaN if no
+    context of it is known), and the log-weights summed for each node with one byte of context.
+    """
+    levels, above, chances = levels_of(found[n > 0], n[n > 0], 2, DEPTH), np.zeros(1 << 16), np.empty((len(found), 8), np.float32)
+    for bit in range(8):
+        branch = weigh(levels, bit, 2)
+        above += np.bincount((branch.keys[0] & _LAST).astype(np.int64), branch.weights, 1 << 16)
+        one = branch.chances(_node(found, bit), 2)
+        chances[:, bit] = np.where(_is_one(found, bit), one, 1 - one)
+    return chances, above
+
+
+def weigh_top(found: np.ndarray, n: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The tree above its parts, from the counts of strings with one byte of context and the parts' log-weights.
+
+    Three rows over all nodes: the chance of a 1 where no part goes on, and what is settled and left where one does.
+    """
+    top, levels = np.zeros((3, 1 << 16)), levels_of(found, n, 0, 1)
+    top[0] = 0.5
+    for bit in range(8):
+        branch = weigh(levels, bit, 0, below)
+        top[0].reshape(256, 256)[:, branch.keys[0]] = branch.ones[0]
+        top[:, branch.keys[1]] = branch.ones[1], branch.settled, branch.left
+    return top
+
+
+def log10_of(found: np.ndarray, chances: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Log-probability of each string's last byte after those before it."""
+    out = np.zeros(len(found))
+    for bit in range(8):
+        plain, settled, left = top[:, _node(found, bit) & _LAST]
+        one, inside = _is_one(found, bit), chances[:, bit].astype(float)
+        out += np.log10(np.where(np.isnan(inside), np.where(one, plain, 1 - plain), np.where(one, settled, 1 - settled - left) + left * inside))
+    return out
+
+
+def _counted(df: DataFrame, text: str, of: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """Distinct keys that ``of`` gives for the texts, and their counts. Several tasks may give the same key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch, text):
                 new, n = np.unique(of(flat(part[text])), return_counts=True)
-                both = np.concatenate([keys, new])
-                order = np.argsort(both, kind="stable")
-                both, n = both[order], np.concatenate([counts, n])[order]
-                first = np.flatnonzero(np.append(True, np.diff(both) != 0)) if len(both) else np.zeros(0, np.int64)
-                keys, counts = both[first], np.add.reduceat(n, first) if len(first) else n
-                if len(keys) > 2 * NODES:
+                keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
+                if len(keys) > COUNTED:
                     yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
                     keys, counts = keys[:0], counts[:0]
         yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
 
-    return df.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return df.select(text).mapInArrow(run, "key long, n long")
 
 
-def _most_frequent(counts: DataFrame, most: int, by: list[str], count: str = "n") -> DataFrame:
-    """The rows with the highest ``count``: all from some count on, ``most`` at the most."""
+def _most_frequent(counts: DataFrame, most: int, count: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys with the highest ``count`` and their values: all from some count on, ``most`` at the most."""
     size = F.floor(F.log2(count) * 8)
     total, least = 0, None
     for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):  # a few hundred sizes
@@ -152,24 +214,80 @@ def _most_frequent(counts: DataFrame, most: int, by: list[str], count: str = "n"
         if total > most:
             break
         least = row["size"]
-    return counts.where(size >= (least if least is not None else 1e9)).select(*by, "n")
-
-
-def grow(corpus: DataFrame, text: str = "text") -> Tree:
-    """The weighted context tree of all texts in ``corpus``."""
-    full = pinned(_counted(corpus, text, lambda texts: strings(texts)[0]), "contexttree")
-    levels = [full.withColumn("depth", F.lit(DEPTH))]
-    for depth in range(DEPTH - 1, -1, -1):
-        mask = (1 << 8 * (depth + 1)) - 1
-        levels.append(levels[-1].groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n")).withColumn("depth", F.lit(depth)))
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.unionByName(level)
-    # A context is never more frequent than a shorter one in it, so those kept form a tree.
-    context = Window.partitionBy("depth", F.shiftrightunsigned("key", 8))  # 256 rows at most
-    kept = _most_frequent(pinned(every.withColumn("seen", F.sum("n").over(context)), "contexttree"), NODES, ["depth", "key"], "seen").toArrow()
-    depth, key, n = (kept[c].to_numpy() for c in ("depth", "key", "n"))
-    return Tree.of([(key[depth == d].astype(np.uint64), n[depth == d]) for d in range(DEPTH + 1)])
+    found = counts.where(size >= (least if least is not None else 1e9)).select("key", F.col(value).alias("value")).toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["value"].to_numpy()[order]
+
+
+def string_values(corpus: DataFrame, others: DataFrame, text: str = "text") -> DataFrame:
+    """``key``, ``seen`` and ``value`` for every byte string in the texts of both tables.
+
+    ``value`` is the log10-probability of its last byte under the tree of ``corpus``.
+    """
+    def of(texts: Texts) -> np.ndarray:
+        return strings(texts)[0]
+
+    both = _counted(corpus, text, of).withColumn("seen", F.col("n")).unionByName(
+        _counted(others, text, of).select("key", F.lit(0).cast("long").alias("n"), F.col("n").alias("seen")))
+    full = pinned(both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "contexttree")
+    part = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows, limit = [], 0, WEIGHED
+        for batch in chain(batches, (None,)):
+            if batch is not None:
+                waiting.append(batch)
+                rows += batch.num_rows
+                if rows < limit:
+                    continue
+            if not rows:
+                continue
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            parts = table["part"].to_numpy()
+            whole = int(np.searchsorted(parts, parts[-1])) if batch is not None else rows
+            waiting, rows = table.slice(whole).to_batches(), rows - whole
+            limit = max(WEIGHED, 2 * rows)
+            if whole:
+                ready = table.slice(0, whole)
+                chances, above = weigh_part(ready["key"].to_numpy().view(np.uint64), ready["n"].to_numpy())
+                node = np.flatnonzero(above)
+                inside = pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * whole + 1, 8, dtype=np.int32)), pa.array(chances.ravel()))
+                yield pa.RecordBatch.from_pydict({"key": ready["key"].combine_chunks(), "seen": ready["seen"].combine_chunks(), "chances": inside, "weight": pa.nulls(whole, pa.float64())})
+                yield pa.RecordBatch.from_pydict({"key": pa.array(node), "seen": pa.nulls(len(node), pa.int64()), "chances": pa.nulls(len(node), inside.type), "weight": pa.array(above[node])})
+                release_memory()
+
+    weighed = pinned(full.withColumn("part", part).repartition("part").sortWithinPartitions("part")
+                     .mapInArrow(run, "key long, seen long, chances array<float>, weight double"), "contexttree")
+    above = weighed.where("weight IS NOT NULL").groupBy("key").agg(F.sum("weight").alias("weight")).toArrow()  # 65,280 nodes at most
+    below = np.zeros(1 << 16)
+    below[above["key"].to_numpy()] = above["weight"].to_numpy()
+    short = full.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()  # 65,536 strings at most
+    top = corpus.sparkSession.sparkContext.broadcast(weigh_top(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), below))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = batch["chances"].flatten().to_numpy(zero_copy_only=False).reshape(-1, 8)
+            value = log10_of(batch["key"].to_numpy().view(np.uint64), chances, top.value)
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "seen": batch["seen"], "value": pa.array(value)})
+
+    return pinned(weighed.where("weight IS NULL").select("key", "seen", "chances").mapInArrow(finish, "key long, seen long, value double"), "contexttree")
+
+
+def _looked_up(found: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is in the sorted table, and its value there, else 0."""
+    keys, values = table
+    if not len(keys):
+        return np.zeros(len(found), bool), np.zeros(len(found))
+    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+    there = keys[at] == found
+    return there, np.where(there, values[at], 0)
+
+
+def _lists(owners: np.ndarray, keys: np.ndarray, rows: int) -> pa.Array:
+    """The keys of each row as a list."""
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=rows)))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)))
 
 
 def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -182,43 +300,45 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     """
     spark, docs = docs.sparkSession, docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
     corpus = docs.where(~F.col("held_out"))
-    tree = spark.sparkContext.broadcast(grow(corpus, "text"))  # of fixed size
-    counts = pinned(_counted(corpus, "text", lambda texts: words(texts, PRINTED).hashes), "contexttree")
+    values = string_values(corpus, docs.where(F.coalesce("held_out", F.lit(True))))
+    counts = pinned(_counted(corpus, "text", lambda texts: words(texts, PRINTED).hashes).groupBy("key").agg(F.sum("n").alias("n")), "contexttree")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     ends = corpus.count()
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)
-    many = _most_frequent(counts, FREQUENT, ["key"]).toArrow()
-    order = np.argsort(many["key"].to_numpy().view(np.uint64))
-    frequent = spark.sparkContext.broadcast((many["key"].to_numpy().view(np.uint64)[order], many["n"].to_numpy()[order]))  # of fixed size
     floor = total + 0.1 * (distinct + 1)
+    # Both of fixed size.
+    frequent = spark.sparkContext.broadcast((_most_frequent(values, FREQUENT_STRINGS, "seen", "value"), _most_frequent(counts, FREQUENT_WORDS, "n", "n")))
 
     fields = StructType([docs.schema["doc_id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()), StructField("known", LongType()),
-                         StructField("base", DoubleType()), StructField("score", DoubleType()), StructField("n_bytes", LongType()), StructField("rare", ArrayType(LongType()))])
+                         StructField("base", DoubleType()), StructField("own", DoubleType()), StructField("n_bytes", LongType()),
+                         StructField("rare_words", ArrayType(LongType())), StructField("rare_strings", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = frequent.value
+        known_strings, known_words = frequent.value
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = flat(part["text"])
+                rows, texts = part.num_rows, flat(part["text"])
                 found, bounds = strings(texts)
-                found, inverse = np.unique(found, return_inverse=True)
-                own = np.add.reduceat(tree.value.log10(found)[inverse], bounds[:-1])
-                tokens = words(texts, PRINTED)
+                distinct_, inverse = np.unique(found, return_inverse=True)
+                there, value = _looked_up(distinct_, known_strings)
+                own = np.add.reduceat(value[inverse], bounds[:-1])
+                rare = np.flatnonzero(~there[inverse])
+                rare_strings = _lists(np.searchsorted(bounds, rare, "right") - 1, found[rare], rows)
+                tokens: Words = words(texts, PRINTED)
                 owners = tokens.owners()
-                at = np.minimum(np.searchsorted(keys, tokens.hashes), max(len(keys) - 1, 0))
-                there = keys[at] == tokens.hashes if len(keys) else np.zeros(len(tokens), bool)
-                value = np.log10((n[at[there]] + 0.1) / floor) if len(keys) else np.zeros(0)
-                rows = part.num_rows
-                rare = np.concatenate(([0], np.cumsum(np.bincount(owners[~there], minlength=rows)))).astype(np.int32)
+                there, n = _looked_up(tokens.hashes, known_words)
+                base = np.bincount(owners[there], np.log10((n[there] + 0.1) / floor), rows) + np.log10((ends + 0.1) / floor)
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["held_out"], pa.array(tokens.counts() + 1), pa.array(np.bincount(owners[there], minlength=rows) + (ends > 0)),
-                    pa.array(np.bincount(owners[there], value, rows) + np.log10((ends + 0.1) / floor)), pa.array(own), pa.array(np.diff(texts.offsets)),
-                    pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens.hashes[~there].view(np.int64)))], fields.names)
+                    pa.array(base), pa.array(own), pa.array(np.diff(texts.offsets)), _lists(owners[~there], tokens.hashes[~there], rows), rare_strings], fields.names)
 
     scored = pinned(docs.mapInArrow(run, fields).withColumn("row", F.monotonically_increasing_id()), "contexttree")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / floor)).alias("more"))
-    return scored.join(rare, "row", "left").select(
+    rare_words = scored.select("row", F.explode("rare_words").alias("key")).join(counts, "key", "left").groupBy("row").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / floor)).alias("more_base"))
+    rare_strings = scored.select("row", F.explode("rare_strings").alias("key")).join(values, "key").groupBy("row").agg(F.sum("value").alias("more_own"))
+    whole = scored.drop("rare_words", "rare_strings").join(rare_words, "row", "left").join(rare_strings, "row", "left").withColumn(
+        "score", F.col("own") + F.coalesce("more_own", F.lit(0.0)))
+    return whole.select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
         F.when(F.col("n_bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -41,27 +41,42 @@ def _direct(corpus, context, bits):
     return chance(b"")
 
 
-def test_tree_equals_the_direct_recursion():
+def _number(string):
+    return int.from_bytes(string, "big")
+
+
+def test_tree_equals_the_direct_recursion(spark, monkeypatch):
+    monkeypatch.setattr(contexttree, "WEIGHED", 4)  # so that tasks weigh the tree part by part
     corpus = ["abracadabra", "abrac", "", "éa"]
-    found, n = np.unique(contexttree.strings(flat_texts(corpus))[0], return_counts=True)
-    levels = []
-    for d in range(7):
-        keys, inverse = np.unique(found & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
-        levels.append((keys, np.bincount(inverse, n).astype(np.int64)))
-    tree = contexttree.Tree.of(levels)
-    for context, byte in ((b"\0\0abra", b"c"), (b"cadabr", b"a"), (b"zzzzbr", b"z"), (bytes(6), b"\0")):
+    cases = ((b"\0\0abra", b"c"), (b"cadabr", b"a"), (b"zzzzbr", b"z"), (b"zzzzzr", b"a"), (b"abcxyz", b"!"), (bytes(6), b"\0"))
+    # Text whose strings include the cases, none of which teaches the tree.
+    others = ["abrac", "cadabra", "zzzzbrz", "zzzzzra", "abcxyz!", ""]
+    table = contexttree.string_values(*(spark.createDataFrame([(t,) for t in texts], "text string") for texts in (corpus, others)))
+    values = {r["key"]: r["value"] for r in table.collect()}
+    assert len(values) == len(set(contexttree.strings(flat_texts(corpus + others))[0].tolist()))
+    for context, byte in cases:
         expected = 1.0
         for k, bit in enumerate(format(byte[0], "08b")):
             one = _direct(corpus, context, format(byte[0], "08b")[:k])
             expected *= one if bit == "1" else 1 - one
-        got = tree.log10(np.array([int.from_bytes(context + byte, "big")], np.uint64))[0]
-        assert got == pytest.approx(math.log10(expected), abs=1e-5)
-    every = np.array([int.from_bytes(b"cadabr" + bytes([b]), "big") for b in range(256)], np.uint64)
-    assert (10 ** tree.log10(every)).sum() == pytest.approx(1, abs=1e-5)
+        assert values[_number(context + byte)] == pytest.approx(math.log10(expected), abs=1e-5)
+
+
+def test_probabilities_of_all_next_bytes_sum_to_one():
+    found, n = np.unique(contexttree.strings(flat_texts(["abracadabra", "abrac", "", "éa"]))[0], return_counts=True)
+    short, count = contexttree.levels_of(found, n, 1, 6)[0]
+    for context in (b"cadabr", b"zzzzbr", b"zzzzzz"):
+        every = np.array([_number(context + bytes([b])) for b in range(256)], np.uint64)
+        both = np.concatenate([found, every])
+        chances, below = contexttree.weigh_part(both, np.concatenate([n, np.zeros(256, np.int64)]))
+        top = contexttree.weigh_top(short, count, below)
+        assert (10 ** contexttree.log10_of(every, chances[len(found):], top)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_scores_of_documents(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(contexttree, "FREQUENT", 20)  # so that most words are joined
+    # So that most words and strings are joined.
+    monkeypatch.setattr(contexttree, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(contexttree, "FREQUENT_STRINGS", 50)
     draw = random.Random(6)
     vocabulary = ["".join(draw.choices(["tion", "er", "An", "ß"], k=draw.randint(1, 4))) for _ in range(80)]
     texts = {k: " \n".join(draw.choices(vocabulary, k=draw.randint(0, 90))) for k in range(120)}

@@ -189,20 +189,43 @@ def log10_of(found: np.ndarray, chances: np.ndarray, top: np.ndarray) -> np.ndar
     return out
 
 
-def _counted(df: DataFrame, text: str, of: Callable[[Texts], np.ndarray]) -> DataFrame:
-    """Distinct keys that ``of`` gives for the texts, and their counts. Several tasks may give the same key."""
+def _counted(df: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], rows_of: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+    """Counts of the keys that ``keys_of`` gives for slices of texts, as ``rows_of`` returns them. Several tasks may give the same key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for part in slices(batch, text):
-                new, n = np.unique(of(flat(part[text])), return_counts=True)
+            for part in slices(batch, "text"):
+                new, n = np.unique(keys_of(part), return_counts=True)
                 keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
                 if len(keys) > COUNTED:
-                    yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
+                    yield pa.RecordBatch.from_pydict(rows_of(keys, counts))
                     keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
+        if len(keys):
+            yield pa.RecordBatch.from_pydict(rows_of(keys, counts))
+
+    return df.mapInArrow(run, schema)
+
+
+def _string_counts(docs: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``seen`` of byte strings: how often they stand in texts not ``held_out``, and in all."""
+    def keys_of(part: pa.RecordBatch) -> np.ndarray:
+        found, bounds = strings(flat(part["text"]))
+        apart = part["held_out"].fill_null(True).to_numpy(zero_copy_only=False).astype(np.uint64)
+        return found << np.uint64(1) | np.repeat(apart, np.diff(bounds))
 
-    return df.select(text).mapInArrow(run, "key long, n long")
+    def rows_of(keys: np.ndarray, counts: np.ndarray) -> dict:
+        found, learned = keys >> np.uint64(1), keys & np.uint64(1) == 0
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        return {"key": pa.array(found[first].view(np.int64)), "n": pa.array(np.add.reduceat(counts * learned, first)), "seen": pa.array(np.add.reduceat(counts, first))}
+
+    return (_counted(docs.select("text", "held_out"), keys_of, rows_of, "key long, n long, seen long")
+            .groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+
+
+def _word_counts(corpus: DataFrame) -> DataFrame:
+    """``key`` (a hash) and ``n`` of words between white space."""
+    return _counted(corpus.select("text"), lambda part: words(flat(part["text"]), PRINTED).hashes,
+                    lambda keys, counts: {"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)}, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(counts: DataFrame, most: int, count: str, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -220,17 +243,12 @@ def _most_frequent(counts: DataFrame, most: int, count: str, value: str) -> tupl
     return keys[order], found["value"].to_numpy()[order]
 
 
-def string_values(corpus: DataFrame, others: DataFrame, text: str = "text") -> DataFrame:
-    """``key``, ``seen`` and ``value`` for every byte string in the texts of both tables.
+def string_values(docs: DataFrame) -> DataFrame:
+    """``key``, ``seen`` and ``value`` for every byte string in the column ``text`` of ``docs``.
 
-    ``value`` is the log10-probability of its last byte under the tree of ``corpus``.
+    ``value`` is the log10-probability of its last byte under the tree of the texts that are not ``held_out``.
     """
-    def of(texts: Texts) -> np.ndarray:
-        return strings(texts)[0]
-
-    both = _counted(corpus, text, of).withColumn("seen", F.col("n")).unionByName(
-        _counted(others, text, of).select("key", F.lit(0).cast("long").alias("n"), F.col("n").alias("seen")))
-    full = pinned(both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "contexttree")
+    full = pinned(_string_counts(docs), "contexttree")
     part = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +281,7 @@ def string_values(corpus: DataFrame, others: DataFrame, text: str = "text") -> D
     below = np.zeros(1 << 16)
     below[above["key"].to_numpy()] = above["weight"].to_numpy()
     short = full.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()  # 65,536 strings at most
-    top = corpus.sparkSession.sparkContext.broadcast(weigh_top(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), below))
+    top = docs.sparkSession.sparkContext.broadcast(weigh_top(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), below))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,8 +318,8 @@ def score(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "
     """
     spark, docs = docs.sparkSession, docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
     corpus = docs.where(~F.col("held_out"))
-    values = string_values(corpus, docs.where(F.coalesce("held_out", F.lit(True))))
-    counts = pinned(_counted(corpus, "text", lambda texts: words(texts, PRINTED).hashes).groupBy("key").agg(F.sum("n").alias("n")), "contexttree")
+    values = string_values(docs)
+    counts = pinned(_word_counts(corpus), "contexttree")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     ends = corpus.count()
     total, distinct = sums["n"] + ends, sums["v"] + (ends > 0)

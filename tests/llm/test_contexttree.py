@@ -51,7 +51,7 @@ def test_tree_equals_the_direct_recursion(spark, monkeypatch):
     cases = ((b"\0\0abra", b"c"), (b"cadabr", b"a"), (b"zzzzbr", b"z"), (b"zzzzzr", b"a"), (b"abcxyz", b"!"), (bytes(6), b"\0"))
     # Text whose strings include the cases, none of which teaches the tree.
     others = ["abrac", "cadabra", "zzzzbrz", "zzzzzra", "abcxyz!", ""]
-    table = contexttree.string_values(*(spark.createDataFrame([(t,) for t in texts], "text string") for texts in (corpus, others)))
+    table = contexttree.string_values(spark.createDataFrame([(t, texts is others) for texts in (corpus, others) for t in texts], "text string, held_out boolean"))
     values = {r["key"]: r["value"] for r in table.collect()}
     assert len(values) == len(set(contexttree.strings(flat_texts(corpus + others))[0].tolist()))
     for context, byte in cases:

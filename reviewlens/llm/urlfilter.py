@@ -74,27 +74,34 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
-def declared_address(url: Column, html: Column) -> Column:
-    """The address that a page names as canonical or sends its visitors on to, or null."""
-    tag = F.regexp_extract(html, r"""(?i)<link\b[^>]{0,2000}\brel\s*=\s*["']?canonical\b[^>]{0,2000}>""", 0)
-    canonical = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]{0,2000}\bhttp-equiv\s*=\s*["']?refresh\b[^>]{0,2000}\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = F.when(canonical != "", canonical).when(refresh != "", refresh)
+def declared_addresses(url: Column, html: Column) -> Column:
+    """All addresses that a page names as canonical or sends its visitors on to, as an array."""
+    tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^<>]*>"), F.lit(0))
     scheme, site = F.substring_index(url, "://", 1), F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0)
-    return (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-            .when(target.startswith("/"), F.concat(site, target))
-            .when(target.isNotNull(), F.concat(site, F.regexp_extract(path_of(url), "^.*/", 0), target)))
+
+    def named(tag: Column) -> Column:
+        return (F.when(tag.rlike(r"""(?i)^<link\b.*\brel\s*=\s*["']?canonical\b"""), F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1))
+                .when(tag.rlike(r"""(?i)^<meta\b.*\bhttp-equiv\s*=\s*["']?refresh\b"""), F.regexp_extract(tag, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)))
+
+    def whole(target: Column) -> Column:
+        return (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+                .when(target.startswith("/"), F.concat(site, target))
+                .otherwise(F.concat(site, F.regexp_extract(path_of(url), "^.*/", 0), target)))
+
+    flat = F.transform(tags, lambda tag: F.regexp_replace(tag, r"\s+", " "))
+    return F.transform(F.filter(F.transform(flat, named), lambda target: target != ""), whole)
 
 
 def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None, url: str = "url", html: str = "html",
-          page_id: str = "page_id") -> DataFrame:
+          page_id: str = "page_id", variants: bool = False) -> DataFrame:
     """``page_id``, ``host``, ``path``, the page's own ``rule`` and the ``verdict`` for every row of ``pages``.
 
     ``redirects`` may add known redirects, as URLs in columns ``source`` and
-    ``target``. URLs that are null or have no host have no equivalents and are
+    ``target``. With ``variants``, the usual variants of an address (see
+    ``plain_address``) count as equivalent too, though no page says so. URLs that are null or have no host have no equivalents and are
     allowed. ``inherited`` says that the verdict came from an equivalent address.
     """
-    links = pages.select(F.col(url).alias("source"), declared_address(F.col(url), F.col(html)).alias("target")).where("target IS NOT NULL")
+    links = pages.select(F.col(url).alias("source"), F.explode(declared_addresses(F.col(url), F.col(html))).alias("target")).where("target IS NOT NULL")
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
     links = pinned(links, "urlfilter")
@@ -103,7 +110,8 @@ def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = Non
         # One step after the other, so that each expression is small and made once.
         located = pinned(urls.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url"))), "urlfilter")
         rule, own = matching_rule(F.col("host"), F.col("path"), rules)
-        return pinned(located.select("*", rule.alias("rule"), own.alias("own"), address(F.col("url")).alias("address"), plain_address(F.col("url")).alias("plain")), "urlfilter")
+        return pinned(located.select("*", rule.alias("rule"), own.alias("own"), address(F.col("url")).alias("address"),
+                                     (plain_address if variants else address)(F.col("url")).alias("plain")), "urlfilter")
 
     judged = judged_by_rule(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url")))
     # Targets that are no pages themselves have rules too, and pass their verdicts on.

@@ -61,6 +61,10 @@ class Tagger:
     transitions: np.ndarray
     begin: np.ndarray
 
+    def parts(self) -> tuple:
+        """The fields as plain values, which workers can load without this package."""
+        return self.labels, self.weights, self.transitions, self.begin
+
     def scores(self, features: Features) -> np.ndarray:
         """What a word's own features say for each label."""
         if not len(features.firsts):

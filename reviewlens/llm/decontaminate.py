@@ -2,8 +2,9 @@
 
 Every task builds suffix arrays over the words of its own documents and
 binary-searches the suffixes of all benchmark items in them, so no document
-leaves its task and nothing is shuffled. The benchmark is sent to the tasks in
-blocks of bounded size, whatever its total size.
+leaves its task. The benchmark is sent to the tasks in blocks of bounded size. One
+block takes a single pass without a shuffle; with more, each takes a pass of its
+own, and only the passages found are brought together.
 
 A suffix array here holds only those document suffixes whose first words begin
 some benchmark window, as no other suffix can match one.
@@ -11,17 +12,21 @@ some benchmark window, as no other suffix can match one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from reviewlens.llm.arrowtext import Words, flat, flat_texts, mixed, slices, with_columns, words
+from reviewlens.operators.components import pinned
 
 #: Words in a window: that many consecutive words of an item are a passage of it.
 WINDOW = 13
@@ -38,6 +43,9 @@ OVERLAP = StructType([
     StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())),
     StructField("longest_match", LongType()), StructField("longest_at", LongType()), StructField("contaminated", BooleanType())])
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_PASSAGES = "key string, n_words long, spans array<struct<start: long, end: long>>, items array<string>, longest_match long, before long"
+
 
 @dataclass
 class Block:
@@ -141,68 +149,127 @@ def benchmark_blocks(items: DataFrame, item_id: str, text: str, limit: int = BLO
         yield block(rows)
 
 
-def _measure(items: DataFrame, text: str, item_id: str, item_text: str, window: int,
-             one_word_in: int) -> Callable[[pa.RecordBatch], dict]:
-    """A function that gives the overlap columns of a batch of documents."""
-    context = items.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in benchmark_blocks(items, item_id, item_text)]
-    ready: dict[int, Suffixes] = {}
+def _search(context: SparkContext, block: Block, text: str, window: int) -> tuple[Broadcast, Callable[[pa.RecordBatch], tuple]]:
+    """What a batch of documents shares with one block, as a function for tasks, and the broadcast that it reads.
+
+    It gives the words, which of them are hit, and per text the items, the longest match and where that begins.
+    """
+    shared = context.broadcast((block.ids, block.hashes, block.offsets))
+    ready: list[Suffixes] = []
+
+    def search(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, list[set], np.ndarray, np.ndarray]:
+        if not ready:
+            ready.append(Suffixes(Block(*shared.value), window))
+        found, test, ids = words(flat(batch.column(batch.schema.get_field_index(text)))), ready[0], shared.value[0]
+        owners, listed = found.owners(), [set() for _ in range(batch.num_rows)]
+        at, which = _matches(found, test, window)
+        change = np.bincount(at, minlength=len(found) + 1) - np.bincount(at + test.length[which], minlength=len(found) + 1)
+        for pair in np.unique(owners[at] * len(ids) + test.item[which]):
+            listed[pair // len(ids)].add(ids[pair % len(ids)])
+        longest, start = _longest(at, which, test, owners, batch.num_rows)
+        return found, np.cumsum(change[:-1]) > 0, [sorted(x - {None}) for x in listed], longest, np.where(start < 0, -1, start - found.offsets[:-1])
+
+    return shared, search
+
 
-    def suffixes(k: int) -> Suffixes:
-        if k not in ready:
-            ready.clear()  # one block at a time, so memory doesn't grow with the benchmark
-            ready[k] = Suffixes(blocks[k].value, window)
-        return ready[k]
+def _measure(context: SparkContext, block: Block, text: str, window: int, one_word_in: int) -> Callable[[pa.RecordBatch], dict]:
+    """A function that gives the overlap columns of a batch of documents with a benchmark of one block."""
+    _, search = _search(context, block, text, window)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        found = words(flat(batch.column(batch.schema.get_field_index(text))))
-        owners, n = found.owners(), batch.num_rows
-        change = np.zeros(len(found) + 1, np.int64)
-        listed: list[set] = [set() for _ in range(n)]
-        longest, place = np.zeros(n, np.int64), np.full(n, -1, np.int64)
-        for k, block in enumerate(blocks):
-            test = suffixes(k)
-            at, which = _matches(found, test, window)
-            if not len(at):
-                continue
-            change += np.bincount(at, minlength=len(change)) - np.bincount(at + test.length[which], minlength=len(change))
-            ids = block.value.ids
-            for pair in np.unique(owners[at] * len(ids) + test.item[which]):
-                listed[pair // len(ids)].add(ids[pair % len(ids)])
-            length, start = _longest(at, which, test, owners, n)
-            place = np.where(length > longest, start - found.offsets[:-1], place)
-            longest = np.maximum(length, longest)
-        hit = np.bincount(owners[np.cumsum(change[:-1]) > 0], minlength=n)
-        return {"n_words": pa.array(found.counts(), pa.int64()), "n_hit": pa.array(hit, pa.int64()),
-                "items": pa.array([sorted(x - {None}) for x in listed], pa.list_(pa.string())),
+        found, inside, listed, longest, place = search(batch)
+        hit = np.bincount(found.owners()[inside], minlength=batch.num_rows)
+        return {"n_words": pa.array(found.counts(), pa.int64()), "n_hit": pa.array(hit, pa.int64()), "items": pa.array(listed, pa.list_(pa.string())),
                 "longest_match": pa.array(longest, pa.int64()), "longest_at": pa.array(place, pa.int64(), mask=place < 0),
                 "contaminated": pa.array((hit > 0) & (one_word_in * hit >= found.counts()))}
 
     return compute
 
 
+def _text_key(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def _over_blocks(docs: DataFrame, blocks: Iterable[Block], text: str, window: int, one_word_in: int) -> DataFrame:
+    """The overlap columns of every distinct text that shares a passage with any block, by the text's ``key``.
+
+    Each block takes a pass over the documents, so neither the driver nor a task ever holds two of them.
+    """
+    context, parts = docs.sparkSession.sparkContext, []
+    texts = docs.select(F.col(text).alias("text"), _text_key(F.col(text)).alias("key"))
+    for block in blocks:
+        shared, search = _search(context, block, "text", window)
+
+        def run(batches: Iterator[pa.RecordBatch], search: Callable = search) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    found, inside, listed, longest, place = search(part)
+                    owners = found.owners()
+                    at = np.flatnonzero(inside)
+                    new = np.append(True, (np.diff(at) > 1) | (np.diff(owners[at]) > 0))[:len(at)]
+                    first, last = at[new], at[np.append(new[1:], True)[:len(at)]]
+                    spans: dict[int, list] = {}
+                    for row, a, b in zip(owners[first], first, last, strict=True):
+                        spans.setdefault(int(row), []).append({"start": a - found.offsets[row], "end": b + 1 - found.offsets[row]})
+                    rows = list(spans)
+                    yield pa.RecordBatch.from_pydict({
+                        "key": part.column(1).take(pa.array(rows, pa.int64())), "n_words": pa.array(found.counts()[rows], pa.int64()),
+                        "spans": pa.array(spans.values(), _SPANS), "items": pa.array([listed[r] for r in rows], pa.list_(pa.string())),
+                        "longest_match": pa.array(longest[rows], pa.int64()), "before": pa.array(-place[rows], pa.int64())})
+
+        parts.append(pinned(texts.mapInArrow(run, _PASSAGES).dropDuplicates(["key"]), "overlap"))
+        shared.destroy()
+    hit = F.expr("""aggregate(array_sort(flatten(collect_list(spans))), struct(0L AS n, 0L AS upto),
+        (s, x) -> struct(s.n + greatest(0L, x.end - greatest(x.start, s.upto)) AS n, greatest(s.upto, x.end) AS upto), s -> s.n)""")
+    best = F.max(F.struct("longest_match", "before"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("key")
+            .agg(F.first("n_words").alias("n_words"), hit.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), best.alias("best"))
+            .select("key", "n_hit", "items", F.col("best.longest_match").alias("longest_match"), (-F.col("best.before")).alias("longest_at"),
+                    (one_word_in * F.col("n_hit") >= F.col("n_words")).alias("contaminated")))
+
+
+def _one_or_more(blocks: Iterator[Block]) -> tuple[Block | None, Iterable[Block]]:
+    """The only block, or None and all of them."""
+    first, second = next(blocks, Block([], np.zeros(0, np.uint64), np.zeros(1, np.int64))), next(blocks, None)
+    return (first, []) if second is None else (None, chain([first, second], blocks))
+
+
 def overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-            window: int = WINDOW, one_word_in: int = ONE_WORD_IN) -> DataFrame:
+            window: int = WINDOW, one_word_in: int = ONE_WORD_IN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with what each document shares word for word with the benchmark ``items``.
 
     Added columns: ``n_words``; ``n_hit``, the words inside any occurrence of an
     item's window of ``window`` words (an item of fewer words is one window);
     ``items``, the ids of the items with such windows, in string order;
     ``longest_match`` and ``longest_at``, the longest verbatim match in words and
-    the word it starts at (0 and null without a match); ``contaminated``.
+    the word it starts at (0 and null without a match; matches shorter than a window
+    don't count); ``contaminated``.
     Columns of ``docs`` with these names are replaced.
 
     Null and empty texts have no words and are never contaminated. Items without
     words match nothing. An item with a null id counts in ``n_hit`` but isn't
     listed. Items that share an id are listed once.
     """
-    return with_columns(docs, text, OVERLAP, _measure(items, text, item_id, item_text, window, one_word_in))
+    only, blocks = _one_or_more(benchmark_blocks(items, item_id, item_text, block_bytes))
+    if only:
+        return with_columns(docs, text, OVERLAP, _measure(docs.sparkSession.sparkContext, only, text, window, one_word_in))
+    found = _over_blocks(docs, blocks, text, window, one_word_in)
+    counted = with_columns(docs, text, StructType(OVERLAP.fields[:1]), lambda batch: {
+        "n_words": pa.array(words(flat(batch.column(batch.schema.get_field_index(text)))).counts(), pa.int64())})
+    kept = [counted[f"`{name}`"] for name in counted.columns if name.lower() not in OVERLAP.names[1:]]
+    return counted.join(found, _text_key(counted[text]) == found["key"], "left").select(
+        *kept, F.coalesce(found["n_hit"], F.lit(0)).alias("n_hit"), F.coalesce(found["items"], F.array().cast("array<string>")).alias("items"),
+        F.coalesce(found["longest_match"], F.lit(0)).alias("longest_match"), found["longest_at"], F.coalesce(found["contaminated"], F.lit(False)).alias("contaminated"))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                        item_text: str = "text", window: int = WINDOW, one_word_in: int = ONE_WORD_IN) -> DataFrame:
+                        item_text: str = "text", window: int = WINDOW, one_word_in: int = ONE_WORD_IN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents that aren't contaminated (see :func:`overlap`), in the columns of ``docs``."""
-    compute = _measure(items, text, item_id, item_text, window, one_word_in)
+    only, blocks = _one_or_more(benchmark_blocks(items, item_id, item_text, block_bytes))
+    if not only:
+        found = _over_blocks(docs, blocks, text, window, one_word_in).where("contaminated")
+        return docs.join(found, _text_key(docs[text]) == found["key"], "left_anti")
+    compute = _measure(docs.sparkSession.sparkContext, only, text, window, one_word_in)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,10 @@ _SPANS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end
 
 
 def sample(docs: DataFrame, label: str, per_label: int, doc_id: str = "doc_id", text: str = "text") -> list:
-    """About ``per_label`` rows (label, text) for each value of ``label``, no more: the same ones in every run.
+    """About ``per_label`` rows (label, text) for each value of ``label``, no more: the same ones in the same order in every run.
 
     They are the first of ``_DRAWS`` groups of ids by their hashes, so that no
-    task sorts all rows of a label.
+    task sorts all rows of a label. Their order tells nothing of their ids either.
     """
     order = Window.partitionBy(label, "_draw").orderBy("_hash", doc_id)
     chosen = (docs.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(doc_id, label, F.xxhash64(doc_id).alias("_hash"))
@@ -49,7 +50,7 @@ def sample(docs: DataFrame, label: str, per_label: int, doc_id: str = "doc_id",
               .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max(1, per_label // _DRAWS)))
     ids = [r[0] for r in chosen.select(doc_id).collect()]  # as many as the sample has rows
     rows = docs.where(F.col(doc_id).isin(ids)).select(doc_id, label, text).dropDuplicates([doc_id]).collect()
-    return [(r[1], r[2]) for r in sorted(rows, key=lambda r: r[0]) if r[1] is not None]
+    return [(r[1], r[2]) for r in sorted(rows, key=lambda r: (crc32(str(r[0]).encode()), r[0])) if r[1] is not None]
 
 
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", doc_id: str = "doc_id",
@@ -81,15 +82,16 @@ def _spans(labels: list, best: np.ndarray, found: Words, texts: Texts, row: int)
 
 def _tag(tagger: Tagger, docs: DataFrame, text: str) -> Callable[[pa.RecordBatch], dict]:
     """A function that gives the predicted columns of a batch of documents."""
-    model = docs.sparkSession.sparkContext.broadcast(tagger)  # of fixed size
+    model = docs.sparkSession.sparkContext.broadcast(tagger.parts())  # of fixed size
 
     def compute(batch: pa.RecordBatch) -> dict:
-        texts, labels = flat(batch.column(batch.schema.get_field_index(text))), model.value.labels
+        tagger = Tagger(*model.value)
+        texts, labels = flat(batch.column(batch.schema.get_field_index(text))), tagger.labels
         found, n = words(texts, LETTERS), batch.num_rows
         if not labels:
             return {"lang_pred": pa.array([UNDETERMINED] * n), "score": pa.array([0.0] * n), "spans": pa.array([[]] * n, _SPANS)}
-        scores = model.value.scores(Features.of(texts, found)) if len(found) else np.zeros((0, len(labels)))
-        given = model.value.marginals(scores, found.offsets[:-1][found.counts() > 0])
+        scores = tagger.scores(Features.of(texts, found)) if len(found) else np.zeros((0, len(labels)))
+        given = tagger.marginals(scores, found.offsets[:-1][found.counts() > 0])
         owners = found.owners()
         share = np.stack([np.bincount(owners, given[:, k], n) for k in range(len(labels))], 1) / np.maximum(found.counts(), 1)[:, None]
         known, best = _has_letter(texts, found), given.argmax(1)

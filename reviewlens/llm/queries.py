@@ -42,7 +42,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     kept = held_out(F.col("doc_id"), 4, 2)
     tagger = language.fit(docs.where(~kept))
-    return language.predict(docs.drop("lang"), tagger).select("doc_id", kept.alias("held_out"), "lang_pred", "score")
+    return language.predict(docs.drop("lang"), tagger).select("doc_id", kept.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = held_out(F.col("doc_id"), 5, 0)
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~kept)
     tagger = toxicity.fit(docs.join(labels, "doc_id"))
-    return toxicity.score(docs, tagger).select("doc_id", kept.alias("held_out"), "score", "predicted")
+    return toxicity.score(docs, tagger).select("doc_id", kept.alias("held_out"), "score", "predicted", "spans")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

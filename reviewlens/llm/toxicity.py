@@ -19,7 +19,7 @@ from reviewlens.llm.language import LETTERS, sample
 
 #: Token labels come from so many documents of either label, chosen by a hash of their ids.
 SAMPLE_PER_LABEL = 2000
-#: The tagger is fitted to so many of those of either label.
+#: The tagger is fitted to so many of those of either label, or to more if only more hold every toxic word.
 FIT_PER_LABEL = 300
 
 SCORED = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType()), StructField("spans", ArrayType(
@@ -49,13 +49,22 @@ def offending(found: Words, toxic: np.ndarray) -> np.ndarray:
     return hashes[(share > 0.9) & (base < 1) & (n * excess > np.log(len(hashes)))]
 
 
+def _telling(found: Words, marked: np.ndarray, toxic: np.ndarray, n: int) -> list[int]:
+    """``n`` documents of either label, first those toxic ones that between them hold every ``marked`` word."""
+    owners = found.owners()
+    at = np.flatnonzero(np.isin(found.hashes, marked) & toxic[owners])
+    first = np.unique(owners[at[np.unique(found.hashes[at], return_index=True)[1]]])
+    others = np.setdiff1d(np.flatnonzero(toxic), first)[:max(0, n - len(first))]
+    return [*np.flatnonzero(~toxic)[:n], *first, *others]
+
+
 def fit(labelled: DataFrame, label: str = "toxic", text: str = "text", doc_id: str = "doc_id",
         per_label: int = SAMPLE_PER_LABEL, fit_per_label: int = FIT_PER_LABEL) -> Tagger:
     """A tagger of toxic words, fitted to a bounded sample of whole documents whose ``label`` is 1 or 0."""
     rows = sample(labelled.where(f"{label} IN (0, 1)"), label, per_label, doc_id, text)
     found = words(flat_texts([r[1] for r in rows]), LETTERS)
     marked = offending(found, np.array([r[0] == 1 for r in rows], bool))
-    few = [r for k in (0, 1) for r in [r for r in rows if r[0] == k][:fit_per_label]]
+    few = [rows[k] for k in _telling(found, marked, np.array([r[0] == 1 for r in rows], bool), fit_per_label)]
     texts = flat_texts([r[1] for r in few])
     found = words(texts, LETTERS)
     toxic = np.array([r[0] == 1 for r in few], bool)[found.owners()] if few else np.zeros(0, bool)
@@ -68,12 +77,12 @@ def score(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     Spans are byte offsets of the words more likely toxic than not. Texts that
     are null or without letters score 0. Columns of these names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tagger)  # of fixed size
+    model = docs.sparkSession.sparkContext.broadcast(tagger.parts())  # of fixed size
 
     def compute(batch: pa.RecordBatch) -> dict:
         texts = flat(batch.column(batch.schema.get_field_index(text)))
         found = words(texts, LETTERS)
-        tagger, worst = model.value, np.zeros(batch.num_rows)
+        tagger, worst = Tagger(*model.value), np.zeros(batch.num_rows)
         spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
         if len(found):
             full = found.counts() > 0

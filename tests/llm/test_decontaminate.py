@@ -40,6 +40,8 @@ def test_overlap_equals_plain_search(spark, odd_docs):
     got = overlap(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), spark.createDataFrame(items, ITEM))
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["longest_match"], r["contaminated"]) for r in got.collect()}
     assert got == {k: expected(t, items) for k, t in docs}
+    many = overlap(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), spark.createDataFrame(items, ITEM), block_bytes=100)
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["longest_match"], r["contaminated"]) for r in many.collect()} == got
     assert any(r[4] for r in got.values()) and not all(r[4] for r in got.values())
 
 
@@ -52,4 +54,9 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     assert kept.schema == odd_docs.schema and sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 3, 4, 5, 6, 7]
     assert kept.where("doc_id = 7").first()["n_words"] is None
     assert overlap(no_docs, items).count() == 0
+    many = overlap(odd_docs, items, block_bytes=1)
+    assert many.schema.names == overlap(odd_docs, items).schema.names
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(many) == rows(overlap(odd_docs, items))
+    assert rows(remove_contaminated(odd_docs, items, block_bytes=1)) == rows(kept)
     assert remove_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()

@@ -140,3 +140,15 @@ def test_feeds_without_good_lines_at_first_or_at_all(spark, tmp_path):
     source = fr.feed_source(spark, str(tmp_path), 1)
     stream = fr.brand_ranking_stream(spark, source)
     assert [r["cnt"] for r in fr.read_ranking(stream, "brands", "brand").collect()] == [1]
+
+
+def test_event_time_counts_keep_few_parts_of_state(spark, tmp_path):
+    """Every part costs files in every micro-batch, so their number doesn't follow the session's shuffles."""
+    setting = spark.conf.get(event_time.SHUFFLE_PARTITIONS)
+    spark.conf.set(event_time.SHUFFLE_PARTITIONS, "24")
+    try:
+        event_time.run_event_time_counts(spark, fr.feed_source(spark, tables_dir(SMALL)), str(tmp_path))
+        assert spark.conf.get(event_time.SHUFFLE_PARTITIONS) == "24"
+    finally:
+        spark.conf.set(event_time.SHUFFLE_PARTITIONS, setting)
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == event_time.STATE_PARTS

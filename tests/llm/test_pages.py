@@ -83,3 +83,12 @@ def test_rare_groups_inside_the_article_stay(spark):
     rows = [page(k) for k in range(1, 40)] + [page(k, "<div class='t'><p>and more</p></div><table><tr><td>7<td>8</table>") for k in (40, 41)]
     got = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {k: long(k) + (" and more 7 8" if k >= 40 else "") for k in range(1, 42)}
+
+
+def test_every_page_of_a_host_counts(spark):
+    """Pages made up for this test: a slot with the same text on most pages of a host, but not on nearly all, is no template."""
+    story = lambda k: " ".join(f"word{k}x{j}" for j in range(20))
+    tip = lambda k: "Serve it warm" if k % 40 < 34 else f"Serve it in {k} cups"
+    rows = [(k, f"http://h{k // 40}.org/{k}", f"<main><p>{story(k)}</p><div class='x7'>{tip(k)}</div></main>") for k in range(480)]
+    got = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {k: f"{story(k)} {tip(k)}" for k in range(480)}

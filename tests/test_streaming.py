@@ -250,3 +250,20 @@ def test_messages_go_on_after_a_stop(spark, scratch):
     log = sorted(tuple(r) for r in fr.message_log(stream).collect())
     assert [m for _, _, m in log] == ["(戴尔,2)\r\n", "\r\n", "(惠普,3)\r\n", "(戴尔,1)\r\n", "\r\n", "\r\n"]
     assert [n for n, _, _ in log] == list(range(1, 7))
+
+
+def test_decoded_good_lines_are_kept_without_their_text(spark, tmp_path):
+    """One good and one bad line, made up for this test."""
+    from reviewlens.streaming.landing import LandingStream
+    kept = []
+
+    class Seen(LandingStream):
+        def write_batch(self, decoded, epoch_id):
+            kept.extend((r["comment_id"], r["line"]) for r in decoded.orderBy("recv_seq").collect())
+
+    rows = spark.sql("""SELECT 1L recv_seq, timestamp'2026-05-20 09:00:00' received_at, 'a' feed_file, '{"comment_id":7}' line
+                        UNION ALL SELECT 2L, timestamp'2026-05-20 09:00:01', 'a', 'bad' """)
+    stream = Seen(spark, str(tmp_path))
+    stream.on_batch(rows, 0)
+    assert kept == [("7", None), (None, "bad")]
+    assert [r["line"] for r in stream.quarantine().collect()] == ["bad"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,30 @@ def test_probabilities_of_all_next_bytes_sum_to_one():
         assert (10 ** contexttree.log10_of(every, chances[len(found):], top)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_values_of_texts_are_summed_faster_than_their_strings_are_ranked():
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(1, 9))) for _ in range(20000)]
+    found, bounds = contexttree.strings(flat_texts([" ".join(draw.choices(vocabulary, k=draw.randint(0, 600))) for _ in range(300)]))
+    known = np.unique(found)[::2]
+    values = np.log(np.arange(len(known)) + 0.5)
+
+    def seconds(run):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            run()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    sums, owners, missing = contexttree.sums_of(found, bounds, (known, values))
+    value = dict(zip(known.tolist(), values.tolist(), strict=True))
+    texts = [found[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
+    assert sums == pytest.approx([sum(value.get(s, 0) for s in text) for text in texts])
+    assert Counter(zip(owners.tolist(), missing.tolist(), strict=True)) == Counter((k, s) for k, text in enumerate(texts) for s in text if s not in value)
+    assert (np.diff(owners) >= 0).all()
+    assert seconds(lambda: contexttree.sums_of(found, bounds, (known, values))) < seconds(lambda: np.unique(found, return_inverse=True))
+
+
 def test_scores_of_documents(spark, odd_docs, no_docs, monkeypatch):
     # So that most words and strings are joined.
     monkeypatch.setattr(contexttree, "FREQUENT_WORDS", 20)
